@@ -1,0 +1,21 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Per-campaign tables (settings, roots, sweeps) are broadcast only while they stay below this many
+# rows; above it the join falls back to a shuffle join and adaptive execution decides.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if a count proves it has at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def broadcast_if(df: DataFrame, proven_small: bool) -> DataFrame:
+    """Broadcast ``df`` when the caller has proven its size bound (for example, at most one row
+    per row of a table it has counted)."""
+    return F.broadcast(df) if proven_small else df

@@ -20,11 +20,13 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "20000",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -85,3 +87,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 __all__ = ["build_session", "ensure_checkpoint_dir", "work_dir", "local_path", "shuffle_partitions",
            "DEFAULT_CONF"]
+
+
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as Parquet under the checkpoint folder and return the table read back.
+
+    This cuts lineage like ``checkpoint()`` but computes the plan only once (a reliable RDD
+    checkpoint of an un-persisted plan runs it twice), and the staged files live on the shared
+    checkpoint storage, so losing an executor later loses nothing.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
