@@ -180,3 +180,38 @@ def payout_shortfall(t: ActivityTables, policy: ScoringPolicy = DEFAULT_POLICY)
         F.lit(int(policy.pool)).cast("bigint").alias("pool"),
         (F.lit(int(policy.pool)).cast("decimal(38,0)") - F.col("all_tokens")).cast("bigint").alias("rounding_loss"),
         F.col("dedup_loss").cast("bigint"), F.col("paid").cast("bigint"), F.col("unusable").cast("bigint"))
+
+
+def policy_what_if(features: DataFrame, policies) -> DataFrame:
+    """Allocation outcomes under several scoring policies from one scan of the features.
+
+    Each feature row carries one struct per policy (points, threshold, pool), exploded into
+    (policy, row) pairs; the number of policies is a parameter, so the per-policy totals table is
+    proven small and broadcast. Dedup keeps one row per (policy, raw wallet text).
+    """
+    spark = features.sparkSession
+    dec = lambda v: F.lit(str(int(v))).cast("decimal(38,0)")
+    per_policy = F.array(*[
+        F.struct(F.lit(p.policy_id).alias("policy_id"),
+                 scoring.points_expr(p).cast("decimal(38,0)").alias("points"),
+                 dec(p.threshold_points).alias("thr"), dec(p.pool).alias("pool"))
+        for p in policies])
+    pairs = (features.select("user_id", "wallet", "blocknumber", F.explode(per_policy).alias("p"))
+             .select("user_id", "wallet", "blocknumber", "p.*"))
+    elig = pairs.filter(F.col("points") >= F.col("thr"))
+    totals = F.broadcast(elig.groupBy("policy_id").agg(F.sum("points").alias("total"),
+                                                       F.count(F.lit(1)).alias("eligible_rows")))
+    tokens = elig.join(totals, "policy_id").withColumn(
+        "tokens", exact_floor_div(F.col("points") * F.col("pool"), F.col("total")))
+    kept = (tokens.groupBy("policy_id", "wallet")
+            .agg(F.max(F.struct(F.col("tokens").alias("t"), (-F.col("user_id")).alias("u"),
+                                F.col("blocknumber").alias("b"))).alias("k"))
+            .groupBy("policy_id").agg(F.count(F.lit(1)).alias("output_rows"),
+                                      F.sum("k.t").alias("paid_tokens"), F.max("k.t").alias("max_tokens")))
+    listed = spark.createDataFrame([(p.policy_id,) for p in policies], "policy_id string")
+    return (listed.join(totals, "policy_id", "left").join(kept, "policy_id", "left")
+            .select("policy_id",
+                    F.coalesce("eligible_rows", F.lit(0)).cast("bigint").alias("eligible_rows"),
+                    F.coalesce("output_rows", F.lit(0)).cast("bigint").alias("output_rows"),
+                    F.coalesce("paid_tokens", F.lit(0)).cast("bigint").alias("paid_tokens"),
+                    F.col("max_tokens").cast("bigint").alias("max_tokens")))

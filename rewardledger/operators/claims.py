@@ -67,21 +67,29 @@ def verify_claims(claims: DataFrame, roots: DataFrame, hash_name: str = "keccak2
         .drop("r_campaign", "root", "folded", "leaf")
 
 
-def audit(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256",
-          strict_funding: bool = True) -> DataFrame:
-    """Outcome and amount moved for every decoded call (one row per tx_hash)."""
-    # Every per-campaign table below has at most one row per campaigns row, so one count of the
-    # campaigns table bounds them all.
-    small = campaigns.count() <= MAX_CAMPAIGN_BROADCAST
-    settings = broadcast_if(campaign_settings(campaigns).withColumn("known", F.lit(True)), small)
-    calls = decoded.join(settings.drop("distributor"), "campaign_id", "left")
-    known = F.coalesce(F.col("known"), F.lit(False))
-
+def verified_calls(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256",
+                   small: bool | None = None) -> DataFrame:
+    """Decoded calls with their campaign's deadline and funding (``known`` false when the campaign
+    is unknown) and, for claims of known campaigns, ``proof_valid``. Proof folding is the only
+    Python step of the audit and runs once per call."""
+    if small is None:
+        # Every per-campaign table has at most one row per campaigns row, so one count of the
+        # campaigns table bounds them all.
+        small = campaigns.count() <= MAX_CAMPAIGN_BROADCAST
+    settings = broadcast_if(campaign_settings(campaigns).drop("distributor").withColumn("known", F.lit(True)), small)
+    calls = decoded.join(settings, "campaign_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
     known_roots = roots.join(settings.select("campaign_id"), "campaign_id", "left_semi")
-    # Proof folding is the only Python step; checkpoint its result so the winner search, the
-    # labelling and the paid totals all read it without re-running the fold.
-    claims = verify_claims(calls.filter(known & (F.col("kind") == "claim")), known_roots, hash_name,
-                           small).persist(StorageLevel.MEMORY_AND_DISK)
+    is_claim = F.col("known") & (F.col("kind") == "claim")
+    claims = verify_claims(calls.filter(is_claim), known_roots, hash_name, small)
+    rest = calls.filter(~is_claim).withColumn("proof_valid", F.lit(None).cast("boolean"))
+    return claims.unionByName(rest.select(*claims.columns))
+
+
+def settle(calls: DataFrame, small: bool = True, strict_funding: bool = True) -> DataFrame:
+    """Outcome and amount moved for every verified call (one row per tx_hash), by the set-based
+    rule: sweep, payable claims, earliest payable claim per index, then labels."""
+    known = F.col("known")
+    claims = calls.filter(known & (F.col("kind") == "claim"))
     withdraws = calls.filter(known & (F.col("kind") == "withdraw"))
     sweeps = broadcast_if(
         withdraws.filter(F.col("block_number") >= F.col("withdraw_block"))
@@ -125,6 +133,16 @@ def audit(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name:
             .unionByName(other_rows.select(*cols)))
 
 
+def audit(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256",
+          strict_funding: bool = True) -> DataFrame:
+    """Outcome and amount moved for every decoded call (one row per tx_hash)."""
+    small = campaigns.count() <= MAX_CAMPAIGN_BROADCAST
+    # The verified calls feed the winner search, the labels and the paid totals; persisting them
+    # keeps the proof fold from running once per consumer.
+    calls = verified_calls(decoded, campaigns, roots, hash_name, small).persist(StorageLevel.MEMORY_AND_DISK)
+    return settle(calls, small, strict_funding)
+
+
 def enriched_audit(audit_rows: DataFrame, decoded: DataFrame) -> DataFrame:
     """Audit rows with the transaction sender attached (for relay analysis)."""
     return audit_rows.join(decoded.select("tx_hash", "sender"), "tx_hash")

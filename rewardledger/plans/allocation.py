@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rewardledger.operators import activity, allocation as alloc, scoring
 from rewardledger.policy import DEFAULT_POLICY, ScoringPolicy
@@ -89,3 +90,44 @@ def wallet_case_conflicts(spark: SparkSession, root: str, policy: ScoringPolicy
 
 def payout_shortfall(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     return alloc.payout_shortfall(load_activity(spark, root), policy)
+
+
+# Alternative policies compared with the production one: a stricter threshold, a stream-heavy
+# weighting with lower caps, and a doubled pool.
+WHAT_IF_POLICIES = (
+    DEFAULT_POLICY,
+    ScoringPolicy(policy_id="threshold_0.01", threshold="0.01"),
+    ScoringPolicy(policy_id="streams_heavy", weights=("0.025", "0.025", "0.05", "0.8", "0.1"),
+                  caps=(50, 50, 100, 1000, 500)),
+    ScoringPolicy(policy_id="pool_100m", pool=100_000_000),
+)
+
+
+def policy_what_if(spark: SparkSession, root: str, policies=WHAT_IF_POLICIES) -> DataFrame:
+    return alloc.policy_what_if(activity.user_features(load_activity(spark, root)), policies)
+
+
+def allocation_as_of_block(spark: SparkSession, root: str, block: int | None = None,
+                           policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The allocation recomputed on the tables as they stood at ``block`` (by default the 90th
+    percentile of user profile block heights)."""
+    from rewardledger.operators.snapshot import tables_as_of
+    t = load_activity(spark, root)
+    h = (F.lit(block).cast("bigint") if block is not None
+         else t.users.agg(F.percentile_approx("blocknumber", 0.9)).scalar())
+    return alloc.allocation_dataset(tables_as_of(t, h), policy).withColumn("as_of_block", h.cast("bigint"))
+
+
+def activity_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    from rewardledger.operators.quality import activity_quality_report as report
+    return report(load_activity(spark, root))
+
+
+def versioning_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    from rewardledger.operators.quality import versioning_anomalies as anomalies
+    return anomalies(load_activity(spark, root))
+
+
+def wallet_changes(spark: SparkSession, root: str) -> DataFrame:
+    from rewardledger.operators.quality import wallet_changes as changes
+    return changes(read_table(spark, root, "users"))

@@ -1,0 +1,63 @@
+"""A table written one micro-batch at a time, safe against retries and restarts.
+
+Each batch writes its rows into a fresh attempt folder ``data/_batch=<id>/_attempt=<uuid>`` and
+then records a commit marker ``commits/_batch=<id>`` naming that attempt. A batch whose marker
+exists is skipped when it is replayed, so a retried or restarted micro-batch never writes twice;
+an attempt that crashed before its marker is simply ignored by readers. Nothing is deleted.
+
+Readers see either the *latest* row per key (``latest``: the row of the highest committed batch
+that wrote the key - an upsert by key) or *all* committed rows (``committed``: an append log).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+class BatchTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs_exists(self, path: str) -> bool:
+        jvm = self.spark._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(p)
+
+    def is_committed(self, batch_id: int) -> bool:
+        return self._fs_exists(f"{self.path}/commits/_batch={batch_id}/_SUCCESS")
+
+    def write(self, df: DataFrame, batch_id: int) -> str:
+        """Write one batch's rows into a fresh attempt folder (not visible until committed)."""
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.path}/data/_batch={batch_id}/_attempt={attempt}")
+        return attempt
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        marker = self.spark.createDataFrame([(attempt,)], "_attempt string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/commits/_batch={batch_id}")
+
+    def exists(self) -> bool:
+        return self._fs_exists(f"{self.path}/commits")
+
+    def committed(self, schema=None) -> DataFrame:
+        """All rows of committed attempts, with their ``_batch`` column."""
+        if not self.exists():
+            if schema is None:
+                raise FileNotFoundError(f"no committed batches under {self.path}")
+            return self.spark.createDataFrame([], schema).withColumn("_batch", F.lit(None).cast("int"))
+        commits = (self.spark.read.option("basePath", f"{self.path}/commits").parquet(f"{self.path}/commits")
+                   .select(F.col("_batch").cast("int").alias("_cb"), F.col("_attempt").alias("_ca")))
+        data = self.spark.read.option("basePath", f"{self.path}/data").parquet(f"{self.path}/data")
+        joined = data.join(commits,
+                           (data._batch.cast("int") == commits._cb) & (data._attempt == commits._ca), "left_semi")
+        return joined.withColumn("_batch", F.col("_batch").cast("int")).drop("_attempt")
+
+    def latest(self, keys: list[str], schema=None) -> DataFrame:
+        """The newest committed row of every key (upsert semantics)."""
+        rows = self.committed(schema)
+        newest = rows.groupBy(*keys).agg(F.max("_batch").alias("_nb"))
+        return (rows.join(newest, keys).filter(F.col("_batch") == F.col("_nb")).drop("_batch", "_nb"))
