@@ -36,39 +36,50 @@ def _u64(hex16: Column) -> Column:
 
 
 def decode_columns(raw: Column) -> dict[str, Column]:
-    """Expressions for kind, claim_index, account, amount and proof of one raw input."""
+    """Expressions for kind, claim_index, account, amount and proof of one raw input.
+
+    Self-contained (usable in any ``select``); ``decode_calls`` computes the same fields in stages
+    so that each sub-expression is analysed and evaluated once.
+    """
     data = F.lower(F.regexp_replace(raw, "^0[xX]", ""))
-    is_hex = F.coalesce(data.rlike("^[0-9a-f]*$"), F.lit(False))
-    n_words = ((F.length(data) - 8) / WORD)
-    proof_len = (F.length(data) - 8 - WORD * HEAD_WORDS) / WORD
-    shape_ok = (is_hex & data.startswith(CLAIM_SELECTOR)
-                & (F.length(data) >= 8 + WORD * HEAD_WORDS)
-                & (((F.length(data) - 8) % WORD) == 0))
-    n_proof = proof_len.cast("bigint")
-    w_index, w_account, w_amount, w_offset, w_length = (_word(data, i) for i in range(HEAD_WORDS))
-    index_ok = F.substring(w_index, 1, 48).rlike("^0*$") & F.substring(w_index, 49, 1).rlike("^[0-7]$")
-    account_ok = F.substring(w_account, 1, 24).rlike("^0*$")
+    return _fields(data, _checks(data))
+
+
+def _checks(data: Column) -> dict[str, Column]:
+    n_proof = ((F.length(data) - 8 - WORD * HEAD_WORDS) / WORD).cast("bigint")
+    words = [_word(data, i) for i in range(HEAD_WORDS)]
+    w_index, w_account, w_amount, w_offset, w_length = words
     amount = F.try_add(F.try_multiply(_u64(F.substring(w_amount, 33, 16)), dec_lit(TWO_64)),
                        _u64(F.substring(w_amount, 49, 16)))
-    amount_ok = F.substring(w_amount, 1, 32).rlike("^0*$") & amount.isNotNull() & (amount <= dec_lit(AMOUNT_LIMIT - 1))
-    length_ok = w_length == F.lpad(F.lower(F.hex(n_proof)), WORD, "0")
-    claim_ok = shape_ok & index_ok & account_ok & amount_ok & (w_offset == F.lit(OFFSET_WORD)) & length_ok
-    claim_ok = F.coalesce(claim_ok, F.lit(False))
-    is_withdraw = F.coalesce(data == F.lit(WITHDRAW_SELECTOR), F.lit(False))
+    shape_ok = (data.rlike("^[0-9a-f]*$") & data.startswith(CLAIM_SELECTOR)
+                & (F.length(data) >= 8 + WORD * HEAD_WORDS) & (((F.length(data) - 8) % WORD) == 0))
+    ok = (shape_ok
+          & F.substring(w_index, 1, 48).rlike("^0*$") & F.substring(w_index, 49, 1).rlike("^[0-7]$")
+          & F.substring(w_account, 1, 24).rlike("^0*$")
+          & F.substring(w_amount, 1, 32).rlike("^0*$") & amount.isNotNull()
+          & (amount <= dec_lit(AMOUNT_LIMIT - 1))
+          & (w_offset == F.lit(OFFSET_WORD))
+          & (w_length == F.lpad(F.lower(F.hex(n_proof)), WORD, "0")))
+    return {"claim_ok": F.coalesce(ok, F.lit(False)),
+            "is_withdraw": F.coalesce(data == F.lit(WITHDRAW_SELECTOR), F.lit(False)),
+            "n_proof": n_proof, "w_index": w_index, "w_account": w_account, "amount_value": amount}
+
+
+def _fields(data: Column, c: dict[str, Column]) -> dict[str, Column]:
+    claim_ok, is_withdraw, n_proof = c["claim_ok"], c["is_withdraw"], c["n_proof"]
     kind = F.when(is_withdraw, "withdraw").when(claim_ok, "claim").otherwise("malformed")
     proof_start = 9 + WORD * HEAD_WORDS
     proof = F.when(n_proof > 0, F.transform(
         F.sequence(F.lit(0).cast("bigint"), n_proof - 1),
         lambda i: F.concat(F.lit("0x"), F.substring(data, (i * WORD + proof_start).cast("int"), WORD)),
     )).otherwise(F.array().cast("array<string>"))
-    as_claim = lambda c: F.when(claim_ok & ~is_withdraw, c)
+    as_claim = lambda col: F.when(claim_ok & ~is_withdraw, col)
     return {
         "kind": kind,
-        "claim_index": as_claim(F.conv(F.substring(w_index, 49, 16), 16, 10).cast("bigint")),
-        "account": as_claim(F.concat(F.lit("0x"), F.substring(w_account, 25, 40))),
-        "amount": as_claim(amount.cast("decimal(38,0)")),
+        "claim_index": as_claim(F.conv(F.substring(c["w_index"], 49, 16), 16, 10).cast("bigint")),
+        "account": as_claim(F.concat(F.lit("0x"), F.substring(c["w_account"], 25, 40))),
+        "amount": as_claim(c["amount_value"].cast("decimal(38,0)")),
         "proof": as_claim(proof),
-        "_n_words": n_words,
     }
 
 
@@ -78,12 +89,14 @@ DECODED_COLUMNS = ("tx_hash", "campaign_id", "block_number", "tx_index", "sender
 
 def decode_calls(claim_txs: DataFrame, keep_input: bool = False) -> DataFrame:
     """One row per distinct tx_hash with its decoded call (copies of a transaction are equal)."""
-    cols = decode_columns(F.col("input"))
-    out = claim_txs.dropDuplicates(["tx_hash"]).select(
-        "tx_hash", "campaign_id", "block_number", "tx_index", "sender",
-        *[cols[c].alias(c) for c in ("kind", "claim_index", "account", "amount", "proof")],
-        *(["input"] if keep_input else []))
-    return out
+    keep = ["tx_hash", "campaign_id", "block_number", "tx_index", "sender"] + (["input"] if keep_input else [])
+    base = claim_txs.dropDuplicates(["tx_hash"]).select(
+        *keep, F.lower(F.regexp_replace(F.col("input"), "^0[xX]", "")).alias("_data"))
+    checks = _checks(F.col("_data"))
+    staged = base.select(*keep, "_data", *[v.alias("_" + k) for k, v in checks.items()])
+    fields = _fields(F.col("_data"), {k: F.col("_" + k) for k in checks})
+    return staged.select(*keep[:5], *[fields[c].alias(c) for c in ("kind", "claim_index", "account", "amount", "proof")],
+                         *keep[5:])
 
 
 def quarantine(decoded_with_input: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from rewardledger.functions.calldata import decode_calls
 from rewardledger.operators import merkle
 from rewardledger.operators.joins import bounded_broadcast, broadcast_if
+from rewardledger.session import materialize
 
 DEFAULT_WITHDRAW_BLOCK = 120
 MAX_CAMPAIGN_BROADCAST = 2_000_000
@@ -137,9 +138,9 @@ def audit(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name:
           strict_funding: bool = True) -> DataFrame:
     """Outcome and amount moved for every decoded call (one row per tx_hash)."""
     small = campaigns.count() <= MAX_CAMPAIGN_BROADCAST
-    # The verified calls feed the winner search, the labels and the paid totals; persisting them
-    # keeps the proof fold from running once per consumer.
-    calls = verified_calls(decoded, campaigns, roots, hash_name, small).persist(StorageLevel.MEMORY_AND_DISK)
+    # The verified calls feed the winner search, the labels and the paid totals; staging them once
+    # keeps the proof fold from running once per consumer and keeps the settlement plan small.
+    calls = materialize(verified_calls(decoded, campaigns, roots, hash_name, small), "verified-calls")
     return settle(calls, small, strict_funding)
 
 

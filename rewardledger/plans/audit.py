@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardledger.functions import calldata
 from rewardledger.operators import claims, merkle
-from rewardledger.session import work_dir
+from rewardledger.session import materialize, work_dir
 from rewardledger.sources.tables import load_claims, read_table
 
 
@@ -24,11 +23,11 @@ class AuditInputs:
 
 def audit_inputs(spark: SparkSession, root: str, hash_name: str = "keccak256") -> AuditInputs:
     """Decode the log, rebuild every campaign's root and label every call; the audit table is
-    persisted so that the several reports derived from it do not re-verify proofs."""
+    staged once so that the several reports derived from it do not re-verify proofs."""
     t = load_claims(spark, root)
     decoded = calldata.decode_calls(t.claim_txs)
     _, tree = merkle.entitlement_tree(t.entitlements, hash_name, require_nonempty=False)
-    rows = claims.audit(decoded, t.campaigns, tree.roots, hash_name).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = materialize(claims.audit(decoded, t.campaigns, tree.roots, hash_name), "claim-audit")
     return AuditInputs(t.campaigns, t.entitlements, decoded, rows)
 
 
