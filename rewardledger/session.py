@@ -99,4 +99,5 @@ def materialize(df, purpose: str = "stage"):
     spark = df.sparkSession
     path = work_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so the read-back skips Parquet schema inference (itself a Spark job).
+    return spark.read.schema(df.schema).parquet(path)

@@ -81,7 +81,7 @@ def read_summary(spark: SparkSession, out: str, with_fingerprint: bool = False)
 
 def read_manifest(spark: SparkSession, out: str) -> DataFrame:
     """Manifest rows of the campaigns the summary lists."""
-    m = spark.read.parquet(f"{out}/manifest")
+    m = spark.read.parquet(f"{out}/manifest").withColumn("campaign_id", F.col("campaign_id").cast("bigint"))
     live = read_summary(spark, out).select("campaign_id")
     return m.join(live, "campaign_id", "left_semi").select(
         "campaign_id", "claim_index", "account", "amount", "leaf", "proof")

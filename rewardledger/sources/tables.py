@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rewardledger import schemas
@@ -32,21 +33,39 @@ def check_columns(df: DataFrame, name: str, required=None) -> DataFrame:
     return df
 
 
+# Columns found in each table file, keyed by (path, modification time): inferring a Parquet schema
+# runs a Spark job, and a snapshot is read by many jobs.
+_COLUMNS_SEEN: dict[tuple[str, int], tuple[str, ...]] = {}
+
+
+def _modification_time(spark: SparkSession, path: str) -> int:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime())
+
+
+def file_columns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    key = (path, _modification_time(spark, path))
+    if key not in _COLUMNS_SEEN:
+        _COLUMNS_SEEN[key] = tuple(spark.read.parquet(path).columns)
+    return _COLUMNS_SEEN[key]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema after checking the required columns exist."""
     path = table_path(root, name)
     declared: T.StructType = schemas.TABLES[name]
-    found = spark.read.parquet(path)
-    check_columns(found, name)
-    present = set(found.columns)
+    present = set(file_columns(spark, path))
+    missing = [c for c in schemas.REQUIRED.get(name, ()) if c not in present]
+    if missing:
+        raise MissingColumnError(f"table {name!r} lacks required columns {missing}")
     fields = [f for f in declared.fields if f.name in present]
     df = spark.read.schema(T.StructType(fields)).parquet(path)
     # Optional columns absent from the file become typed NULLs so downstream code sees one shape.
-    for f in declared.fields:
-        if f.name not in present:
-            from pyspark.sql import functions as F
-            df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return df.select(*[f.name for f in declared.fields])
+    absent = [f for f in declared.fields if f.name not in present]
+    if not absent:
+        return df
+    return df.select(*[F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in declared.fields])
 
 
 @dataclass(frozen=True)
