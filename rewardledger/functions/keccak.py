@@ -53,22 +53,25 @@ def _rho_pi() -> tuple[np.ndarray, np.ndarray]:
 _RC = np.array(_round_constants(), dtype=np.uint64)
 _SRC, _ROT = _rho_pi()
 _ROT_COL = _ROT.reshape(25, 1)
-_ROT_INV = (np.uint64(64) - _ROT_COL) % np.uint64(64)
-_NONZERO = (_ROT_COL != 0)
+# NumPy defines a shift by 64 as 0, so lane (0,0) (rotation 0) needs no special case.
+_ROT_INV = np.uint64(64) - _ROT_COL
 _ONE = np.uint64(1)
 _SIXTY_THREE = np.uint64(63)
+_X_OF_LANE = np.array([i % 5 for i in range(25)])
+_PREV = np.array([4, 0, 1, 2, 3])
+_NEXT = np.array([1, 2, 3, 4, 0])
+_NEXT2 = np.array([2, 3, 4, 0, 1])
 
 
 def keccak_f1600(a: np.ndarray) -> np.ndarray:
     """Apply the permutation to a state of shape (25, n); lane index is x + 5y."""
     for rc in _RC:
         c = a[0:5] ^ a[5:10] ^ a[10:15] ^ a[15:20] ^ a[20:25]
-        d = np.roll(c, 1, axis=0) ^ ((np.roll(c, -1, axis=0) << _ONE) | (np.roll(c, -1, axis=0) >> _SIXTY_THREE))
-        a = a ^ np.tile(d, (5, 1))
+        d = c[_PREV] ^ ((c[_NEXT] << _ONE) | (c[_NEXT] >> _SIXTY_THREE))
+        a ^= d[_X_OF_LANE]
         b = a[_SRC]
-        b = np.where(_NONZERO, (b << _ROT_COL) | (b >> _ROT_INV), b)
-        b3 = b.reshape(5, 5, -1)
-        a = (b3 ^ (~np.roll(b3, -1, axis=1) & np.roll(b3, -2, axis=1))).reshape(25, -1)
+        b = ((b << _ROT_COL) | (b >> _ROT_INV)).reshape(5, 5, -1)
+        a = (b ^ (~b[:, _NEXT] & b[:, _NEXT2])).reshape(25, -1)
         a[0] ^= rc
     return a
 
@@ -90,11 +93,19 @@ def _digest_same_length(block: np.ndarray, length: int, pad: int) -> np.ndarray:
     return out.view(np.uint8).reshape(n, DIGEST)
 
 
+CHUNK = 2048  # messages per permutation pass: keeps the 25 x CHUNK state in CPU cache
+
+
 def digest_array(block: np.ndarray, pad: int = KECCAK_PAD) -> np.ndarray:
     """Keccak-256 of every row of an (n, L) uint8 array."""
-    if block.shape[0] == 0:
+    n = block.shape[0]
+    if n == 0:
         return np.zeros((0, DIGEST), dtype=np.uint8)
-    return _digest_same_length(np.ascontiguousarray(block, dtype=np.uint8), block.shape[1], pad)
+    block = np.ascontiguousarray(block, dtype=np.uint8)
+    if n <= CHUNK:
+        return _digest_same_length(block, block.shape[1], pad)
+    return np.concatenate([_digest_same_length(block[i:i + CHUNK], block.shape[1], pad)
+                           for i in range(0, n, CHUNK)])
 
 
 def digest_many(messages, pad: int = KECCAK_PAD) -> list:

@@ -8,12 +8,13 @@ handle 64 bits, so a ``uint256`` word is written as two 64-bit limbs: ``a div 2^
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rewardledger.functions import keccak
+from rewardledger.functions import arrowbin, keccak
 
 TWO_64 = 1 << 64
 MAX_AMOUNT = 10 ** 38 - 1
@@ -73,10 +74,15 @@ def unhex32(c: Column) -> Column:
     return F.unhex(F.regexp_replace(c, "^0[xX]", ""))
 
 
-@F.pandas_udf(T.BinaryType())
-def keccak256(data: pd.Series) -> pd.Series:
-    """Keccak-256 of a binary column, vectorised per Arrow batch."""
-    return pd.Series(keccak.digest_many(data.tolist()), dtype=object)
+@F.arrow_udf(T.BinaryType())
+def keccak256(data: pa.Array) -> pa.Array:
+    """Keccak-256 of a binary column, vectorised per Arrow batch (messages grouped by length)."""
+    raw, offsets, lengths, valid = arrowbin.binary_parts(data)
+    out = np.zeros((len(valid), keccak.DIGEST), dtype=np.uint8)
+    for length in np.unique(lengths[valid]):
+        idx = np.nonzero(valid & (lengths == length))[0]
+        out[idx] = keccak.digest_array(arrowbin.gather(raw, offsets[idx], int(length)))
+    return arrowbin.matrix_to_binary(out, valid)
 
 
 def hash_bytes(c: Column, hash_name: str = "keccak256") -> Column:

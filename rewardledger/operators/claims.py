@@ -18,14 +18,13 @@ settings are one row per campaign and are broadcast behind a size check.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.functions.calldata import decode_calls
 from rewardledger.operators import merkle
 from rewardledger.operators.joins import bounded_broadcast, broadcast_if
-from rewardledger.session import materialize
+from rewardledger.session import materialize, shuffle_partitions
 
 DEFAULT_WITHDRAW_BLOCK = 120
 MAX_CAMPAIGN_BROADCAST = 2_000_000
@@ -58,7 +57,9 @@ def verify_claims(claims: DataFrame, roots: DataFrame, hash_name: str = "keccak2
                   roots_small: bool | None = None) -> DataFrame:
     """Add ``proof_valid``: the supplied proof folds from the claim's leaf to its campaign root.
     Claims of campaigns without a root are never valid."""
-    with_leaf = merkle.with_leaf(claims, hash_name, strict=False)
+    # Spread the Python hashing over all task slots (see merkle.entitlement_tree).
+    spread = claims.repartition(shuffle_partitions(claims.sparkSession))
+    with_leaf = merkle.with_leaf(spread, hash_name, strict=False)
     proof_bin = F.transform("proof", lambda p: F.unhex(F.substring(p, 3, 64)))
     folded = with_leaf.withColumn("folded", merkle.fold_column(F.col("leaf"), proof_bin, hash_name))
     r = roots.select(F.col("campaign_id").alias("r_campaign"), "root")

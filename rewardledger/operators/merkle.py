@@ -26,14 +26,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rewardledger.functions import keccak, words
-from rewardledger.session import materialize
+from rewardledger.functions import arrowbin, keccak, words
+from rewardledger.session import materialize, shuffle_partitions
 
 DEFAULT_BLOCK_BITS = 14
 BUCKET_BYTES = 2
@@ -95,57 +94,68 @@ TIER_SCHEMA = T.StructType([
     T.StructField("campaign_id", T.LongType()), T.StructField("level", T.IntegerType()),
     T.StructField("pos", T.LongType()), T.StructField("node", T.BinaryType()),
     T.StructField("path", T.ArrayType(T.BinaryType())), T.StructField("n", T.LongType()),
-    T.StructField("top", T.IntegerType()),
+    T.StructField("top", T.IntegerType()), T.StructField("is_input", T.BooleanType()),
 ])
 
 
-def build_block(pdf: pd.DataFrame, base: int, k: int, hash_name: str) -> pd.DataFrame:
+def build_block(table: pa.Table, base: int, k: int, hash_name: str) -> pa.Table:
     """Build the subtree of one aligned block of ``2^k`` positions at level ``base``.
 
-    Emits the block's nodes at levels ``base+1 .. min(base+k, top)`` (path NULL) and every input
-    node again with its sibling path inside the block.
+    Emits the block's nodes at levels ``base+1 .. min(base+k, top)`` (``is_input`` false) and every
+    input node again with its sibling path inside the block (``is_input`` true). All hashing and
+    path assembly is vectorised over the block's byte matrix.
     """
-    pdf = pdf.sort_values("pos", kind="stable")
-    cid = int(pdf["campaign_id"].iloc[0])
-    n = int(pdf["n"].iloc[0])
-    top = int(pdf["top"].iloc[0])
-    start = int(pdf["pos"].iloc[0])
+    pos = table.column("pos").to_numpy()
+    order = np.argsort(pos, kind="stable")
+    pos = pos[order]
+    raw, offsets, _, _ = arrowbin.binary_parts(table.column("node"))
+    cur = arrowbin.gather(raw, offsets[:-1], 32)[order]
+    cid = int(table.column("campaign_id")[0].as_py())
+    n = int(table.column("n")[0].as_py())
+    top = int(table.column("top")[0].as_py())
     last = min(base + k, top)
-    cur = np.frombuffer(b"".join(pdf["node"].tolist()), dtype=np.uint8).reshape(-1, 32)
-    r0 = cur.shape[0]
+    r0 = len(pos)
     rel = np.arange(r0)
-    paths: list[list[bytes]] = [[] for _ in range(r0)]
-    out_level, out_pos, out_node = [], [], []
-    cur_start = start
+    sibs, masks, out_level, out_pos, out_node = [], [], [], [], []
+    cur_start = int(pos[0])
     for j in range(base, last):
         r = cur.shape[0]
         sib = (rel >> (j - base)) ^ 1
         exists = sib < r
-        for i in np.nonzero(exists)[0]:
-            paths[i].append(cur[sib[i]].tobytes())
+        sibs.append(cur[np.minimum(sib, r - 1)])
+        masks.append(exists)
         pairs = r // 2
         hashed = keccak.hash_pairs_sorted(cur[0:2 * pairs:2], cur[1:2 * pairs:2], hash_name)
         cur = np.concatenate([hashed, cur[2 * pairs:]]) if r % 2 else hashed
         cur_start >>= 1
-        for q in range(cur.shape[0]):
-            out_level.append(j + 1)
-            out_pos.append(cur_start + q)
-            out_node.append(cur[q].tobytes())
-    m = len(out_level)
-    return pd.DataFrame({
-        "campaign_id": [cid] * (m + r0),
-        "level": out_level + [base] * r0,
-        "pos": out_pos + pdf["pos"].astype("int64").tolist(),
-        "node": out_node + pdf["node"].tolist(),
-        "path": [None] * m + paths,
-        "n": [n] * (m + r0),
-        "top": [top] * (m + r0),
+        out_level.append(np.full(cur.shape[0], j + 1, dtype=np.int32))
+        out_pos.append(cur_start + np.arange(cur.shape[0], dtype=np.int64))
+        out_node.append(cur)
+    if sibs:
+        mask = np.stack(masks, axis=1)
+        values = np.stack(sibs, axis=1)[mask]
+        counts = mask.sum(axis=1)
+    else:
+        values, counts = np.zeros((0, 32), dtype=np.uint8), np.zeros(r0, dtype=np.int64)
+    m = int(sum(len(x) for x in out_pos))
+    produced_nodes = np.concatenate(out_node) if out_node else np.zeros((0, 32), dtype=np.uint8)
+    all_nodes = np.concatenate([produced_nodes, arrowbin.gather(raw, offsets[:-1], 32)[order]])
+    path = arrowbin.list_of_binary(np.concatenate([np.zeros(m, dtype=np.int64), counts]), values)
+    return pa.table({
+        "campaign_id": pa.array(np.full(m + r0, cid, dtype=np.int64)),
+        "level": pa.array(np.concatenate(out_level + [np.full(r0, base, dtype=np.int32)]).astype(np.int32)),
+        "pos": pa.array(np.concatenate(out_pos + [pos.astype(np.int64)])),
+        "node": arrowbin.matrix_to_binary(all_nodes),
+        "path": path,
+        "n": pa.array(np.full(m + r0, n, dtype=np.int64)),
+        "top": pa.array(np.full(m + r0, top, dtype=np.int32)),
+        "is_input": pa.array(np.concatenate([np.zeros(m, dtype=bool), np.ones(r0, dtype=bool)])),
     })
 
 
 def _block_builder(base: int, k: int, hash_name: str):
-    def build(pdf: pd.DataFrame) -> pd.DataFrame:
-        return build_block(pdf, base, k, hash_name)
+    def build(table: pa.Table) -> pa.Table:
+        return build_block(table, base, k, hash_name)
     return build
 
 
@@ -180,17 +190,18 @@ def build_tree(leaves: DataFrame, hash_name: str = "keccak256", block_bits: int
     tiers: list[tuple[int, DataFrame]] = []
     base = 0
     while True:
-        tier = (current.groupBy("campaign_id", F.shiftright("pos", k).alias("block"))
-                .applyInPandas(_block_builder(base, k, hash_name), TIER_SCHEMA))
+        parts = shuffle_partitions(leaves.sparkSession)
+        blocks = current.withColumn("block", F.shiftright("pos", k)).repartition(parts, "campaign_id", "block")
+        tier = blocks.groupBy("campaign_id", "block").applyInArrow(_block_builder(base, k, hash_name), TIER_SCHEMA)
         tier = _checkpoint(tier, "merkle-tier")
         tiers.append((base, tier))
         nxt = base + k
-        produced = tier.filter(F.col("path").isNull())
+        produced = tier.filter(~F.col("is_input"))
         going_on = produced.filter((F.col("level") == F.lit(nxt)) & (F.col("top") > F.lit(nxt)))
         if base == 0:
             stats = tier.agg(F.count(F.lit(1)).alias("rows"),
                              F.max(F.when((F.col("level") == F.lit(nxt)) & (F.col("top") > F.lit(nxt))
-                                          & F.col("path").isNull(), 1)).alias("more")).first()
+                                          & ~F.col("is_input"), 1)).alias("more")).first()
             if stats["rows"] == 0 and require_nonempty:
                 raise EmptyTreeError("empty tree")
             more = stats["more"] is not None
@@ -202,18 +213,18 @@ def build_tree(leaves: DataFrame, hash_name: str = "keccak256", block_bits: int
         base = nxt
 
     first = tiers[0][1]
-    ordered = first.filter(F.col("path").isNotNull()).select(
+    ordered = first.filter(F.col("is_input")).select(
         "campaign_id", "pos", F.col("node").alias("leaf"), "n", "top")
-    layers = first.filter(F.col("path").isNotNull()).select("campaign_id", "level", "pos", "node", "n", "top")
+    layers = first.filter(F.col("is_input")).select("campaign_id", "level", "pos", "node", "n", "top")
     for _, tier in tiers:
         layers = layers.unionByName(
-            tier.filter(F.col("path").isNull()).select("campaign_id", "level", "pos", "node", "n", "top"))
+            tier.filter(~F.col("is_input")).select("campaign_id", "level", "pos", "node", "n", "top"))
 
     # Full proofs, top tier first: a node's proof is its in-block path followed by the proof of
     # its block root one tier up (a join whose fan-in per key is at most 2^k).
     full = None
     for b, tier in reversed(tiers):
-        part = tier.filter(F.col("path").isNotNull()).select("campaign_id", "pos", "path")
+        part = tier.filter(F.col("is_input")).select("campaign_id", "pos", "path")
         if full is None:
             full = part.withColumnRenamed("path", "proof")
             continue
@@ -229,36 +240,40 @@ def build_tree(leaves: DataFrame, hash_name: str = "keccak256", block_bits: int
     return MerkleTree(ordered, layers.select("campaign_id", "level", "pos", "node"), full, roots)
 
 
-def fold_proofs(leaf: list, proof: list, hash_name: str = "keccak256") -> list:
-    """Fold each proof over its leaf (sorted-pair hashing); vectorised one proof step at a time."""
-    n = len(leaf)
-    out: list = [None] * n
-    valid = [i for i in range(n) if leaf[i] is not None and proof[i] is not None
-             and len(leaf[i]) == 32 and all(p is not None and len(p) == 32 for p in proof[i])]
-    if not valid:
-        return out
-    cur = np.frombuffer(b"".join(bytes(leaf[i]) for i in valid), dtype=np.uint8).reshape(-1, 32).copy()
-    lengths = np.array([len(proof[i]) for i in valid])
-    for step in range(int(lengths.max()) if len(lengths) else 0):
-        rows = np.nonzero(lengths > step)[0]
-        sib = np.frombuffer(b"".join(bytes(proof[valid[r]][step]) for r in rows), dtype=np.uint8).reshape(-1, 32)
+def fold_arrays(leaf: pa.Array, proof: pa.Array, hash_name: str = "keccak256") -> pa.Array:
+    """The root each proof leads to from its leaf (sorted-pair hashing), vectorised one proof step
+    at a time over the whole batch. NULL where the leaf or any proof entry is not 32 bytes."""
+    proof = proof.combine_chunks() if isinstance(proof, pa.ChunkedArray) else proof
+    ldata, loff, llen, lvalid = arrowbin.binary_parts(leaf)
+    n = len(lvalid)
+    list_off = np.frombuffer(proof.buffers()[1], dtype=np.int32)[proof.offset: proof.offset + n + 1]
+    pvalid = ~np.asarray(proof.is_null().to_numpy(zero_copy_only=False), dtype=bool)
+    vdata, voff, vlen, vvalid = arrowbin.binary_parts(proof.values)
+    bad_entry = ((vlen != 32) | ~vvalid).astype(np.int64)
+    bad_cum = np.concatenate([[0], np.cumsum(bad_entry)])
+    bad_rows = bad_cum[list_off[1:]] - bad_cum[list_off[:-1]]
+    ok = lvalid & pvalid & (llen == 32) & (bad_rows == 0)
+    cur = np.zeros((n, 32), dtype=np.uint8)
+    rows_ok = np.nonzero(ok)[0]
+    cur[rows_ok] = arrowbin.gather(ldata, loff[rows_ok], 32)
+    lengths = np.diff(list_off)
+    steps = int(lengths[ok].max()) if len(rows_ok) else 0
+    for step in range(steps):
+        rows = np.nonzero(ok & (lengths > step))[0]
+        sib = arrowbin.gather(vdata, voff[list_off[rows] + step], 32)
         cur[rows] = keccak.hash_pairs_sorted(cur[rows], sib, hash_name)
-    for r, i in enumerate(valid):
-        out[i] = cur[r].tobytes()
-    return out
+    return arrowbin.matrix_to_binary(cur, ok)
 
 
-@F.pandas_udf(T.BinaryType())
-def fold_keccak(leaf: pd.Series, proof: pd.Series) -> pd.Series:
-    """The root a Keccak-256 proof leads to from its leaf (NULL when an entry is not 32 bytes)."""
-    proofs = [None if p is None else list(p) for p in proof.tolist()]
-    return pd.Series(fold_proofs(leaf.tolist(), proofs, "keccak256"), dtype=object)
+@F.arrow_udf(T.BinaryType())
+def fold_keccak(leaf: pa.Array, proof: pa.Array) -> pa.Array:
+    """The root a Keccak-256 proof leads to from its leaf."""
+    return fold_arrays(leaf, proof, "keccak256")
 
 
-@F.pandas_udf(T.BinaryType())
-def fold_sha256(leaf: pd.Series, proof: pd.Series) -> pd.Series:
-    proofs = [None if p is None else list(p) for p in proof.tolist()]
-    return pd.Series(fold_proofs(leaf.tolist(), proofs, "sha256"), dtype=object)
+@F.arrow_udf(T.BinaryType())
+def fold_sha256(leaf: pa.Array, proof: pa.Array) -> pa.Array:
+    return fold_arrays(leaf, proof, "sha256")
 
 
 def fold_column(leaf, proof, hash_name: str = "keccak256"):
@@ -269,8 +284,11 @@ def entitlement_tree(entitlements: DataFrame, hash_name: str = "keccak256",
                      block_bits: int = DEFAULT_BLOCK_BITS, require_nonempty: bool = True, strict: bool = True):
     """(leaf rows, tree) for an entitlements table; leaf rows are checkpointed once. Without
     ``strict``, rows that cannot be packed are left out of the tree instead of failing the job."""
-    rows = with_leaf(entitlement_rows(entitlements), hash_name, strict=strict)
-    rows = (rows if strict else rows.filter(F.col("leaf").isNotNull())).persist(StorageLevel.MEMORY_AND_DISK)
+    # Hashing is CPU-bound Python work on few bytes: spread it explicitly (adaptive execution would
+    # coalesce it by size into few tasks) and stage the result once for its several consumers.
+    parts = shuffle_partitions(entitlements.sparkSession)
+    rows = with_leaf(entitlement_rows(entitlements).repartition(parts), hash_name, strict=strict)
+    rows = _checkpoint(rows if strict else rows.filter(F.col("leaf").isNotNull()), "merkle-leaves")
     return rows, build_tree(rows, hash_name, block_bits, require_nonempty)
 
 
