@@ -1,7 +1,6 @@
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from rewardledger.functions.calldata import decode_calls
 from rewardledger.operators import claims, merkle
