@@ -18,7 +18,7 @@ settings are one row per campaign and are broadcast behind a size check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardledger.functions.calldata import decode_calls
@@ -308,3 +308,28 @@ def entitlement_validation(entitlements: DataFrame, campaigns: DataFrame) -> Dat
 
 def decode(claim_txs: DataFrame) -> DataFrame:
     return decode_calls(claim_txs)
+
+
+def claim_timeline(audit_rows: DataFrame, entitlements: DataFrame, window_blocks: int = 10_000) -> DataFrame:
+    """Payout progress per campaign and block window: accepted claims and amount paid in the
+    window, the running totals, and the share of the entitled total paid so far.
+
+    The audit is first reduced to one row per (campaign, window); the running sum is a window
+    over those rows per campaign, so a campaign contributes at most one row per block window to
+    any task however many claims it has.
+    """
+    paid = (audit_rows.filter(F.col("outcome") == "accepted")
+            .groupBy("campaign_id", F.floor(F.col("block_number") / window_blocks).cast("bigint").alias("window"))
+            .agg(F.count(F.lit(1)).alias("accepted_claims"), F.sum("amount").cast("decimal(38,0)").alias("paid")))
+    entitled = (distinct_entitlements(entitlements).groupBy("campaign_id")
+                .agg(F.sum("amount").cast("decimal(38,0)").alias("entitled_total")))
+    running = Window.partitionBy("campaign_id").orderBy("window").rowsBetween(Window.unboundedPreceding, 0)
+    cum = F.sum("paid").over(running).cast("decimal(38,0)")
+    out = paid.join(entitled, "campaign_id", "left").select(
+        "campaign_id", (F.col("window") * window_blocks).alias("from_block"),
+        ((F.col("window") + 1) * window_blocks - 1).alias("to_block"), "accepted_claims", "paid",
+        F.sum("accepted_claims").over(running).alias("cumulative_claims"), cum.alias("cumulative_paid"),
+        "entitled_total")
+    share = F.when(F.col("entitled_total") > 0,
+                   (F.col("cumulative_paid") / F.col("entitled_total")).cast("decimal(10,6)"))
+    return out.withColumn("share_paid", share)

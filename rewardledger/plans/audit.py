@@ -109,3 +109,9 @@ def relayed_claims(spark: SparkSession, root: str) -> DataFrame:
 def entitlement_validation(spark: SparkSession, root: str) -> DataFrame:
     t = load_claims(spark, root)
     return claims.entitlement_validation(t.entitlements, t.campaigns)
+
+
+def claim_timeline(spark: SparkSession, root: str, window_blocks: int = 10_000) -> DataFrame:
+    """Per campaign and block window: claims paid, amount paid and cumulative progress."""
+    a = audit_inputs(spark, root)
+    return claims.claim_timeline(a.audit, a.entitlements, window_blocks)

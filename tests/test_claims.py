@@ -130,3 +130,29 @@ def test_audit_equals_sequential_replay(spark, data_root, table_set):
     want = models.replay(list(txs.values()), camps, ents)
     got = {r["tx_hash"]: (r["outcome"], int(r["moved"])) for r in audit.claim_audit(spark, root).collect()}
     assert got == want
+
+
+def test_claim_timeline_running_totals(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    rows = audit.claim_audit(spark, root).collect()
+    ents = read_table(spark, root, "entitlements").collect()
+    entitled = {}
+    for cid, idx, acct, amt in {(e["campaign_id"], e["claim_index"], e["account"].lower(), e["amount"]) for e in ents}:
+        entitled[cid] = entitled.get(cid, 0) + amt
+    per = {}
+    for r in rows:
+        if r["outcome"] == "accepted":
+            key = (r["campaign_id"], r["block_number"] // 1000)
+            n, s = per.get(key, (0, 0))
+            per[key] = (n + 1, s + r["amount"])
+    got = {(r["campaign_id"], r["from_block"] // 1000): r for r in audit.claim_timeline(spark, root, 1000).collect()}
+    assert set(got) == set(per)
+    for cid in {k[0] for k in per}:
+        cum_n, cum_s = 0, 0
+        for key in sorted(k for k in per if k[0] == cid):
+            cum_n += per[key][0]
+            cum_s += per[key][1]
+            r = got[key]
+            assert (r["accepted_claims"], r["paid"], r["cumulative_claims"], r["cumulative_paid"]) == \
+                (per[key][0], per[key][1], cum_n, cum_s)
+            assert r["entitled_total"] == entitled.get(cid)
