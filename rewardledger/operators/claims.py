@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from rewardledger.functions.calldata import decode_calls
 from rewardledger.operators import merkle
 from rewardledger.operators.joins import bounded_broadcast, broadcast_if
-from rewardledger.session import materialize, shuffle_partitions
+from rewardledger.session import materialize, ship_package, shuffle_partitions
 
 DEFAULT_WITHDRAW_BLOCK = 120
 MAX_CAMPAIGN_BROADCAST = 2_000_000
@@ -57,6 +57,7 @@ def verify_claims(claims: DataFrame, roots: DataFrame, hash_name: str = "keccak2
                   roots_small: bool | None = None) -> DataFrame:
     """Add ``proof_valid``: the supplied proof folds from the claim's leaf to its campaign root.
     Claims of campaigns without a root are never valid."""
+    ship_package(claims.sparkSession)
     # Spread the Python hashing over all task slots (see merkle.entitlement_tree).
     spread = claims.repartition(shuffle_partitions(claims.sparkSession))
     with_leaf = merkle.with_leaf(spread, hash_name, strict=False)

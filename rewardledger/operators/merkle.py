@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rewardledger.functions import arrowbin, keccak, words
-from rewardledger.session import materialize, shuffle_partitions
+from rewardledger.session import materialize, ship_package, shuffle_partitions
 
 DEFAULT_BLOCK_BITS = 14
 BUCKET_BYTES = 2
@@ -55,6 +55,7 @@ def with_leaf(rows: DataFrame, hash_name: str = "keccak256", index_col: str = "c
     In strict mode a row that cannot be packed (malformed account, negative index, amount out of
     range) fails the job; otherwise its leaf is NULL.
     """
+    ship_package(rows.sparkSession)
     idx, acct, amt = F.col(index_col), F.col(account_col), F.col(amount_col)
     ok = (idx.isNotNull() & (idx >= 0) & words.is_address(acct) & words.valid_amount(amt))
     leaf = words.hash_bytes(words.leaf_preimage(idx, acct, amt), hash_name)
@@ -184,6 +185,7 @@ def build_tree(leaves: DataFrame, hash_name: str = "keccak256", block_bits: int
     """
     if block_bits < 1:
         raise ValueError("block_bits must be at least 1")
+    ship_package(leaves.sparkSession)
     k = block_bits
     current = sorted_leaves(leaves).select("campaign_id", F.lit(0).alias("level"), "pos",
                                            F.col("leaf").alias("node"), "n", "top")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rewardledger.functions import words
 from rewardledger.operators import merkle
+from rewardledger.session import ship_package
 
 SUMMARY_COLUMNS = ("campaign_id", "root", "n_leaves", "total_amount", "max_proof_length")
 
@@ -126,6 +127,7 @@ def audit_manifest(manifest: DataFrame, stated_roots: DataFrame, hash_name: str
     proof is folded from its leaf and compared with that root; indices must be unique; the rebuilt
     root must equal the stated one.
     """
+    ship_package(manifest.sparkSession)
     entries = manifest.select("campaign_id", "claim_index", "account", "amount", "proof")
     ents = entries.select("campaign_id", "claim_index", "account", "amount")
     rows, tree = merkle.entitlement_tree(ents, hash_name, require_nonempty=False, strict=False)
