@@ -37,7 +37,8 @@ class ClaimAuditStream:
     """foreachBatch handler holding the static inputs: campaigns, entitlements and their roots."""
 
     def __init__(self, spark: SparkSession, campaigns: DataFrame, entitlements: DataFrame, out: str,
-                 hash_name: str = "keccak256"):
+                 hash_name: str = "keccak256", compact_every: int = 50):
+        self.compact_every = compact_every
         self.spark = spark
         self.campaigns = campaigns
         self.entitlements = entitlements
@@ -69,6 +70,10 @@ class ClaimAuditStream:
             claims.withdraw_outcomes(current, self.campaigns))
         self.balances.commit(batch_id, self.balances.write(balances, batch_id))
         decoded.unpersist()
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.calls.compact(batch_id, ["tx_hash"])
+            self.outcomes.compact(batch_id, ["tx_hash"])
+            self.balances.compact(batch_id, ["campaign_id"])
 
     def outcome_table(self) -> DataFrame:
         return self.outcomes.latest(["tx_hash"]).select(*claims.AUDIT_COLUMNS)
@@ -98,9 +103,9 @@ def claim_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
 
 def run_claim_audit_stream(spark: SparkSession, source_dir: str, campaigns: DataFrame, entitlements: DataFrame,
                            out: str, checkpoint: str, file_glob: str = "*.parquet",
-                           max_files_per_trigger: int | None = None) -> ClaimAuditStream:
+                           max_files_per_trigger: int | None = None, compact_every: int = 50) -> ClaimAuditStream:
     """Consume everything available now (in one or more micro-batches) and stop."""
-    job = ClaimAuditStream(spark, campaigns, entitlements, out)
+    job = ClaimAuditStream(spark, campaigns, entitlements, out, compact_every=compact_every)
     query = (claim_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream
              .foreachBatch(job.handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

@@ -7,6 +7,10 @@ an attempt that crashed before its marker is simply ignored by readers. Nothing
 
 Readers see either the *latest* row per key (``latest``: the row of the highest committed batch
 that wrote the key - an upsert by key) or *all* committed rows (``committed``: an append log).
+
+Every ``compact_every`` batches the current view is written as a committed *snapshot*
+(``snapshots/_upto=<id>``); readers start from the newest snapshot and add only the batches after
+it, so read cost stays bounded by the table's size plus recent batches, not its whole history.
 """
 
 from __future__ import annotations
@@ -43,8 +47,16 @@ class BatchTable:
     def exists(self) -> bool:
         return self._fs_exists(f"{self.path}/commits")
 
+    def _snapshot(self):
+        """(upto batch, attempt) of the newest committed snapshot, or None."""
+        if not self._fs_exists(f"{self.path}/snapshot_commits"):
+            return None
+        row = (self.spark.read.parquet(f"{self.path}/snapshot_commits")
+               .orderBy(F.col("_upto").cast("int").desc()).limit(1).collect())
+        return (int(row[0]["_upto"]), row[0]["_attempt"]) if row else None
+
     def committed(self, schema=None) -> DataFrame:
-        """All rows of committed attempts, with their ``_batch`` column."""
+        """All rows of committed attempts (from the newest snapshot on), with ``_batch``."""
         if not self.exists():
             if schema is None:
                 raise FileNotFoundError(f"no committed batches under {self.path}")
@@ -52,9 +64,29 @@ class BatchTable:
         commits = (self.spark.read.option("basePath", f"{self.path}/commits").parquet(f"{self.path}/commits")
                    .select(F.col("_batch").cast("int").alias("_cb"), F.col("_attempt").alias("_ca")))
         data = self.spark.read.option("basePath", f"{self.path}/data").parquet(f"{self.path}/data")
+        snap = self._snapshot()
+        if snap is not None:
+            data = data.filter(F.col("_batch").cast("int") > snap[0])
         joined = data.join(commits,
                            (data._batch.cast("int") == commits._cb) & (data._attempt == commits._ca), "left_semi")
-        return joined.withColumn("_batch", F.col("_batch").cast("int")).drop("_attempt")
+        rows = joined.withColumn("_batch", F.col("_batch").cast("int")).drop("_attempt")
+        if snap is None:
+            return rows
+        base = self.spark.read.parquet(f"{self.path}/snapshots/_upto={snap[0]}/_attempt={snap[1]}")
+        return base.unionByName(rows.select(*base.columns))
+
+    def compact(self, upto_batch: int, keys: list[str] | None = None) -> None:
+        """Write the view as of ``upto_batch`` (latest per key, or all rows) as a snapshot."""
+        if self._fs_exists(f"{self.path}/snapshot_commits/_upto={upto_batch}/_SUCCESS"):
+            return
+        view = self.committed()
+        if keys:
+            newest = view.groupBy(*keys).agg(F.max("_batch").alias("_nb"))
+            view = view.join(newest, keys).filter(F.col("_batch") == F.col("_nb")).drop("_nb")
+        attempt = uuid.uuid4().hex
+        view.write.mode("errorifexists").parquet(f"{self.path}/snapshots/_upto={upto_batch}/_attempt={attempt}")
+        marker = self.spark.createDataFrame([(attempt,)], "_attempt string")
+        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/snapshot_commits/_upto={upto_batch}")
 
     def latest(self, keys: list[str], schema=None) -> DataFrame:
         """The newest committed row of every key (upsert semantics)."""

@@ -24,12 +24,15 @@ def play_counts_query(plays: DataFrame) -> DataFrame:
 
 
 class PlayCountStream:
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, compact_every: int = 50):
         self.table = BatchTable(spark, out)
+        self.compact_every = compact_every
 
     def handle(self, updates: DataFrame, batch_id: int) -> None:
         if not self.table.is_committed(batch_id):
             self.table.commit(batch_id, self.table.write(updates, batch_id))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.compact(batch_id, ["play_item_id"])
 
     def result(self) -> DataFrame:
         return self.table.latest(["play_item_id"], "play_item_id bigint, plays bigint, last_played_at timestamp_ntz") \

@@ -75,3 +75,16 @@ def test_engagement_stream_equals_batch(spark, data_root):
                                 read_table(spark, root, "playlists"), f"{out}/t", f"{out}/ck",
                                 max_files_per_trigger=2)
     assert rows_of_spark(job.scores()) == rows_of_spark(allocation.engagement_scores(spark, root))
+
+
+def test_compaction_keeps_results(spark, data_root):
+    root = f"{data_root}/odd"
+    src = tempfile.mkdtemp(prefix="claim-src-")
+    out = tempfile.mkdtemp(prefix="claim-out-")
+    split_into(src, f"{root}/claim_txs.parquet", "claim_txs", 5)
+    campaigns, ents = read_table(spark, root, "campaigns"), read_table(spark, root, "entitlements")
+    job = run_claim_audit_stream(spark, src, campaigns, ents, f"{out}/t", f"{out}/ck", max_files_per_trigger=1,
+                                 compact_every=2)
+    assert job.outcomes._snapshot() is not None
+    assert rows_of_spark(job.outcome_table()) == rows_of_spark(audit.claim_audit(spark, root))
+    assert rows_of_spark(job.balance_table()) == rows_of_spark(audit.campaign_reconciliation(spark, root))
