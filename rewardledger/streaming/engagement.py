@@ -71,13 +71,17 @@ def contributions(events: DataFrame, tracks: DataFrame, playlists: DataFrame) ->
 
 
 class EngagementStream:
-    def __init__(self, spark: SparkSession, users: DataFrame, tracks: DataFrame, playlists: DataFrame, out: str):
+    def __init__(self, spark: SparkSession, users: DataFrame, tracks: DataFrame, playlists: DataFrame, out: str,
+                 compact_every: int = 50):
         self.spark, self.users, self.tracks, self.playlists = spark, users, tracks, playlists
         self.table = BatchTable(spark, out)
+        self.compact_every = compact_every
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.is_committed(batch_id):
             self.table.commit(batch_id, self.table.write(contributions(batch, self.tracks, self.playlists), batch_id))
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.table.compact(batch_id, ["uid"], ["f", "ps", "r", "s", "st"])
 
     def scores(self, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
         counts = (self.table.committed(CONTRIB_SCHEMA).groupBy("uid")
@@ -94,8 +98,8 @@ class EngagementStream:
 
 def run_engagement_stream(spark: SparkSession, source_dir: str, users: DataFrame, tracks: DataFrame,
                           playlists: DataFrame, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None) -> EngagementStream:
-    job = EngagementStream(spark, users, tracks, playlists, out)
+                          max_files_per_trigger: int | None = None, compact_every: int = 50) -> EngagementStream:
+    job = EngagementStream(spark, users, tracks, playlists, out, compact_every)
     query = (_events(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(job.handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

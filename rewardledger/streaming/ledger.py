@@ -75,12 +75,16 @@ class BatchTable:
         base = self.spark.read.parquet(f"{self.path}/snapshots/_upto={snap[0]}/_attempt={snap[1]}")
         return base.unionByName(rows.select(*base.columns))
 
-    def compact(self, upto_batch: int, keys: list[str] | None = None) -> None:
-        """Write the view as of ``upto_batch`` (latest per key, or all rows) as a snapshot."""
+    def compact(self, upto_batch: int, keys: list[str] | None = None, sums: list[str] | None = None) -> None:
+        """Write the view as of ``upto_batch`` as a snapshot: the latest row per key, the per-key
+        sums of additive columns (``sums``), or all rows."""
         if self._fs_exists(f"{self.path}/snapshot_commits/_upto={upto_batch}/_SUCCESS"):
             return
         view = self.committed()
-        if keys:
+        if keys and sums:
+            view = view.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums],
+                                           F.max("_batch").alias("_batch"))
+        elif keys:
             newest = view.groupBy(*keys).agg(F.max("_batch").alias("_nb"))
             view = view.join(newest, keys).filter(F.col("_batch") == F.col("_nb")).drop("_nb")
         attempt = uuid.uuid4().hex

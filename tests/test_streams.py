@@ -73,7 +73,8 @@ def test_engagement_stream_equals_batch(spark, data_root):
         split_into(src, f"{root}/{name}.parquet", name, 3)
     job = run_engagement_stream(spark, src, read_table(spark, root, "users"), read_table(spark, root, "tracks"),
                                 read_table(spark, root, "playlists"), f"{out}/t", f"{out}/ck",
-                                max_files_per_trigger=2)
+                                max_files_per_trigger=1, compact_every=1)
+    assert job.table._snapshot() is not None
     assert rows_of_spark(job.scores()) == rows_of_spark(allocation.engagement_scores(spark, root))
 
 
