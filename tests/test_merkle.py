@@ -3,7 +3,8 @@ from decimal import Decimal
 import pytest
 
 from rewardledger.operators import merkle
-from rewardledger.plans import commitment
+from rewardledger.plans import commitment, commitment_sql
+from tests.compare import assert_same_rows
 from rewardledger.sources.tables import read_table
 from tests import models
 from tests.tables import table
@@ -98,3 +99,9 @@ def test_real_entitlements_against_model(spark, data_root, table_set):
         path = [bytes.fromhex(x[2:]) for x in p["proof"]]
         assert models.fold(bytes.fromhex(p["leaf"][2:]), path) == roots[p["campaign_id"]]
         assert p["proof_length"] == len(path)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_sha256_roots_match_reference_sql(spark, data_root, table_set):
+    root = f"{data_root}/{table_set}"
+    assert_same_rows(commitment.merkle_root_sha256(spark, root), commitment_sql.MERKLE_ROOT_SHA256_SQL, root)
