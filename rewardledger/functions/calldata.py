@@ -42,10 +42,10 @@ def decode_columns(raw: Column) -> dict[str, Column]:
     so that each sub-expression is analysed and evaluated once.
     """
     data = F.lower(F.regexp_replace(raw, "^0[xX]", ""))
-    return _fields(data, _checks(data))
+    return _fields(data, _validity(data))
 
 
-def _checks(data: Column) -> dict[str, Column]:
+def _validity(data: Column) -> dict[str, Column]:
     n_proof = ((F.length(data) - 8 - WORD * HEAD_WORDS) / WORD).cast("bigint")
     words = [_word(data, i) for i in range(HEAD_WORDS)]
     w_index, w_account, w_amount, w_offset, w_length = words
@@ -92,7 +92,7 @@ def decode_calls(claim_txs: DataFrame, keep_input: bool = False) -> DataFrame:
     keep = ["tx_hash", "campaign_id", "block_number", "tx_index", "sender"] + (["input"] if keep_input else [])
     base = claim_txs.dropDuplicates(["tx_hash"]).select(
         *keep, F.lower(F.regexp_replace(F.col("input"), "^0[xX]", "")).alias("_data"))
-    checks = _checks(F.col("_data"))
+    checks = _validity(F.col("_data"))
     staged = base.select(*keep, "_data", *[v.alias("_" + k) for k, v in checks.items()])
     fields = _fields(F.col("_data"), {k: F.col("_" + k) for k in checks})
     return staged.select(*keep[:5], *[fields[c].alias(c) for c in ("kind", "claim_index", "account", "amount", "proof")],

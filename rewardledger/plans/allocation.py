@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from rewardledger.operators import activity, allocation as alloc, scoring
 from rewardledger.policy import DEFAULT_POLICY, ScoringPolicy
+from rewardledger.session import work_dir
+from rewardledger.sources.allocation_csv import write_allocation_csv
 from rewardledger.sources.tables import load_activity, read_table
 
 
@@ -75,17 +77,36 @@ def wallet_dedup_losers(spark: SparkSession, root: str, policy: ScoringPolicy =
     return alloc.wallet_dedup_losers(load_activity(spark, root), policy)
 
 
-def allocation_dataset(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Score every current user, split the pool pro rata over eligible rows, one row per wallet."""
+def allocation(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Score every current user, split the pool pro rata over eligible rows, one row per wallet
+    (computed only; nothing is written)."""
     return alloc.allocation_dataset(load_activity(spark, root), policy)
 
 
+def publish_allocation(allocation_rows: DataFrame, out: str) -> DataFrame:
+    """Write the allocation table (Parquet) and the allocation CSV (header row, newest
+    ``created_at`` first with NULL first, then user id) under ``out``; returns the table as written.
+    The CSV is produced from the written table, so the allocation is computed once."""
+    spark = allocation_rows.sparkSession
+    allocation_rows.write.mode("errorifexists").parquet(f"{out}/table")
+    table = spark.read.schema(allocation_rows.schema).parquet(f"{out}/table")
+    write_allocation_csv(table, f"{out}/csv")
+    return table
+
+
+def allocation_dataset(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY,
+                       out: str | None = None) -> DataFrame:
+    """The allocation job: read the seven tables with declared schemas, compute the allocation, and
+    publish it as a table and a CSV (see ``publish_allocation``)."""
+    return publish_allocation(allocation(spark, root, policy), out or work_dir(spark, "allocation"))
+
+
 def allocation_rejects(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
-    return alloc.allocation_rejects(allocation_dataset(spark, root, policy))
+    return alloc.allocation_rejects(allocation(spark, root, policy))
 
 
 def wallet_case_conflicts(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
-    return alloc.wallet_case_conflicts(allocation_dataset(spark, root, policy))
+    return alloc.wallet_case_conflicts(allocation(spark, root, policy))
 
 
 def payout_shortfall(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -17,7 +17,7 @@ def concatenated(path: str) -> str:
     return "".join(open(f).read() for f in sorted(glob.glob(f"{path}/part-*")))
 
 
-def test_earnings_export_matches_reference_script(spark, data_root):
+def test_earnings_export_writes_positive_allocations_in_wei(spark, data_root):
     root = f"{data_root}/sf0.01"
     alloc = allocation.allocation_dataset(spark, root).orderBy(F.col("created_at").desc_nulls_first(), "user_id")
     want = [{"address": r["wallet"] or "", "earnings": str(r["tokens"] * 10 ** 18), "reasons": ""}
