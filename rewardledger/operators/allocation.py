@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rewardledger.operators import activity, scoring
 from rewardledger.policy import DEFAULT_POLICY, ScoringPolicy
+from rewardledger.session import materialize
 from rewardledger.sources.tables import ActivityTables
 
 ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}$"
@@ -198,7 +199,9 @@ def policy_what_if(features: DataFrame, policies) -> DataFrame:
         for p in policies])
     pairs = (features.select("user_id", "wallet", "blocknumber", F.explode(per_policy).alias("p"))
              .select("user_id", "wallet", "blocknumber", "p.*"))
-    elig = pairs.filter(F.col("points") >= F.col("thr"))
+    # The eligible pairs feed the totals, the tokens and the final join; staging them once keeps
+    # the activity tables from being aggregated once per consumer.
+    elig = materialize(pairs.filter(F.col("points") >= F.col("thr")), "what-if-eligible")
     totals = F.broadcast(elig.groupBy("policy_id").agg(F.sum("points").alias("total"),
                                                        F.count(F.lit(1)).alias("eligible_rows")))
     tokens = elig.join(totals, "policy_id").withColumn(

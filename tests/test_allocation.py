@@ -33,3 +33,16 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, table_set, name, job, query):
     root = f"{data_root}/{table_set}"
     assert_same_rows(job(spark, root), query, root)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_default_policy_reproduces_the_allocation(spark, data_root, table_set):
+    root = f"{data_root}/{table_set}"
+    rows = {r["policy_id"]: r for r in jobs.policy_what_if(spark, root).collect()}
+    alloc = jobs.allocation(spark, root).collect()
+    totals = jobs.allocation_totals(spark, root).collect()[0]
+    d = rows["default"]
+    assert (d["eligible_rows"], d["output_rows"], d["paid_tokens"], d["max_tokens"]) == (
+        totals["eligible_rows"], len(alloc), sum(r["tokens"] for r in alloc), max(r["tokens"] for r in alloc))
+    assert rows["pool_100m"]["eligible_rows"] == d["eligible_rows"]
+    assert rows["threshold_0.01"]["eligible_rows"] <= d["eligible_rows"]
