@@ -34,8 +34,14 @@ ALLOCATION_COLUMNS = (
 
 
 def eligible_rows(t: ActivityTables, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Feature rows with points and score, filtered by the threshold."""
-    return scoring.eligible(scoring.with_points(activity.user_features(t), policy), policy)
+    """Feature rows with points and score, filtered by the threshold.
+
+    The result is staged once: the denominator, the snapshot marks and the per-row tokens all read
+    it, and each scalar subquery would otherwise aggregate the activity tables again (adaptive
+    execution plans subqueries separately, so their exchanges are not shared with the main plan).
+    """
+    return materialize(scoring.eligible(scoring.with_points(activity.user_features(t), policy), policy),
+                       "eligible-users")
 
 
 def totals(eligible: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
