@@ -29,20 +29,21 @@ def _flagged(refs: DataFrame, checks: list[tuple[Column, str, DataFrame]]) -> Da
 
 def _table_stats(name: str, df: DataFrame, flag_cols: tuple, ref_cols: tuple, checks) -> DataFrame:
     """rows, repeated_rows, null_flag_rows and dangling_rows of one table, from two aggregates:
-    one over the rows and one over the reference tuples (pre-aggregated with their row counts)."""
+    identical rows grouped with their multiplicity (which yields the row count, the repeats and
+    the NULL flags in one pass), and the reference tuples with their row counts."""
     null_flag = F.lit(False)
     for c in flag_cols:
         null_flag = null_flag | F.col(c).isNull()
-    base = df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.sum(F.when(null_flag, 1).otherwise(0)).cast("bigint").alias("null_flag_rows"))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d")).select("d").scalar()
+    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    base = grouped.agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("d"),
+                       F.sum(F.when(null_flag, F.col("_n")).otherwise(0)).cast("bigint").alias("null_flag_rows"))
     if ref_cols:
         refs = df.groupBy(*ref_cols).agg(F.count(F.lit(1)).alias("_n"))
         dangling = (_flagged(refs, checks(refs)).agg(F.sum(F.when(F.col("dangling"), F.col("_n")).otherwise(0)))
                     .scalar().cast("bigint"))
     else:
         dangling = F.lit(0).cast("bigint")
-    return base.select(F.lit(name).alias("table_name"), "rows", (F.col("rows") - distinct_rows).cast("bigint")
+    return base.select(F.lit(name).alias("table_name"), "rows", (F.col("rows") - F.col("d")).cast("bigint")
                        .alias("repeated_rows"), "null_flag_rows", dangling.alias("dangling_rows"))
 
 
