@@ -46,3 +46,13 @@ def test_default_policy_reproduces_the_allocation(spark, data_root, table_set):
         totals["eligible_rows"], len(alloc), sum(r["tokens"] for r in alloc), max(r["tokens"] for r in alloc))
     assert rows["pool_100m"]["eligible_rows"] == d["eligible_rows"]
     assert rows["threshold_0.01"]["eligible_rows"] <= d["eligible_rows"]
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_payout_laws(spark, data_root, table_set):
+    root = f"{data_root}/{table_set}"
+    s = jobs.payout_shortfall(spark, root).collect()[0]
+    eligible = jobs.allocation_totals(spark, root).collect()[0]["eligible_rows"]
+    assert s["pool"] == s["paid"] + s["dedup_loss"] + s["rounding_loss"]
+    assert 0 <= s["rounding_loss"] < max(eligible, 1)
+    assert 0 <= s["unusable"] <= s["paid"] <= s["pool"]

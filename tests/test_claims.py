@@ -156,3 +156,15 @@ def test_claim_timeline_running_totals(spark, data_root):
             assert (r["accepted_claims"], r["paid"], r["cumulative_claims"], r["cumulative_paid"]) == \
                 (per[key][0], per[key][1], cum_n, cum_s)
             assert r["entitled_total"] == entitled.get(cid)
+
+
+@pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
+def test_reconciliation_laws(spark, data_root, table_set):
+    root = f"{data_root}/{table_set}"
+    rows = audit.campaign_reconciliation(spark, root).collect()
+    swept = {r["campaign_id"] for r in audit.withdraw_outcomes(spark, root).collect() if r["outcome"] == "swept"}
+    for r in rows:
+        assert r["paid_total"] + r["swept_total"] + r["remaining"] == r["funding"]
+        assert r["remaining"] >= 0 and r["paid_total"] <= r["entitled_total"] <= r["funding"]
+        if r["campaign_id"] in swept:
+            assert r["remaining"] == 0
