@@ -168,3 +168,45 @@ def test_reconciliation_laws(spark, data_root, table_set):
         assert r["remaining"] >= 0 and r["paid_total"] <= r["entitled_total"] <= r["funding"]
         if r["campaign_id"] in swept:
             assert r["remaining"] == 0
+
+
+def test_random_logs_match_sequential_replay(spark):
+    # Made-up campaigns and call logs, generated from a fixed seed.
+    import random
+    rng = random.Random(20240611)
+    camps, ents, txs = [], [], []
+    for cid in range(1, 31):
+        n = rng.randint(1, 6)
+        entries = [(i, "0x" + rng.getrandbits(160).to_bytes(20, "big").hex(), rng.randint(1, 50)) for i in range(n)]
+        tree = models.layers([models.leaf(*e) for e in entries])
+        funding = sum(m for _, _, m in entries) + rng.randint(0, 20)
+        deadline = rng.choice([None, rng.randint(5, 40)])
+        camps.append((cid, "0x" + format(cid, "040x"), "0x" + "70" * 20, 0, deadline, SWEEP_TO, Decimal(funding)))
+        ents += [(cid, i, a, Decimal(m)) for i, a, m in entries]
+        for k in range(rng.randint(3, 14)):
+            block, tx_index = rng.randint(1, 60), rng.randint(0, 2)
+            roll = rng.random()
+            if roll < 0.2:
+                data = WITHDRAW
+            else:
+                i, a, m = rng.choice(entries)
+                path = models.proof(tree, models.leaf(i, a, m))
+                if roll < 0.3:
+                    m += 1
+                elif roll < 0.35 and path:
+                    path = path[:-1]
+                data = ("0x2e7ba6ef" + word(i) + "0" * 24 + a[2:] + word(m) + word(128) + word(len(path))
+                        + "".join(p.hex() for p in path))
+            txs.append((f"0x{cid:032x}{k:032x}", cid, block, tx_index, A, "0x" + format(cid, "040x"), data))
+    tx_df = table(spark, txs, name="claim_txs")
+    camp_df = table(spark, camps, name="campaigns")
+    ent_df = table(spark, ents, name="entitlements")
+    _, tree = merkle.entitlement_tree(ent_df)
+    got = {r["tx_hash"]: (r["outcome"], int(r["moved"]))
+           for r in claims.audit(decode_calls(tx_df), camp_df, tree.roots).collect()}
+    cols = ["tx_hash", "campaign_id", "block_number", "tx_index", "sender", "to_address", "input"]
+    want = models.replay([dict(zip(cols, t)) for t in txs],
+                         [{"campaign_id": c[0], "funding": c[6], "withdraw_block": c[4]} for c in camps],
+                         [{"campaign_id": e[0], "claim_index": e[1], "account": e[2], "amount": e[3]} for e in ents])
+    assert got == want
+    assert {o for o, _ in got.values()} >= {"accepted", "already_claimed", "invalid_proof", "swept", "too_early"}
