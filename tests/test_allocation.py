@@ -56,3 +56,22 @@ def test_payout_laws(spark, data_root, table_set):
     assert s["pool"] == s["paid"] + s["dedup_loss"] + s["rounding_loss"]
     assert 0 <= s["rounding_loss"] < max(eligible, 1)
     assert 0 <= s["unusable"] <= s["paid"] <= s["pool"]
+
+
+def test_allocation_as_of_block_uses_versions_at_that_height(spark):
+    import datetime
+    from tests.tables import table_dir
+    ts = datetime.datetime(2020, 1, 1)
+    w1 = "0x" + "11" * 20
+    users = [(1, "one", False, False, w1, 5, ts, ts, True), (2, "two", False, False, "0x" + "22" * 20, 5, ts, ts, True)]
+    # Made-up follow edges: 60 followers of user 1 at block 10; 5 of them removed at block 20.
+    follows = [(100 + i, 1, True, False, 10, ts) for i in range(60)]
+    follows = [(f, e, i >= 5, d, b, t) for i, (f, e, c, d, b, t) in enumerate(follows)]
+    follows += [(100 + i, 1, True, True, 20, ts) for i in range(5)]
+    root = table_dir({"users": users, "follows": follows, "playlists": [], "saves": [], "tracks": [], "plays": [],
+                      "reposts": []})
+    before = jobs.allocation_as_of_block(spark, root, block=15).collect()
+    after = jobs.allocation_as_of_block(spark, root, block=25).collect()
+    assert [(r["user_id"], r["num_users_following_user"], r["tokens"]) for r in before] == [(1, 60, 50_000_000)]
+    assert after == []
+    assert [r["num_users_following_user"] for r in jobs.user_features(spark, root).collect() if r["user_id"] == 1] == [55]
