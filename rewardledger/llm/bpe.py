@@ -16,7 +16,7 @@ from heapq import heappop, heappush
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.llm.units import MAX_CACHED_LENGTH, MAX_ENTRIES, UnitCache
@@ -28,34 +28,41 @@ _BITS = 8
 _LOW = (1 << _BITS) - 1
 
 
+_NONE = 1 << 30    # rank of a pair that doesn't merge
+
+
 def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: lowest rank first, leftmost first among equal ranks."""
+    """The ids of one pre-token: lowest rank first, leftmost first among equal ranks.
+
+    Only a pair that its neighbours don't beat can be next, so only such pairs are queued.
+    """
     if piece in ranks:
         return [ranks[piece]]
     size = len(piece)
-    end = list(range(1, size + 1))        # part that starts at i ends before end[i]
-    before = list(range(-1, size - 1))    # start of the part to the left
-    pair = [-1] * size                    # rank of the pair that starts at i, -1 for none
+    rank_of = ranks.get
+    end = list(range(1, size + 2))        # the part that starts at i ends before end[i]
+    before = list(range(-1, size))        # start of the part to the left
+    pair = [rank_of(piece[i:i + 2], _NONE) for i in range(size - 1)]    # rank of the pair that starts at i
+    pair += (_NONE, _NONE, _NONE)         # the last part and both ends have no pair
     buckets: dict[int, list[int]] = {}
-    words: dict[int, int] = {}
+    words = [0] * ((len(ranks) >> _BITS) + 2)
     summary = 0
-    rank_of = ranks.get
-    for i in range(size - 1):
-        rank = rank_of(piece[i:i + 2])
-        if rank is not None:
-            pair[i] = rank
+    candidates = [i for i in range(size - 1) if pair[i - 1] > pair[i] <= pair[i + 1]]
+    while True:
+        for i in candidates:
+            rank = pair[i]
             if rank in buckets:
-                buckets[rank].append(i)   # ascending positions keep the list a heap
+                heappush(buckets[rank], i)
             else:
                 buckets[rank] = [i]
                 high = rank >> _BITS
-                words[high] = words.get(high, 0) | 1 << (rank & _LOW)
+                words[high] |= 1 << (rank & _LOW)
                 summary |= 1 << high
-    while summary:
+        if not summary:
+            break
         high = (summary & -summary).bit_length() - 1
         word = words[high]
-        low = (word & -word).bit_length() - 1
-        rank = high << _BITS | low
+        rank = (high << _BITS) + (word & -word).bit_length() - 1
         bucket = buckets[rank]
         i = heappop(bucket)
         if not bucket:
@@ -63,32 +70,30 @@ def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
             words[high] = word = word & (word - 1)
             if not word:
                 summary &= summary - 1
+        candidates = []
         if pair[i] != rank:
             continue
         middle = end[i]
         stop = end[i] = end[middle]
-        pair[middle] = -1
-        pair[i] = -1
-        changed = []
-        if stop < size:
-            before[stop] = i
-            changed.append((i, end[stop]))
+        pair[middle] = _NONE
+        before[stop] = i
         left = before[i]
+        own = pair[i] = rank_of(piece[i:end[stop]], _NONE) if stop < size else _NONE
+        right = pair[stop]
         if left >= 0:
-            changed.append((left, stop))
-        for start, until in changed:
-            rank = rank_of(piece[start:until])
-            if rank is None:
-                pair[start] = -1
-                continue
-            pair[start] = rank
-            if rank in buckets:
-                heappush(buckets[rank], start)
-            else:
-                buckets[rank] = [start]
-                high = rank >> _BITS
-                words[high] = words.get(high, 0) | 1 << (rank & _LOW)
-                summary |= 1 << high
+            joined = pair[left] = rank_of(piece[left:stop], _NONE)
+            further = before[left]
+            outer = pair[further] if further >= 0 else _NONE
+            if outer < _NONE and outer <= joined:
+                candidates.append(further)
+            elif joined < _NONE and joined <= own:
+                candidates.append(left)
+        else:
+            joined = _NONE
+        if own < joined and own <= right:
+            candidates.append(i)
+        elif right < own:
+            candidates.append(stop)
     ids, i = [], 0
     while i < size:
         ids.append(ranks[piece[i:end[i]]])
@@ -135,48 +140,27 @@ def _vocabulary(rank_file: bytes, pattern: str) -> Vocabulary:
     return Vocabulary(rank_file, pattern)
 
 
-class ByteBpe:
-    """Column functions for one vocabulary.
-
-    The rank file is read on the driver and broadcast: its size is that of the vocabulary and does
-    not grow with the data.
-    """
-
-    def __init__(self, spark: SparkSession, rank_path: str, pattern: str = SPLIT_PATTERN):
-        ship_package(spark)
-        with open(rank_path, "rb") as f:
-            shared = spark.sparkContext.broadcast(f.read())
-
-        @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            vocabulary = _vocabulary(shared.value, pattern)
-            rows = [vocabulary.encode(text or "") for text in texts.to_pylist()]
-            offsets = np.cumsum([0, *map(len, rows)]) // 4
-            return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                            pa.array(np.frombuffer(b"".join(rows), dtype="<i4")))
-
-        @F.arrow_udf("binary")
-        def decode(ids: pa.Array) -> pa.Array:
-            vocabulary = _vocabulary(shared.value, pattern)
-            return pa.array([vocabulary.decode(row or ()) for row in ids.to_pylist()], pa.binary())
-
-        self._encode, self._decode = encode, decode
-
-    def encode(self, text: Column | str) -> Column:
-        """Token ids of a text, without special tokens. NULL and empty texts give an empty array."""
-        return self._encode(text)
-
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that an array of ids stands for. NULL gives no bytes."""
-        return self._decode(ids)
-
-
-def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text",
+                     pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode every text and decode it again: ``(id, ids, decoded)``, one row per input row.
 
-    Other columns are left out, so their names cannot clash. NULL and empty texts have no ids and
-    decode to no bytes; repeated rows give repeated results.
+    Ids are those without special tokens. NULL and empty texts have no ids and decode to no bytes;
+    repeated rows give repeated results. Other columns are left out, so their names cannot clash.
+    The rank file is read on the driver and broadcast: its size is that of the vocabulary.
     """
-    bpe = ByteBpe(docs.sparkSession, rank_path)
-    return (docs.select(id_col, bpe.encode(text_col).alias("ids"))
-            .select(id_col, "ids", bpe.decode("ids").alias("decoded")))
+    spark = docs.sparkSession
+    ship_package(spark)
+    with open(rank_path, "rb") as f:
+        shared = spark.sparkContext.broadcast(f.read())
+
+    # One function for both directions: two of them in one plan would encode every text twice.
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def code(texts: pa.Array) -> pa.Array:
+        vocabulary = _vocabulary(shared.value, pattern)
+        rows = [np.frombuffer(vocabulary.encode(text or ""), dtype="<i4") for text in texts.to_pylist()]
+        offsets = np.cumsum([0, *map(len, rows)])
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([*rows, np.zeros(0, "<i4")])))
+        decoded = pa.array([vocabulary.decode(row.tolist()) for row in rows], pa.binary())
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return docs.select(id_col, code(text_col).alias("_coded")).select(id_col, "_coded.ids", "_coded.decoded")

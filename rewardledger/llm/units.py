@@ -16,7 +16,7 @@ from collections.abc import Callable
 BLANKS = "\t-\r \x85\xa0  -     　"
 _UNIT = re.compile(rf" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
 
-MAX_ENTRIES = 500_000
+MAX_ENTRIES = 400_000
 MAX_CACHED_LENGTH = 64
 
 
