@@ -1,0 +1,38 @@
+"""Connected components of a graph held in a DataFrame.
+
+Alternates the large-star and small-star steps of the published map-reduce algorithm: neighbours are
+linked to the smallest node in reach until every component is a star. The number of edges never grows,
+and no step gathers a node's neighbours into one task.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rewardledger.session import materialize
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, root)`` for every node that has an edge to another, roots left out; the root is the
+    smallest node of the component."""
+    now = materialize(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v").distinct(), "edges")
+    state = _state(now)
+    while state[0]:
+        both = now.union(now.select("v", "u"))
+        nearest = both.groupBy("u").agg(F.min("v").alias("m"))
+        large = (both.join(nearest, "u").where("v > u")
+                 .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (large.join(lowest, "u")
+                 .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+                 .where("u <> v").distinct())
+        now, before = materialize(small, "edges"), state
+        state = _state(now)
+        if state == before:
+            break
+    return now.select(F.col("u").alias("node"), F.col("v").alias("root"))

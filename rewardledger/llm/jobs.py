@@ -12,20 +12,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardledger.llm import bpe, exact_dedup, packing, sharding
+from rewardledger.llm import (
+    bpe,
+    exact_dedup,
+    jaccard,
+    langid,
+    line_rules,
+    ordinal,
+    packing,
+    sharding,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
-    coded = bpe.encode_documents(_table(spark, root, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    coded = bpe.encode_documents(_table(spark, root, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -33,7 +43,7 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = packing.tokenize_pieces(_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json"))
+    pieces = packing.tokenize_pieces(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return (packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 
@@ -47,3 +57,44 @@ def corpus_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
     """The shard and place of every document, and its shard once one more is added."""
     return (sharding.assign_shards(_table(spark, root, "documents"), shards)
             .select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"))
+
+
+def line_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of every document, and whether it stays once frequent lines are taken away."""
+    return (line_rules.judge(_table(spark, root, "documents"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "removed_chars"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model that never saw the fourth that is held out."""
+    docs = _table(spark, root, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+    model = langid.train(docs.where(~F.col("held_out")))
+    return langid.predict(docs.select("doc_id", "held_out", "text"), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def usefulness_ratings(labels: DataFrame) -> DataFrame:
+    """Graded ratings from the two labels: 0 poor, 1 sound but toxic, 2 sound and clean."""
+    rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("toxic") == 0, 2)
+    return labels.select("doc_id", rating.alias("rating"))
+
+
+def document_grades(spark: SparkSession, root: str) -> DataFrame:
+    """Expected rating of every document, and whether it is probably sound (rated 1 or better)."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = ordinal.train(docs, usefulness_ratings(_table(spark, root, "labels")), "rating")
+    return (ordinal.grade(docs, model, wanted=1).withColumn("kept", F.col("tail_probability") >= 0.5)
+            .select("doc_id", "expected_grade", "tail_probability", "kept"))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """For every document: its class, its group of near copies, and how many documents it resembles."""
+    return jaccard.similarity_join(_table(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels outside the fifth that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    model = toxicity.train(docs, _table(spark, root, "labels").where(~held_out))
+    return (toxicity.score(docs, model).withColumn("held_out", held_out)
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")).select("doc_id", "held_out", "score", "predicted"))
