@@ -9,6 +9,8 @@ The k-th piece of a length then takes the k-th place that the patterns hold for
 
 from __future__ import annotations
 
+import os
+from array import array
 from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
@@ -75,11 +77,13 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> list[Places]:
 
 @lru_cache(maxsize=2)
 def _unit_encoder(tokenizer_json: str) -> UnitCache:
+    # Spark already keeps every core busy; the library's own threads would only compete for them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
-    return UnitCache(lambda units: [np.array(e.ids, dtype="<u4").tobytes() for e in
+    return UnitCache(lambda units: [array("I", e.ids).tobytes() for e in
                                     tokenizer.encode_batch_fast(units, add_special_tokens=False)])
 
 

@@ -1,10 +1,10 @@
 """Byte-level BPE over cached text units.
 
-Byte-level BPE encodes every match of its split pattern by itself, and no match crosses the
-boundary before `` ?<non-blank run>``. A text is therefore cut with a cheap pattern into such units,
-each distinct unit is encoded once, and a text's ids are the joined ids of its units. Natural text
-repeats its words, so most units come from the cache; the cache is emptied when it reaches a fixed
-number of entries, which bounds memory and never changes a result.
+Byte-level BPE encodes every match of its split pattern by itself. No match goes from a non-blank to a
+blank, or from a letter to a punctuation mark other than the apostrophe. A text is therefore cut at such
+places with a cheap pattern, each distinct unit is encoded once, and a text's ids are the joined ids of
+its units. Natural text repeats its words, so most units come from the cache; the cache is emptied when
+it reaches a fixed number of entries, which bounds memory and never changes a result.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ import re
 from collections.abc import Callable
 
 #: The Unicode White_Space characters, which the split patterns of byte-level BPE call ``\\s``.
-BLANKS = "\t-\r \x85\xa0  -     　"
-_UNIT = re.compile(rf" ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
+BLANKS = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_MARKS = r"!-&(-/:-@\[-`{-~"    # ASCII punctuation without the apostrophe
+_UNIT = re.compile(rf" ?[{_LETTERS}]++(?![^{BLANKS}{_MARKS}])| ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
 
-MAX_ENTRIES = 400_000
+MAX_ENTRIES = 300_000
 MAX_CACHED_LENGTH = 64
 
 
