@@ -18,7 +18,7 @@ from rewardledger.functions import arrowbin, keccak
 
 TWO_64 = 1 << 64
 MAX_AMOUNT = 10 ** 38 - 1
-ADDRESS_RE = r"^0x[0-9a-fA-F]{40}$"
+ADDRESS_RE = r"^0x[0-9a-fA-F]{40}\z"
 WORD_ZEROS = "0" * 32
 
 

@@ -23,7 +23,7 @@ from rewardledger.policy import DEFAULT_POLICY, ScoringPolicy
 from rewardledger.session import materialize
 from rewardledger.sources.tables import ActivityTables
 
-ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}$"
+ADDRESS_PATTERN = r"^0x[0-9a-fA-F]{40}\z"
 
 ALLOCATION_COLUMNS = (
     "user_id", "num_users_following_user", "num_saves_of_users_playlists", "num_reposts_by_user",

@@ -115,14 +115,11 @@ def settle(calls: DataFrame, small: bool = True, strict_funding: bool = True) ->
 
     paid = broadcast_if(
         claim_rows.filter(F.col("outcome") == "accepted")
-        .groupBy(F.col("campaign_id").alias("p_campaign")).agg(F.sum("moved").alias("paid")), small)
+        .groupBy(F.col("campaign_id").alias("p_campaign"))
+        .agg(F.sum("moved").alias("paid"), F.max("funding").alias("p_funding")), small)
     w = (withdraws.join(sweeps, withdraws.campaign_id == sweeps.s_campaign, "left")
          .join(paid, withdraws.campaign_id == paid.p_campaign, "left"))
     remaining = F.col("funding") - F.coalesce(F.col("paid"), zero)
-    if strict_funding:
-        remaining = F.when(remaining >= 0, remaining).otherwise(
-            F.raise_error(F.concat(F.lit("accepted claims exceed the funding of campaign "),
-                                   F.col("campaign_id").cast("string"))).cast("decimal(38,0)"))
     is_sweep = F.coalesce(seq() == F.col("sweep_seq"), F.lit(False))
     withdraw_rows = (w.withColumn("outcome", F.when(F.col("block_number") < F.col("withdraw_block"), "too_early")
                                   .otherwise("swept"))
@@ -132,8 +129,15 @@ def settle(calls: DataFrame, small: bool = True, strict_funding: bool = True) ->
                   .withColumn("outcome", F.when(F.col("kind") == "malformed", "malformed").otherwise("unknown_campaign"))
                   .withColumn("moved", zero))
     cols = list(AUDIT_COLUMNS)
-    return (claim_rows.select(*cols).unionByName(withdraw_rows.select(*cols))
-            .unionByName(other_rows.select(*cols)))
+    settled = (claim_rows.select(*cols).unionByName(withdraw_rows.select(*cols))
+               .unionByName(other_rows.select(*cols)))
+    if not strict_funding:
+        return settled
+    # No rows unless a campaign paid out more than it had; then reading one is an error. The condition
+    # stands in one expression with the error, which could be moved before the sums on its own.
+    error = F.raise_error(F.concat(F.lit("accepted claims exceed the funding of campaign "), F.col("p_campaign").cast("string")))
+    overpaid = paid.filter(F.when(F.col("paid") > F.col("p_funding"), error).isNotNull())
+    return settled.unionByName(overpaid.select(*[F.lit(None).cast(kind).alias(name) for name, kind in settled.dtypes]))
 
 
 def audit(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256",
@@ -146,11 +150,6 @@ def audit(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name:
     return settle(calls, small, strict_funding)
 
 
-def enriched_audit(audit_rows: DataFrame, decoded: DataFrame) -> DataFrame:
-    """Audit rows with the transaction sender attached (for relay analysis)."""
-    return audit_rows.join(decoded.select("tx_hash", "sender"), "tx_hash")
-
-
 def claim_outcomes(audit_rows: DataFrame) -> DataFrame:
     return (audit_rows.filter(F.col("kind") == "claim").filter(F.col("outcome").isin(*CLAIM_OUTCOMES))
             .select("tx_hash", "campaign_id", "block_number", "tx_index", "claim_index", "outcome"))
@@ -187,7 +186,7 @@ def claimed_bitmap(events: DataFrame) -> DataFrame:
     one_bit = F.expr("shiftleft(1L, CAST(pmod(claim_index, 64) AS INT))")
     limb_bits = [F.bit_or(F.when((bit / 64).cast("int") == i, one_bit)
                           .otherwise(F.lit(0).cast("bigint"))).alias(f"l{i}") for i in range(4)]
-    words = events.groupBy("campaign_id", F.floor(F.col("claim_index") / 256).cast("bigint").alias("word_index")) \
+    words = events.groupBy("campaign_id", F.shiftright("claim_index", 8).alias("word_index")) \
         .agg(*limb_bits)
     hex16 = lambda c: F.lpad(F.lower(F.hex(F.col(c))), 16, "0")
     return words.select("campaign_id", "word_index", F.concat(hex16("l3"), hex16("l2"), hex16("l1"), hex16("l0")).alias("word"))
@@ -273,7 +272,7 @@ def relayed_claims(events: DataFrame, decoded: DataFrame) -> DataFrame:
 
 def entitlement_validation(entitlements: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Per campaign: repeated rows, conflicting and missing indices, bad accounts and amounts, funding."""
-    is_addr = F.coalesce(F.col("account").rlike(r"^0x[0-9a-fA-F]{40}$"), F.lit(False))
+    is_addr = F.coalesce(F.col("account").rlike(r"^0x[0-9a-fA-F]{40}\z"), F.lit(False))
     per_index = entitlements.groupBy("campaign_id", "claim_index").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct(F.struct("account", "amount")).alias("n_versions"),

@@ -31,7 +31,10 @@ def audit_inputs(spark: SparkSession, root: str, hash_name: str = "keccak256") -
 
 
 def claim_calldata_decode(spark: SparkSession, root: str) -> DataFrame:
-    return calldata.decode_calls(read_table(spark, root, "claim_txs"))
+    """Typed calls; malformed rows are also written with their raw input to a quarantine table."""
+    decoded = calldata.decode_calls(read_table(spark, root, "claim_txs"), keep_input=True)
+    calldata.quarantine(decoded).write.parquet(f"{work_dir(spark, 'calldata-decode')}/quarantine")
+    return decoded.drop("input")
 
 
 def calls_with_campaign(spark: SparkSession, root: str) -> DataFrame:

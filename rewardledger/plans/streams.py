@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rewardledger.session import work_dir
-from rewardledger.sources.tables import read_table
+from rewardledger.sources.tables import read_table, table_path
 from rewardledger.streaming.claims import run_claim_audit_stream
 from rewardledger.streaming.engagement import run_engagement_stream
 from rewardledger.streaming.plays import run_play_counts
@@ -17,9 +17,8 @@ from rewardledger.streaming.plays import run_play_counts
 
 def _claim_job(spark: SparkSession, root: str):
     out = work_dir(spark, "claim-stream")
-    return run_claim_audit_stream(spark, root, read_table(spark, root, "campaigns"),
-                                  read_table(spark, root, "entitlements"), f"{out}/tables", f"{out}/checkpoint",
-                                  file_glob="claim_txs.parquet")
+    return run_claim_audit_stream(spark, table_path(root, "claim_txs"), read_table(spark, root, "campaigns"),
+                                  read_table(spark, root, "entitlements"), f"{out}/tables", f"{out}/checkpoint")
 
 
 def claim_audit_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -32,7 +31,7 @@ def campaign_balance_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_track_play_counts(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "play-count-stream")
-    return run_play_counts(spark, root, f"{out}/table", f"{out}/checkpoint", file_glob="plays.parquet").result()
+    return run_play_counts(spark, table_path(root, "plays"), f"{out}/table", f"{out}/checkpoint").result()
 
 
 def stream_engagement_scores(spark: SparkSession, root: str) -> DataFrame:

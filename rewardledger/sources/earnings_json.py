@@ -5,9 +5,9 @@ task, so the array is written as ordered text parts whose concatenation in part-
 exactly one JSON array: a ``[`` line, one element per line (every element after the first led by
 a comma), and a ``]`` line. Range partitioning on the element position keeps the parts in order.
 
-Reading: an array with one element per line (this writer's layout, in one file or in parts) is
-read line by line in parallel and numbered in file order; any other single-document layout is
-read with the multi-line JSON reader. ``earnings`` is read as text, so both JSON strings and JSON
+Reading: an array whose lines hold whole elements (this writer's layout, or all elements on one
+line) is read line by line in parallel and numbered in file order; any other layout is read with
+the multi-line JSON reader. ``earnings`` is read as text, so both JSON strings and JSON
 integers are accepted, and must be a non-negative integer below 10^38.
 """
 
@@ -21,7 +21,7 @@ from rewardledger.operators.indexing import assign_index, with_file_position
 
 ELEMENT_SCHEMA = T.StructType([T.StructField("address", T.StringType()), T.StructField("earnings", T.StringType()),
                                T.StructField("reasons", T.StringType())])
-EARNINGS_TEXT = r"^[0-9]{1,38}$"
+EARNINGS_TEXT = r"^[0-9]{1,38}\z"
 
 
 def write_earnings_json(df: DataFrame, path: str, position_col: str = "position",
@@ -59,18 +59,20 @@ def _validated(df: DataFrame) -> DataFrame:
     return df.select("position", "address", earnings.alias("earnings"), "reasons")
 
 
-def read_earnings_json(spark: SparkSession, path: str, one_element_per_line: bool = True) -> DataFrame:
-    """Rows ``position, address, earnings decimal(38,0), reasons`` in array order."""
-    if one_element_per_line:
-        lines = spark.read.text(path)
+def read_earnings_json(spark: SparkSession, path: str) -> DataFrame:
+    """Rows ``position, address, earnings decimal(38,0), reasons`` in array order.
+
+    Lines that hold whole elements, one or many, are read in parallel. If any line doesn't, an element
+    spans lines, and every file is read as one document instead.
+    """
+    body = F.regexp_replace(F.regexp_replace(F.trim("value"), r"^[\[,]\s*", ""), r"\s*[\],]$", "")
+    elements = F.from_json(F.concat(F.lit("["), F.col("v"), F.lit("]")), T.ArrayType(ELEMENT_SCHEMA))
+    lines = spark.read.text(path)
+    if lines.select(body.alias("v")).filter(F.col("v") != "").filter(elements.isNull()).isEmpty():
         positioned = with_file_position(lines.select("value", "_metadata"), "line")
-        elements = (positioned.select("line", F.trim("value").alias("v"))
-                    .select("line", F.regexp_replace(F.regexp_replace("v", r"^[\[,]\s*", ""), r"\s*[\],]$", "")
-                            .alias("v"))
-                    .filter(F.col("v") != ""))
-        parsed = elements.select("line", F.from_json("v", ELEMENT_SCHEMA).alias("e"))
-        rows = assign_index(parsed, [F.col("line")], "position").select(
-            "position", "e.address", "e.earnings", "e.reasons")
-        return _validated(rows)
+        parsed = (positioned.select("line", body.alias("v")).filter(F.col("v") != "")
+                  .select("line", F.posexplode(elements).alias("place", "e")))
+        return _validated(assign_index(parsed, [F.col("line"), F.col("place")], "position")
+                          .select("position", "e.address", "e.earnings", "e.reasons"))
     doc = spark.read.schema(ELEMENT_SCHEMA).option("multiLine", True).json(path)
     return _validated(with_file_position(doc.select("address", "earnings", "reasons", "_metadata"), "position"))

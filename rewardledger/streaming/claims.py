@@ -56,6 +56,7 @@ class ClaimAuditStream:
         if not self.calls.is_committed(batch_id):
             verified = claims.verified_calls(decoded.drop("input"), self.campaigns, self.roots, self.hash_name, self.small)
             self.calls.commit(batch_id, self.calls.write(verified, batch_id))
+        if not self.quarantine.is_committed(batch_id):
             self.quarantine.commit(batch_id, self.quarantine.write(quarantine(decoded), batch_id))
         touched = decoded.select("campaign_id").distinct()
         calls = (self.calls.committed().drop("_batch").join(touched, "campaign_id", "left_semi")

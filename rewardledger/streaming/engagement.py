@@ -24,10 +24,10 @@ CONTRIB_SCHEMA = "uid bigint, f bigint, ps bigint, r bigint, s bigint, st bigint
 
 def _events(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
     def stream(name: str):
-        r = spark.readStream.schema(schemas.TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+        r = spark.readStream.schema(schemas.TABLES[name])
         if max_files:
             r = r.option("maxFilesPerTrigger", max_files)
-        return r.parquet(source_dir)
+        return r.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")    # a file, a folder of parts, or several
     t = lambda v: F.lit(v).cast("boolean")
     follows = stream("follows").select(F.lit("follow").alias("kind"), F.col("followee_user_id").alias("a"),
                                        F.col("follower_user_id").alias("b"), F.lit(None).cast("string").alias("item_type"),

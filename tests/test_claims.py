@@ -15,7 +15,7 @@ B = "0x" + "0b" * 20
 OUTSIDER = "0x" + "0f" * 20
 SWEEP_TO = "0x" + "20" * 20
 DISTRIBUTOR = "0x" + "d1" * 20
-ENTRIES = [(0, A, 10), (1, B, 20)]
+ENTRIES = [(0, A, 7), (1, B, 12), (2, A, 3)]
 TREE = models.layers([models.leaf(i, a, m) for i, a, m in ENTRIES])
 
 
@@ -30,7 +30,7 @@ def claim_data(index, account, amount, proof_of=None):
     return "0x2e7ba6ef" + body
 
 
-def run(spark, calls, funding=1000, deadline=120, entries=ENTRIES):
+def run(spark, calls, funding=40, deadline=500, entries=ENTRIES):
     txs = table(spark, [(f"0x{i:064x}", 1, block, 0, A, DISTRIBUTOR, data) for i, (block, data) in enumerate(calls)],
                 name="claim_txs")
     campaigns = table(spark, [(1, DISTRIBUTOR, "0x" + "70" * 20, 0, deadline, SWEEP_TO, Decimal(funding))],
@@ -55,56 +55,34 @@ def outcomes(rows):
     return [(r["outcome"], int(r["moved"])) for r in rows]
 
 
-def test_valid_claim_pays(spark):
-    rows, campaigns, audited = run(spark, [(1, claim_data(0, A, 10))])
-    assert outcomes(rows) == [("accepted", 10)]
-    assert balances(spark, audited, campaigns) == {A: 10, DISTRIBUTOR: 990}
+LIFE = [(310, claim_data(2, A, 3), ("accepted", 3)),
+        (320, claim_data(1, B, 12, proof_of=(2, A, 3)), ("invalid_proof", 0)),
+        (330, claim_data(1, B, 12), ("accepted", 12)),
+        (499, WITHDRAW, ("too_early", 0)),
+        (500, WITHDRAW, ("swept", 25)),
+        (510, claim_data(0, A, 7), ("insufficient_funds", 0)),
+        (520, claim_data(2, A, 3), ("already_claimed", 0)),
+        (530, WITHDRAW, ("swept", 0))]
 
 
-@pytest.mark.parametrize("change", [(1, A, 10), (0, OUTSIDER, 10), (0, A, 20), (0, A, 5)])
-def test_changed_claim_has_no_proof_and_fails(spark, change):
-    published = {models.leaf(i, a, m) for i, a, m in ENTRIES}
-    assert models.leaf(*change) not in published
-    rows, campaigns, audited = run(spark, [(1, claim_data(*change, proof_of=(0, A, 10)))])
-    assert outcomes(rows) == [("invalid_proof", 0)]
-    assert balances(spark, audited, campaigns) == {DISTRIBUTOR: 1000}
+@pytest.mark.parametrize("arrival", [1, -1])
+def test_a_campaign_from_first_claim_to_last_sweep(spark, arrival):
+    rows, campaigns, audited = run(spark, [(block, data) for block, data, _ in LIFE[::arrival]])
+    assert outcomes(rows) == [outcome for _, _, outcome in LIFE]
+    assert balances(spark, audited, campaigns) == {A: 3, B: 12, SWEEP_TO: 25, DISTRIBUTOR: 0}
 
 
-def test_repeated_claim_fails(spark):
-    rows, campaigns, audited = run(spark, [(1, claim_data(0, A, 10)), (2, claim_data(0, A, 10))])
-    assert outcomes(rows) == [("accepted", 10), ("already_claimed", 0)]
-    assert balances(spark, audited, campaigns)[DISTRIBUTOR] == 990
+@pytest.mark.parametrize("withdraw", [[], [(450, WITHDRAW)], [(900, WITHDRAW)]])
+def test_a_campaign_that_pays_more_than_its_funding_is_an_error(spark, withdraw):
+    calls = [(300 + i, claim_data(i, account, amount)) for i, account, amount in ENTRIES]
+    with pytest.raises(Exception, match="exceed the funding of campaign 1"):
+        run(spark, calls + withdraw, funding=21)
+    assert len(run(spark, calls + withdraw, funding=22)[0]) == len(calls + withdraw)
 
 
-def test_two_claimants(spark):
-    rows, campaigns, audited = run(spark, [(1, claim_data(0, A, 10)), (2, claim_data(1, B, 20))])
-    assert outcomes(rows) == [("accepted", 10), ("accepted", 20)]
-    assert balances(spark, audited, campaigns) == {A: 10, B: 20, DISTRIBUTOR: 970}
-
-
-def test_early_sweep_fails(spark):
-    rows, campaigns, audited = run(spark, [(100, WITHDRAW)])
-    assert outcomes(rows) == [("too_early", 0)]
-    assert balances(spark, audited, campaigns) == {DISTRIBUTOR: 1000}
-
-
-def test_claim_sweep_claim(spark):
-    rows, campaigns, audited = run(spark, [(1, claim_data(0, A, 10)), (121, WITHDRAW), (122, claim_data(1, B, 20))])
-    assert outcomes(rows) == [("accepted", 10), ("swept", 990), ("insufficient_funds", 0)]
-    assert balances(spark, audited, campaigns) == {A: 10, SWEEP_TO: 990, DISTRIBUTOR: 0}
-
-
-def test_bad_proof_then_good_and_bad_after_payment(spark):
-    rows, _, _ = run(spark, [(1, claim_data(0, A, 10, proof_of=(1, B, 20))), (2, claim_data(0, A, 10)),
-                             (3, claim_data(0, A, 5, proof_of=(0, A, 10)))])
-    assert [o for o, _ in outcomes(rows)] == ["invalid_proof", "accepted", "already_claimed"]
-
-
-def test_deadline_does_not_end_claims_and_is_inclusive(spark):
-    rows, _, _ = run(spark, [(119, WITHDRAW), (125, claim_data(0, A, 10)), (130, WITHDRAW), (131, WITHDRAW)])
-    assert outcomes(rows) == [("too_early", 0), ("accepted", 10), ("swept", 990), ("swept", 0)]
-    rows, _, _ = run(spark, [(120, WITHDRAW)])
-    assert outcomes(rows) == [("swept", 1000)]
+def test_bitmap_word_of_an_index_beyond_exact_doubles(spark):
+    events = table(spark, [(1, 2**53 + 255)], "campaign_id long, claim_index long")
+    assert claims.claimed_bitmap(events).first()["word_index"] == 2**45
 
 
 def test_bitmap_words(spark):

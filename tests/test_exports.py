@@ -90,3 +90,22 @@ def test_assign_index_is_gap_free_with_many_partitions(spark):
     df = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k"))
     got = assign_index(df, [F.col("k")], "i", partitions=7).collect()
     assert sorted((r["i"], r["k"]) for r in got) == [(i, i) for i in range(1000)]
+
+
+def test_csv_keeps_every_character(spark):
+    wallets = ["  0xa ", "line\nbreak", 'a "quote"', "com,ma", "back\\slash", '\\"', "\ttab"]
+    out = tempfile.mkdtemp() + "/a.csv"
+    df = spark.createDataFrame([(w, i, i, i) for i, w in enumerate(wallets)], "wallet string, tokens long, user_id long, created_at long")
+    write_allocation_csv(df, out)
+    assert [r["wallet"] for r in read_allocation_csv(spark, out).rows.orderBy("tokens").collect()] == wallets
+
+
+def test_any_layout_of_an_earnings_array_is_read_whole(spark):
+    rows = [{"address": f"0x{i}", "earnings": str(10 * i), "reasons": "[a], b"} for i in range(5)]
+    for i, text in enumerate((json.dumps(rows), json.dumps(rows, indent=2), ",\n".join(map(json.dumps, rows)).join("[]"))):
+        path = tempfile.mkdtemp() + f"/{i}.json"
+        with open(path, "w") as f:
+            f.write(text)
+        got = read_earnings_json(spark, path).orderBy("position").collect()
+        assert [(r["position"], r["address"], int(r["earnings"]), r["reasons"]) for r in got] == [
+            (k, r["address"], int(r["earnings"]), r["reasons"]) for k, r in enumerate(rows)]

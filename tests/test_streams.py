@@ -1,10 +1,13 @@
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
-from rewardledger.plans import allocation, audit
+from rewardledger import schemas
+from rewardledger.functions.calldata import decode_calls, quarantine
+from rewardledger.plans import allocation, audit, streams
 from rewardledger.sources.tables import read_table
-from rewardledger.streaming.claims import run_claim_audit_stream
+from rewardledger.streaming.claims import ClaimAuditStream, run_claim_audit_stream
 from rewardledger.streaming.engagement import run_engagement_stream
 from rewardledger.streaming.plays import run_play_counts
 from tests.compare import rows_of_spark
@@ -89,3 +92,34 @@ def test_compaction_keeps_results(spark, data_root):
     assert job.outcomes._snapshot() is not None
     assert rows_of_spark(job.outcome_table()) == rows_of_spark(audit.claim_audit(spark, root))
     assert rows_of_spark(job.balance_table()) == rows_of_spark(audit.campaign_reconciliation(spark, root))
+
+
+def test_stream_jobs_read_tables_stored_as_folders_of_parts(spark, data_root):
+    root = f"{data_root}/sf0.001"
+    parts = tempfile.mkdtemp(prefix="parts-")
+    for name in (*schemas.ACTIVITY_TABLES, "campaigns", "entitlements", "claim_txs"):
+        spark.read.parquet(f"{root}/{name}.parquet").repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    for job, batch in ((streams.claim_audit_stream, audit.claim_audit),
+                       (streams.campaign_balance_stream, audit.campaign_reconciliation),
+                       (streams.stream_track_play_counts, streams.stream_track_play_counts),
+                       (streams.stream_engagement_scores, allocation.engagement_scores)):
+        got = rows_of_spark(job(spark, parts))
+        assert got and got == rows_of_spark(batch(spark, root))
+
+
+def test_quarantine_survives_a_failure_after_the_calls_were_stored(spark, data_root, monkeypatch):
+    root = f"{data_root}/sf0.01"
+    out = tempfile.mkdtemp(prefix="claim-out-")
+    job = ClaimAuditStream(spark, read_table(spark, root, "campaigns"), read_table(spark, root, "entitlements"), out)
+    batch = read_table(spark, root, "claim_txs")
+    write = job.quarantine.write
+
+    def fail(*_):
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(job.quarantine, "write", fail)
+    with pytest.raises(OSError):
+        job.handle(batch, 0)
+    monkeypatch.setattr(job.quarantine, "write", write)
+    job.handle(batch, 0)
+    assert job.quarantine.committed().count() == quarantine(decode_calls(batch, keep_input=True)).count() > 0
