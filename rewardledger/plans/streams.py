@@ -9,15 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rewardledger.session import work_dir
-from rewardledger.sources.tables import read_table, table_path
+from rewardledger.sources.tables import read_table
 from rewardledger.streaming.claims import run_claim_audit_stream
 from rewardledger.streaming.engagement import run_engagement_stream
 from rewardledger.streaming.plays import run_play_counts
 
 
+def _files(root: str, name: str) -> str:
+    """A pattern for one table, stored as a file or as a folder of parts: as a plain path, a stream
+    accepts folders only."""
+    return f"{root.rstrip('/')}/{name}[.]parquet"
+
+
 def _claim_job(spark: SparkSession, root: str):
     out = work_dir(spark, "claim-stream")
-    return run_claim_audit_stream(spark, table_path(root, "claim_txs"), read_table(spark, root, "campaigns"),
+    return run_claim_audit_stream(spark, _files(root, "claim_txs"), read_table(spark, root, "campaigns"),
                                   read_table(spark, root, "entitlements"), f"{out}/tables", f"{out}/checkpoint")
 
 
@@ -31,7 +37,7 @@ def campaign_balance_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_track_play_counts(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "play-count-stream")
-    return run_play_counts(spark, table_path(root, "plays"), f"{out}/table", f"{out}/checkpoint").result()
+    return run_play_counts(spark, _files(root, "plays"), f"{out}/table", f"{out}/checkpoint").result()
 
 
 def stream_engagement_scores(spark: SparkSession, root: str) -> DataFrame:
