@@ -35,8 +35,8 @@ def page(i, notice):
 
 
 def test_pages_of_boilerplate_go(spark):
-    notice = "This site uses cookies, read 2 notices and accept them all to go on."
-    texts = [page(i, notice) for i in range(40)] + [f"{notice}\n{notice}\nonly a few new words {w}" for w in ("one", "two")]
+    notice = "This site uses cookies, so read our 2 notices and accept them all before you go on to any other page here."
+    texts = [page(i, notice) for i in range(40)] + [f"{notice}\nfew new words {w}" for w in ("one", "two")]
     rows = {r.doc_id: r for r in line_rules.judge(documents(spark, texts)).collect()}
     assert all(rows[i].kept and rows[i].removed_chars == len(notice) for i in range(40))
     assert not any(rows[i].kept or rows[i].base_failed for i in (40, 41))

@@ -17,8 +17,9 @@ def sentences(rng, lang, n):
 
 def test_languages(spark):
     rng = random.Random(1)
-    train = documents(spark, sentences(rng, "en", 60), "en").union(documents(spark, sentences(rng, "de", 30), "de"))
-    model = langid.train(train.union(train.withColumn("lang", F.lit(None).cast("string"))))
+    german = documents(spark, sentences(rng, "de", 30), "de").withColumn("doc_id", F.col("doc_id") + 100)
+    unknown = documents(spark, sentences(rng, "en", 30), None).withColumn("doc_id", F.col("doc_id") + 200)
+    model = langid.train(documents(spark, sentences(rng, "en", 60), "en").union(german).union(unknown))
     assert model.languages == ["de", "en"]
     new = documents(spark, [*sentences(rng, "de", 20), None, "", "12 -- 3"], "en")
     rows = {r.doc_id: r for r in langid.predict(new, model).collect()}
