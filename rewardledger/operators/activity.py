@@ -152,9 +152,3 @@ def user_features(t: ActivityTables) -> DataFrame:
     joined = users.join(counts, users.user_id == counts.uid, "left")
     return joined.select("user_id", *[F.coalesce(F.col(m), F.lit(0).cast("bigint")).alias(m) for m in metrics],
                          *PROFILE_COLUMNS)
-
-
-def order_by_user(features: DataFrame) -> DataFrame:
-    """Feature rows in ascending user id, for exporting the features themselves (the allocation
-    does not need this order, so it is not applied there)."""
-    return features.orderBy(F.col("user_id").asc())

@@ -131,11 +131,6 @@ def allocation_dataset(t: ActivityTables, policy: ScoringPolicy = DEFAULT_POLICY
     )
 
 
-def order_newest_first(allocation: DataFrame) -> DataFrame:
-    """Publication order: newest ``created_at`` first (NULL first), then ascending user id."""
-    return allocation.orderBy(F.col("created_at").desc_nulls_first(), F.col("user_id").asc())
-
-
 def pro_rata_tokens(t: ActivityTables, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     return with_tokens(eligible_rows(t, policy), policy).select("user_id", "wallet", "blocknumber", "points", "tokens")
 

@@ -76,16 +76,11 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain-Python code in tests can open a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-__all__ = ["build_session", "ensure_checkpoint_dir", "work_dir", "local_path", "shuffle_partitions",
+__all__ = ["build_session", "ensure_checkpoint_dir", "work_dir", "shuffle_partitions",
            "DEFAULT_CONF"]
 
 

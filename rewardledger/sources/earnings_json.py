@@ -32,13 +32,14 @@ def write_earnings_json(df: DataFrame, path: str, position_col: str = "position"
     write_json_array(df.select(F.col(position_col).alias("position"), element.alias("element")), path, partitions)
 
 
-def write_json_array(elements: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write ``position, element`` rows (element = JSON text) as one JSON array in position order."""
+def write_json_array(elements: DataFrame, path: str, partitions: int | None = None, opening: str = "[", closing: str = "]") -> None:
+    """Write ``position, element`` rows (element = JSON text) as one JSON array in position order.
+    ``opening`` and ``closing`` may put it inside an object."""
     spark = elements.sparkSession
     body = elements.select(F.col("position").cast("bigint").alias("p"),
                            F.concat(F.when(F.col("position") == 0, F.lit("")).otherwise(F.lit(",")),
                                     F.col("element")).alias("value"))
-    brackets = spark.createDataFrame([(-1, "["), (2 ** 63 - 1, "]")], "p bigint, value string")
+    brackets = spark.createDataFrame([(-1, opening), (2 ** 63 - 1, closing)], "p bigint, value string")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (body.unionByName(brackets).repartitionByRange(n, "p").sortWithinPartitions("p")
      .select("value").write.mode("errorifexists").text(path))
