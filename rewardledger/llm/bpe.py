@@ -10,6 +10,7 @@ rank at once. Positions whose pair has changed since they were queued are skippe
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 from heapq import heappop, heappush
 
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardledger.llm.units import MAX_CACHED_LENGTH, MAX_ENTRIES, UnitCache
+from rewardledger.llm.units import UnitCache
 from rewardledger.session import ship_package
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -112,20 +113,13 @@ class Vocabulary:
             self.tokens[rank] = token
         self._split = regex.compile(pattern)
         self._cache = UnitCache(self._encode_units)
-        self._pieces: dict[str, bytes] = {}
 
-    def _encode_piece(self, piece: str) -> bytes:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            ids = np.array(merge_ranks(piece.encode(), self.ranks), dtype="<i4").tobytes()
-            if len(piece) <= MAX_CACHED_LENGTH:
-                self._pieces[piece] = ids
-        return ids
+    def _encode_unit(self, unit: str) -> bytes:
+        ids = [i for piece in self._split.findall(unit) for i in merge_ranks(piece.encode(), self.ranks)]
+        return array("I", ids).tobytes()
 
     def _encode_units(self, units: list[str]) -> list[bytes]:
-        if len(self._pieces) > MAX_ENTRIES:
-            self._pieces = {}
-        return [b"".join(map(self._encode_piece, self._split.findall(unit))) for unit in units]
+        return list(map(self._encode_unit, units))
 
     def encode(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a whole text."""

@@ -18,7 +18,9 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
 _MARKS = r"!-&(-/:-@\[-`{-~"    # ASCII punctuation without the apostrophe
 _UNIT = re.compile(rf" ?[{_LETTERS}]++(?![^{BLANKS}{_MARKS}])| ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
 
-MAX_ENTRIES = 300_000
+#: About 200 MB in each Python worker. Rare words make up most of a vocabulary and come back late, so a
+#: smaller cache encodes them again and again.
+MAX_ENTRIES = 1_000_000
 MAX_CACHED_LENGTH = 64
 
 

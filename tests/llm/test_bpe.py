@@ -38,7 +38,6 @@ def test_lower_rank_that_appears_late_is_merged_first():
 
 def test_a_cache_that_overflows_changes_nothing(vocabulary, peer, monkeypatch):
     monkeypatch.setattr("rewardledger.llm.units.MAX_ENTRIES", 2)
-    monkeypatch.setattr("rewardledger.llm.bpe.MAX_ENTRIES", 2)
     text = "one two three, four two one. " * 3
     for _ in range(3):
         assert np.frombuffer(vocabulary.encode(text), "<i4").tolist() == peer.encode_ordinary(text)
