@@ -24,6 +24,7 @@ keeps the hashing from being recomputed by the several consumers of a tree.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -99,12 +100,13 @@ TIER_SCHEMA = T.StructType([
 ])
 
 
-def build_block(table: pa.Table, base: int, k: int, hash_name: str) -> pa.Table:
+def build_block(table: pa.Table, base: int, k: int, hash_name: str, roots_only: bool = False) -> pa.Table:
     """Build the subtree of one aligned block of ``2^k`` positions at level ``base``.
 
     Emits the block's nodes at levels ``base+1 .. min(base+k, top)`` (``is_input`` false) and every
     input node again with its sibling path inside the block (``is_input`` true). All hashing and
-    path assembly is vectorised over the block's byte matrix.
+    path assembly is vectorised over the block's byte matrix. With ``roots_only`` the block's top node is
+    the only row, without a path.
     """
     pos = table.column("pos").to_numpy()
     order = np.argsort(pos, kind="stable")
@@ -121,17 +123,25 @@ def build_block(table: pa.Table, base: int, k: int, hash_name: str) -> pa.Table:
     cur_start = int(pos[0])
     for j in range(base, last):
         r = cur.shape[0]
-        sib = (rel >> (j - base)) ^ 1
-        exists = sib < r
-        sibs.append(cur[np.minimum(sib, r - 1)])
-        masks.append(exists)
+        if not roots_only:
+            sib = (rel >> (j - base)) ^ 1
+            exists = sib < r
+            sibs.append(cur[np.minimum(sib, r - 1)])
+            masks.append(exists)
         pairs = r // 2
         hashed = keccak.hash_pairs_sorted(cur[0:2 * pairs:2], cur[1:2 * pairs:2], hash_name)
         cur = np.concatenate([hashed, cur[2 * pairs:]]) if r % 2 else hashed
         cur_start >>= 1
+        if roots_only:
+            continue
         out_level.append(np.full(cur.shape[0], j + 1, dtype=np.int32))
         out_pos.append(cur_start + np.arange(cur.shape[0], dtype=np.int64))
         out_node.append(cur)
+    if roots_only:
+        return pa.table({
+            "campaign_id": pa.array([cid], pa.int64()), "level": pa.array([last], pa.int32()), "pos": pa.array([cur_start], pa.int64()),
+            "node": arrowbin.matrix_to_binary(cur), "path": pa.array([[]], pa.list_(pa.binary())), "n": pa.array([n], pa.int64()),
+            "top": pa.array([top], pa.int32()), "is_input": pa.array([False])})
     if sibs:
         mask = np.stack(masks, axis=1)
         values = np.stack(sibs, axis=1)[mask]
@@ -154,9 +164,9 @@ def build_block(table: pa.Table, base: int, k: int, hash_name: str) -> pa.Table:
     })
 
 
-def _block_builder(base: int, k: int, hash_name: str):
+def _block_builder(base: int, k: int, hash_name: str, roots_only: bool = False):
     def build(table: pa.Table) -> pa.Table:
-        return build_block(table, base, k, hash_name)
+        return build_block(table, base, k, hash_name, roots_only)
     return build
 
 
@@ -175,18 +185,17 @@ class MerkleTree:
     roots: DataFrame
 
 
-def build_tree(leaves: DataFrame, hash_name: str = "keccak256", block_bits: int = DEFAULT_BLOCK_BITS,
-               require_nonempty: bool = True) -> MerkleTree:
-    """Build every campaign's tree from rows carrying ``campaign_id`` and ``leaf``.
+def _build_tiers(leaves: DataFrame, hash_name: str, k: int, require_nonempty: bool,
+                 roots_only: bool = False) -> list[tuple[int, DataFrame]]:
+    """``(base level, staged rows)`` of every tier.
 
     The first tier reads the bucketed ranks directly; every tier's output is written once as a
     stage. After each tier one small query over that stage decides whether any campaign needs
     another tier, so no pass over the leaves is spent on planning.
     """
-    if block_bits < 1:
+    if k < 1:
         raise ValueError("block_bits must be at least 1")
     ship_package(leaves.sparkSession)
-    k = block_bits
     current = sorted_leaves(leaves).select("campaign_id", F.lit(0).alias("level"), "pos",
                                            F.col("leaf").alias("node"), "n", "top")
     tiers: list[tuple[int, DataFrame]] = []
@@ -194,25 +203,28 @@ def build_tree(leaves: DataFrame, hash_name: str = "keccak256", block_bits: int
     while True:
         parts = shuffle_partitions(leaves.sparkSession)
         blocks = current.withColumn("block", F.shiftright("pos", k)).repartition(parts, "campaign_id", "block")
-        tier = blocks.groupBy("campaign_id", "block").applyInArrow(_block_builder(base, k, hash_name), TIER_SCHEMA)
+        tier = blocks.groupBy("campaign_id", "block").applyInArrow(_block_builder(base, k, hash_name, roots_only), TIER_SCHEMA)
         tier = _checkpoint(tier, "merkle-tier")
         tiers.append((base, tier))
-        nxt = base + k
-        produced = tier.filter(~F.col("is_input"))
-        going_on = produced.filter((F.col("level") == F.lit(nxt)) & (F.col("top") > F.lit(nxt)))
-        if base == 0:
-            stats = tier.agg(F.count(F.lit(1)).alias("rows"),
-                             F.max(F.when((F.col("level") == F.lit(nxt)) & (F.col("top") > F.lit(nxt))
-                                          & ~F.col("is_input"), 1)).alias("more")).first()
-            if stats["rows"] == 0 and require_nonempty:
-                raise EmptyTreeError("empty tree")
-            more = stats["more"] is not None
-        else:
-            more = going_on.limit(1).count() > 0
-        if not more:
-            break
+        base += k
+        going_on = tier.filter(~F.col("is_input") & (F.col("level") == F.lit(base)) & (F.col("top") > F.lit(base)))
+        if len(tiers) == 1 and require_nonempty and tier.isEmpty():
+            raise EmptyTreeError("empty tree")
+        if going_on.isEmpty():
+            return tiers
         current = going_on.select("campaign_id", "level", "pos", "node", "n", "top")
-        base = nxt
+
+
+def _roots(nodes: DataFrame) -> DataFrame:
+    return (nodes.filter((F.col("level") == F.col("top")) & (F.col("pos") == 0))
+            .select("campaign_id", F.col("node").alias("root"), F.col("n").alias("n_leaves"), F.col("top").alias("depth")))
+
+
+def build_tree(leaves: DataFrame, hash_name: str = "keccak256", block_bits: int = DEFAULT_BLOCK_BITS,
+               require_nonempty: bool = True) -> MerkleTree:
+    """Build every campaign's tree from rows carrying ``campaign_id`` and ``leaf``."""
+    k = block_bits
+    tiers = _build_tiers(leaves, hash_name, k, require_nonempty)
 
     first = tiers[0][1]
     ordered = first.filter(F.col("is_input")).select(
@@ -236,10 +248,7 @@ def build_tree(leaves: DataFrame, hash_name: str = "keccak256", block_bits: int
                            & (F.shiftright(part.pos, k) == up.u_pos), "left")
         full = joined.select("campaign_id", "pos",
                              F.concat("path", F.coalesce("u_proof", F.array().cast("array<binary>"))).alias("proof"))
-    roots = (layers.filter((F.col("level") == F.col("top")) & (F.col("pos") == 0))
-             .select("campaign_id", F.col("node").alias("root"), F.col("n").alias("n_leaves"),
-                     F.col("top").alias("depth")))
-    return MerkleTree(ordered, layers.select("campaign_id", "level", "pos", "node"), full, roots)
+    return MerkleTree(ordered, layers.select("campaign_id", "level", "pos", "node"), full, _roots(layers))
 
 
 def fold_arrays(leaf: pa.Array, proof: pa.Array, hash_name: str = "keccak256") -> pa.Array:
@@ -282,18 +291,30 @@ def fold_column(leaf, proof, hash_name: str = "keccak256"):
     return (fold_keccak if hash_name == "keccak256" else fold_sha256)(leaf, proof)
 
 
-def entitlement_tree(entitlements: DataFrame, hash_name: str = "keccak256",
-                     block_bits: int = DEFAULT_BLOCK_BITS, require_nonempty: bool = True, strict: bool = True):
-    """(leaf rows, tree) for an entitlements table; leaf rows are checkpointed once. Without
-    ``strict``, rows that cannot be packed are left out of the tree instead of failing the job."""
+def _leaf_rows(entitlements: DataFrame, hash_name: str, strict: bool = True) -> DataFrame:
     # Hashing is CPU-bound Python work on few bytes: spread it explicitly (adaptive execution would
     # coalesce it by size into few tasks) and stage the result once for its several consumers.
     parts = shuffle_partitions(entitlements.sparkSession)
     rows = with_leaf(entitlement_rows(entitlements).repartition(parts), hash_name, strict=strict)
-    rows = _checkpoint(rows if strict else rows.filter(F.col("leaf").isNotNull()), "merkle-leaves")
+    return _checkpoint(rows if strict else rows.filter(F.col("leaf").isNotNull()), "merkle-leaves")
+
+
+def entitlement_tree(entitlements: DataFrame, hash_name: str = "keccak256",
+                     block_bits: int = DEFAULT_BLOCK_BITS, require_nonempty: bool = True, strict: bool = True):
+    """(leaf rows, tree) for an entitlements table; leaf rows are checkpointed once. Without
+    ``strict``, rows that cannot be packed are left out of the tree instead of failing the job."""
+    rows = _leaf_rows(entitlements, hash_name, strict)
     return rows, build_tree(rows, hash_name, block_bits, require_nonempty)
 
 
+def entitlement_roots(entitlements: DataFrame, hash_name: str = "keccak256", block_bits: int = DEFAULT_BLOCK_BITS,
+                      require_nonempty: bool = True) -> DataFrame:
+    """``(campaign_id, root, n_leaves, depth)`` alone: no layers or proofs are written, only one node per
+    block of leaves."""
+    tiers = _build_tiers(_leaf_rows(entitlements, hash_name), hash_name, block_bits, require_nonempty, roots_only=True)
+    return _roots(reduce(DataFrame.unionByName, [tier for _, tier in tiers]))
+
+
 def proofs_per_entry(rows: DataFrame, tree: MerkleTree) -> DataFrame:
     """Every entitlement row with its leaf position and proof."""
     pos = tree.leaves.select("campaign_id", "leaf", "pos")

@@ -134,9 +134,10 @@ def allocation_as_of_block(spark: SparkSession, root: str, block: int | None = N
     percentile of user profile block heights)."""
     from rewardledger.operators.snapshot import tables_as_of
     t = load_activity(spark, root)
-    h = (F.lit(block).cast("bigint") if block is not None
-         else t.users.agg(F.percentile_approx("blocknumber", 0.9)).scalar())
-    return alloc.allocation_dataset(tables_as_of(t, h), policy).withColumn("as_of_block", h.cast("bigint"))
+    if block is None:    # found once, so that every table is cut at the same height
+        block = t.users.agg(F.percentile_approx("blocknumber", 0.9)).first()[0]
+    h = F.lit(block).cast("bigint")
+    return alloc.allocation_dataset(tables_as_of(t, h), policy).withColumn("as_of_block", h)
 
 
 def activity_quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -25,8 +25,8 @@ def audit_inputs(spark: SparkSession, root: str, hash_name: str = "keccak256") -
     staged once so that the several reports derived from it do not re-verify proofs."""
     t = load_claims(spark, root)
     decoded = calldata.decode_calls(t.claim_txs)
-    _, tree = merkle.entitlement_tree(t.entitlements, hash_name, require_nonempty=False)
-    rows = materialize(claims.audit(decoded, t.campaigns, tree.roots, hash_name), "claim-audit")
+    roots = merkle.entitlement_roots(t.entitlements, hash_name, require_nonempty=False)
+    rows = materialize(claims.audit(decoded, t.campaigns, roots, hash_name), "claim-audit")
     return AuditInputs(t.campaigns, t.entitlements, decoded, rows)
 
 
@@ -49,8 +49,8 @@ def claim_audit(spark: SparkSession, root: str, hash_name: str = "keccak256") ->
     decoded = calldata.decode_calls(t.claim_txs, keep_input=True)
     out = work_dir(spark, "claim-audit")
     calldata.quarantine(decoded).write.mode("overwrite").parquet(f"{out}/quarantine")
-    _, tree = merkle.entitlement_tree(t.entitlements, hash_name, require_nonempty=False)
-    claims.audit(decoded.drop("input"), t.campaigns, tree.roots, hash_name).write.mode("overwrite") \
+    roots = merkle.entitlement_roots(t.entitlements, hash_name, require_nonempty=False)
+    claims.audit(decoded.drop("input"), t.campaigns, roots, hash_name).write.mode("overwrite") \
         .parquet(f"{out}/outcomes")
     return spark.read.parquet(f"{out}/outcomes").select(*claims.AUDIT_COLUMNS)
 

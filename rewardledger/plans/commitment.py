@@ -35,8 +35,7 @@ def merkle_layers(spark: SparkSession, root: str, hash_name: str = "keccak256")
 
 
 def merkle_root(spark: SparkSession, root: str, hash_name: str = "keccak256") -> DataFrame:
-    _, tree = merkle.entitlement_tree(_entitlements(spark, root), hash_name)
-    return tree.roots.select("campaign_id", words.hex32(F.col("root")).alias("root"), "n_leaves", "depth")
+    return merkle.entitlement_roots(_entitlements(spark, root), hash_name).select("campaign_id", words.hex32(F.col("root")).alias("root"), "n_leaves", "depth")
 
 
 def merkle_root_sha256(spark: SparkSession, root: str) -> DataFrame:
@@ -87,6 +86,6 @@ def merkle_proof_lookup(spark: SparkSession, root: str, hash_name: str = "keccak
 
 def merkle_verify(spark: SparkSession, root: str, hash_name: str = "keccak256") -> DataFrame:
     """Fold each claim's supplied proof and compare with its campaign's root."""
-    _, tree = merkle.entitlement_tree(_entitlements(spark, root), hash_name, require_nonempty=False)
-    checked = verify_claims(_claim_requests(spark, root), tree.roots, hash_name)
+    roots = merkle.entitlement_roots(_entitlements(spark, root), hash_name, require_nonempty=False)
+    checked = verify_claims(_claim_requests(spark, root), roots, hash_name)
     return checked.select("tx_hash", "campaign_id", "claim_index", "proof_valid")

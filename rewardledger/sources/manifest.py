@@ -63,9 +63,14 @@ def build(entitlements: DataFrame, hash_name: str = "keccak256"):
     return manifest, summary
 
 
+def write_entries(manifest: DataFrame, out: str) -> None:
+    """Replace the entries of the given campaigns, one file for each run of 65,536 claim indices."""
+    (manifest.repartition("campaign_id", F.shiftright("claim_index", 16))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("campaign_id").parquet(f"{out}/manifest"))
+
+
 def write(manifest: DataFrame, summary: DataFrame, out: str) -> None:
-    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("campaign_id").parquet(f"{out}/manifest"))
+    write_entries(manifest, out)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
 
 
@@ -114,8 +119,7 @@ def refresh(entitlements: DataFrame, out: str, hash_name: str = "keccak256") ->
                .withColumn("changed", F.col("prev_root").isNull() | (F.col("prev_root") != F.col("root")))
                .drop("prev_root"))
     summary = merkle._checkpoint(kept.unionByName(rebuilt))
-    (manifest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("campaign_id").parquet(f"{out}/manifest"))
+    write_entries(manifest, out)
     summary.drop("changed").write.mode("overwrite").parquet(f"{out}/summary")
     return summary.select(*SUMMARY_COLUMNS, "changed")
 

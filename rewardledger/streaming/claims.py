@@ -44,8 +44,7 @@ class ClaimAuditStream:
         self.entitlements = entitlements
         self.hash_name = hash_name
         self.small = campaigns.count() <= claims.MAX_CAMPAIGN_BROADCAST
-        _, tree = merkle.entitlement_tree(entitlements, hash_name, require_nonempty=False)
-        self.roots = merkle._checkpoint(tree.roots, "stream-roots")
+        self.roots = merkle._checkpoint(merkle.entitlement_roots(entitlements, hash_name, require_nonempty=False), "stream-roots")
         self.state = ClaimStreamState(out)
         self.calls, self.outcomes, self.balances, self.quarantine = self.state.tables(spark)
 

@@ -96,7 +96,7 @@ def test_bitmap_words(spark):
 
 def test_claims_beyond_funding_raise(spark):
     with pytest.raises(Exception, match="exceed the funding"):
-        run(spark, [(1, claim_data(0, A, 10)), (2, claim_data(1, B, 20)), (130, WITHDRAW)], funding=25)
+        run(spark, [(301, claim_data(0, A, 7)), (302, claim_data(1, B, 12)), (530, WITHDRAW)], funding=18)
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])

@@ -105,3 +105,12 @@ def test_real_entitlements_against_model(spark, data_root, table_set):
 def test_sha256_roots_match_reference_sql(spark, data_root, table_set):
     root = f"{data_root}/{table_set}"
     assert_same_rows(commitment.merkle_root_sha256(spark, root), commitment_sql.MERKLE_ROOT_SHA256_SQL, root)
+
+
+@pytest.mark.parametrize("block_bits", [1, 2, 14])
+def test_roots_alone_equal_those_of_the_whole_tree(spark, block_bits):
+    lists = [entries(spark, n, campaign=n) for n in (1, 2, 5, 9)]
+    rows = lists[0].union(lists[1]).union(lists[2]).union(lists[3])
+    _, tree = merkle.entitlement_tree(rows, block_bits=block_bits)
+    alone = merkle.entitlement_roots(rows, block_bits=block_bits)
+    assert {tuple(r) for r in alone.collect()} == {tuple(r) for r in tree.roots.collect()} and alone.count() == 4
