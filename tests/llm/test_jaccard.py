@@ -3,7 +3,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from rewardledger.llm import components, jaccard
+from rewardledger.llm import jaccard
+from rewardledger.operators import components
 from tests.llm.rows import ODD_TEXTS, documents, empty_documents
 
 
