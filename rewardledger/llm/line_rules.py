@@ -79,10 +79,11 @@ def frequent_lines(docs: DataFrame, host_col: str = "source", text_col: str = "t
                    share: float = LINE_SHARE, least: int = LINE_TEXTS) -> DataFrame:
     """``(host, line)`` of lines that too many different texts of their host contain.
 
-    Copies of a text count once, so that copying a good page doesn't turn its lines into boilerplate.
+    Copies of a text count once, for a line and for the limit: copying a good page neither turns its
+    lines into boilerplate nor hides the boilerplate of others.
     """
     texts = docs.select(F.col(host_col).alias("host"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    limits = (texts.groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
+    limits = (texts.groupBy("host").agg(F.count_distinct("text_key").alias("texts"))
               .select(F.col("host").alias("of"), F.greatest(F.lit(least), F.col("texts") * share).alias("limit")))
     lines = texts.select("host", "text_key", F.explode(F.array_distinct(F.transform(_line_keys(F.col("text")), lambda x: x["line"]))).alias("line"))
     counted = lines.groupBy("host", "line").agg(F.count_distinct("text_key").alias("n")).where(F.col("n") > least)

@@ -50,6 +50,12 @@ def test_copies_of_a_good_page_stay(spark):
     assert all(r.kept for r in line_rules.judge(docs).collect())
 
 
+def test_copies_of_a_page_do_not_hide_boilerplate(spark):
+    notice = "All rights reserved by the owner of this site."
+    docs = documents(spark, ["A page that was copied very often."] * 1500 + [page(i, notice) for i in range(20)])
+    assert line_rules.frequent_lines(docs).count() == 1
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD_TEXTS).withColumn("source", F.lit(None).cast("string"))
     docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
