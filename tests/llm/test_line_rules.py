@@ -45,6 +45,19 @@ def test_pages_of_boilerplate_go(spark):
     assert all(r.kept for r in line_rules.judge(spread).collect())
 
 
+def test_frequent_lines_are_taken_out_of_the_text(spark):
+    notice = "Page 1 of this site, which uses cookies."
+    bodies = [page(i, " First line,\t\n") for i in range(20)]
+    texts = [f"{body}\n  {notice.replace('1', str(i))}\r\n\nlast {'x' * i}\n" for i, body in enumerate(bodies)]
+    docs = documents(spark, texts).union(documents(spark, [texts[3], None, ""], source=None))
+    rows = line_rules.judge(docs).select("doc_id", "cleaned_text", "removed_chars").collect()
+    for i, body in enumerate(bodies):
+        assert rows[i].cleaned_text == body.removeprefix(" First line,\t\n") + f"\n\nlast {'x' * i}\n"
+        assert rows[i].removed_chars == len("First line,") + len(notice) + (i > 9)
+    # Another host has its own lines.
+    assert [tuple(r)[1:] for r in rows[20:]] == [(texts[3], 0), (None, 0), ("", 0)]
+
+
 def test_copies_of_a_good_page_stay(spark):
     docs = documents(spark, [page(1, "A line of this page alone, with some words.")] * 50)
     assert all(r.kept for r in line_rules.judge(docs).collect())
