@@ -29,11 +29,12 @@ _DROPPED = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg|head)\b.
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre|form|title)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+_CHUNK = re.compile(rb"([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n", re.I)
 _CHARSET = re.compile(rb"charset=[\"']?([\w.:-]+)", re.I)
 
 
 class MalformedRecord(ValueError):
-    """The bytes aren't a WARC response record."""
+    """The bytes aren't a WARC response record, or its payload can't be decoded."""
 
 
 def parse_headers(block: bytes) -> list[tuple[str, str]]:
@@ -59,8 +60,33 @@ def split_block(data: bytes) -> tuple[bytes, bytes]:
     return (data[:found.start()], data[found.end():]) if found else (data, b"")
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """The payload without the sizes between its chunks; of a payload cut short, what is there.
+
+    Some crawlers join the chunks but keep the header, so a body that doesn't begin with a chunk is
+    returned as it is.
+    """
+    parts, at = [], 0
+    while at < len(body):
+        size = _CHUNK.match(body, at)
+        end = size.end() + int(size[1], 16) if size else at
+        if size and end == size.end():
+            break
+        if not size or body[end:end + 2] not in (b"\r\n", b"\r", b""):
+            if not parts:
+                return body
+            if not size and b"\n" not in body[at:]:
+                break
+            raise MalformedRecord("bad chunked payload")
+        parts.append(body[size.end():end])
+        at = end + 2
+    return b"".join(parts)
+
+
 def decoded_body(fields: list[tuple[str, str]], body: bytes) -> str:
-    """The payload as text: content coding undone, then the declared or found character set."""
+    """The payload as text: chunks joined, content coding undone, then the declared or found character set."""
+    if "chunked" in first(fields, "Transfer-Encoding").lower():
+        body = joined_chunks(body)
     coding = first(fields, "Content-Encoding").lower()
     try:
         if coding in ("gzip", "x-gzip"):
@@ -102,7 +128,10 @@ def write_record(warc_type: str, source_id: str, source: list[tuple[str, str]],
 
 
 def derive(record: bytes) -> list[dict]:
-    """The metadata and the conversion record of one response record."""
+    """The metadata and the conversion record of one response record.
+
+    If the payload can't be decoded, an error takes the place of the conversion record.
+    """
     head, rest = split_block(record)
     source = parse_headers(head)
     source_id = first(source, "WARC-Record-ID")
@@ -114,14 +143,20 @@ def derive(record: bytes) -> list[dict]:
     http, body = split_block(rest[:int(length)])
     status, _, http_fields = http.partition(b"\n")
     sent = parse_headers(http_fields)
-    page = decoded_body(sent, body)
+    try:
+        page, error = decoded_body(sent, body), None
+    except MalformedRecord as e:
+        page, error = "", str(e)
     title = _TITLE.search(page)
     facts = [("sourcePayloadDigest", first(source, "WARC-Payload-Digest")), ("sourceBlockDigest", first(source, "WARC-Block-Digest")),
              ("httpStatusLine", status.decode("latin-1").strip()), *((f"httpHeader-{n}", v) for n, v in sent),
              ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
     metadata = "".join(f"{n}: {v}\r\n" for n, v in facts if v).encode()
+    described = write_record("metadata", source_id, source, "application/warc-fields", metadata)
+    if error:
+        return [described, {"warc_type": "error", "refers_to": source_id, "error": error}]
     plain = first(sent, "Content-Type").lower().startswith("text/plain")
-    return [write_record("metadata", source_id, source, "application/warc-fields", metadata),
+    return [described,
             write_record("conversion", source_id, source, "text/plain; charset=utf-8", (page if plain else page_text(page)).encode("utf-8", "replace"))]
 
 
@@ -129,7 +164,8 @@ def build_derivatives(responses: DataFrame, id_col: str, record_col: str = "reco
     """Two rows for each response record, with ``id_col`` of its row: the metadata record first.
 
     ``record`` is a complete WARC record, ready to be appended to a file. Bytes that aren't a response
-    record, NULL included, give one row of type ``error`` that says why. Other columns are left out.
+    record, NULL included, give one row of type ``error`` that says why; so does a payload that can't be
+    decoded, after its metadata record. Other columns are left out.
     """
     ship_package(responses.sparkSession)
     kind = responses.select(id_col).schema[0].dataType.simpleString()

@@ -39,13 +39,39 @@ def test_codings_and_character_sets():
     assert warc.derive(response(b"<p>x</p>", "Content-Type: text/html; charset=nonsense"))[1]["content"] == "x"
 
 
+def chunked(body, size=7):
+    parts = [body[i:i + size] for i in range(0, len(body), size)]
+    return b"".join(b"%X;note=1\r\n%s\r\n" % (len(p), p) for p in parts) + b"0\r\nTrailer: x\r\n\r\n"
+
+
+def test_chunked_payloads():
+    page = "<p>one two three</p><p>vier fünf</p>".encode()
+    sent = "Content-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked"
+    for body, headers in ((chunked(page), sent), (chunked(gzip.compress(page)), f"{sent}\r\nContent-Encoding: gzip"), (page, sent)):
+        metadata, conversion = warc.derive(response(body, headers))
+        assert conversion["content"] == "one two three\nvier fünf"
+        assert "httpHeader-Transfer-Encoding: chunked" in metadata["content"]
+    # Cut payloads, made up: inside a chunk, and inside the size of one.
+    assert warc.joined_chunks(b"5\r\nabcde\r\n5\r\nfg") == b"abcdefg"
+    assert warc.joined_chunks(b"5\r\nabcde\r\n5") == b"abcde"
+    assert warc.joined_chunks(b"0\r\n\r\n") == warc.joined_chunks(b"") == b""
+
+
+def test_metadata_of_a_payload_that_cannot_be_decoded():
+    # Both payloads are damaged on purpose.
+    for body, headers in ((b"x", "Content-Encoding: gzip"), (b"1\r\na\r\nzz\r\n", "Transfer-Encoding: chunked")):
+        metadata, error = warc.derive(response(body, headers))
+        assert metadata["warc_type"] == "metadata" and f"httpHeader-{headers}" in metadata["content"]
+        assert error["warc_type"] == "error" and error["error"]
+
+
 def test_odd_records(spark):
     good = response(b"")
     odd = [None, b"", b"abc", response(b"x", kind="request"), good[:-30], response(b"x", "Content-Encoding: gzip"), good, good]
     df = spark.createDataFrame([(i, None if r is None else bytearray(r), "x") for i, r in enumerate(odd)], "page_id long, record binary, warc_type string")
     rows = warc.build_derivatives(df, "page_id").collect()
     assert [r.page_id for r in rows if r.warc_type == "error" and r.error] == [0, 1, 2, 3, 4, 5]
-    assert [r.page_id for r in rows if r.warc_type != "error"] == [6, 6, 7, 7]
+    assert [r.page_id for r in rows if r.warc_type != "error"] == [5, 6, 6, 7, 7]
     assert warc.build_derivatives(df.limit(0), "page_id").count() == 0
 
 
