@@ -118,6 +118,7 @@ def write_record(warc_type: str, source_id: str, source: list[tuple[str, str]],
     that runs again writes the same record."""
     record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {warc_type}')}>"
     kept = [(n, first(source, n)) for n in ("WARC-Target-URI", "WARC-Date", "WARC-Warcinfo-ID", "WARC-IP-Address")]
+    kept.append(("WARC-Refers-To-Payload-Digest", first(source, "WARC-Payload-Digest")))
     fields = [("WARC-Type", warc_type), ("WARC-Record-ID", record_id), ("WARC-Refers-To", source_id),
               *((n, v) for n, v in kept if v), ("WARC-Block-Digest", digest(block)), ("Content-Type", content_type),
               ("Content-Length", str(len(block)))]

@@ -28,6 +28,7 @@ def test_records_refer_to_their_source(spark):
         assert rest == block + b"\r\n\r\n"
         assert warc.digest(block) == warc.first(fields, "WARC-Block-Digest") == row.block_digest
         assert warc.first(fields, "WARC-Refers-To") == "<urn:uuid:1>"
+        assert warc.first(fields, "WARC-Refers-To-Payload-Digest") == "sha1:ABC"
         assert warc.first(fields, "WARC-Target-URI") == "http://a.example/"
     assert metadata.record_id != conversion.record_id
 
