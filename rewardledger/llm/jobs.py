@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from rewardledger.llm import (
     bpe,
+    divergence,
     exact_dedup,
     jaccard,
     langid,
     line_rules,
+    neighbours,
     ordinal,
     packing,
+    runs,
     sharding,
     toxicity,
 )
@@ -98,3 +101,28 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, root, "labels").where(~held_out))
     return (toxicity.score(docs, model).withColumn("held_out", held_out)
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")).select("doc_id", "held_out", "score", "predicted"))
+
+
+def nearest_vectors(spark: SparkSession, root: str, k: int = 5, every: int = 50) -> DataFrame:
+    """The nearest vectors of every row whose id is a multiple of ``every``, searched among all rows."""
+    vectors = _table(spark, root, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """For every document: its periodic runs, the longest of them, and digests of all runs and of the text
+    without repetitions."""
+    found = runs.find_runs(docs)
+    # The longest run, then the first, then the one with the shortest period.
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("best", best)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.start")).alias("start"),
+                    F.col("best.length").alias("length"), (-F.col("best.period")).alias("period"),
+                    F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each source apart."""
+    return divergence.compare_sources(_table(spark, root, "documents"))
