@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rewardledger.llm.names import spare_name
 from rewardledger.llm.text_hash import Words, mix, slices
 from rewardledger.operators.components import connected_components
 from rewardledger.session import materialize, ship_package
@@ -171,4 +172,5 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` with one row of each similarity group, the one with the smallest id; columns unchanged.
     Rows without an id stay."""
     dropped = similarity_join(docs, id_col, text_col, **settings).where(F.col(id_col) != F.col("group_id"))
-    return docs.join(dropped.select(F.col(id_col).alias("_dropped")), F.col(id_col) == F.col("_dropped"), "left_anti")
+    other = spare_name(docs, "dropped")
+    return docs.join(dropped.select(F.col(id_col).alias(other)), F.col(id_col) == F.col(other), "left_anti")

@@ -46,7 +46,7 @@ def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = packing.tokenize_pieces(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.tokenize_pieces(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
     return (packing.pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 

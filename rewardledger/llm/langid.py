@@ -7,13 +7,15 @@ and whole batches of texts are scored by looking up and summing its rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.llm.samples import labelled_sample
-from rewardledger.llm.text_hash import slices
+from rewardledger.llm.text_hash import SLICE_BYTES, slices
 from rewardledger.session import ship_package
 
 ORDERS = (1, 2, 3)
@@ -43,6 +45,23 @@ def ngram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(buckets), np.cumsum([0, *(len(r) // 4 for r in raw[:-1])])
 
 
+def _parts(texts: list[str | None], limit: int = SLICE_BYTES) -> Iterator[tuple[list[int], list[str]]]:
+    """Places and pieces of texts, about ``limit`` characters at a time. Longer texts are cut at the blank
+    before a word, where the pieces' n-grams are those of the whole text but for a few at the cut."""
+    for first, run in slices(texts, limit):
+        if len(run[-1]) <= limit:
+            yield list(range(first, first + len(run))), run
+            continue
+        if len(run) > 1:
+            yield list(range(first, first + len(run) - 1)), run[:-1]
+        text, at = run[-1], 0
+        while at < len(text):
+            blank = text.rfind(" ", at + 1, at + limit)
+            end = len(text) if at + limit >= len(text) else blank if blank > at else at + limit
+            yield [first + len(run) - 1], [text[at:end]]
+            at = end
+
+
 class LanguageModel:
     """Languages with their log priors and the log-probabilities of each bucket."""
 
@@ -55,12 +74,13 @@ class LanguageModel:
 
     def probabilities(self, texts: list[str | None]) -> np.ndarray:
         """Posterior probability of each language for each text."""
-        scores = []
-        for _, run in slices(texts):
+        total = np.zeros((len(texts), len(self.languages)))
+        for owners, run in _parts(texts):
             buckets, starts = ngram_buckets(run)
             rows = sum(self.log_probabilities[b] for b in buckets)
-            scores.append(np.add.reduceat(rows, starts, axis=0, dtype=np.float64))
-        total = np.concatenate(scores) / len(ORDERS) + self.log_priors
+            total[owners] += np.add.reduceat(rows, starts, axis=0, dtype=np.float64)
+        # Each character counts once and not with every order, or the model would be far too sure of itself.
+        total = total / len(ORDERS) + self.log_priors
         total = np.exp(total - total.max(axis=1, keepdims=True))
         return total / total.sum(axis=1, keepdims=True)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rewardledger.llm.names import spare_name
 from rewardledger.llm.samples import labelled_sample
 from rewardledger.llm.text_hash import Words, hash_spans, mix, slices
 from rewardledger.session import ship_package
@@ -125,8 +126,10 @@ def train(docs: DataFrame, ratings: DataFrame, grade_col: str, id_col: str = "do
     return fit(columns.flatten().to_numpy(), values.flatten().to_numpy(), np.cumsum([0, *sizes])[:-1], table["_grade"].to_numpy())
 
 
-def grade(docs: DataFrame, model: OrdinalModel, wanted: float, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``expected_grade`` and ``tail_probability``, the chance of grade ``wanted`` or more.
+def grade(docs: DataFrame, model: OrdinalModel, wanted: float, text_col: str = "text",
+          names: tuple[str, str] = ("expected_grade", "tail_probability")) -> DataFrame:
+    """``docs`` with the expected grade and the chance of grade ``wanted`` or more, in columns of the given
+    ``names``; ``docs`` may not have columns of these names.
 
     NULL and empty texts are scored as texts without words. A model that saw a single grade expects
     that grade everywhere.
@@ -144,5 +147,9 @@ def grade(docs: DataFrame, model: OrdinalModel, wanted: float, text_col: str = "
         return pa.StructArray.from_arrays([pa.array(chances @ levels), pa.array(np.clip(chances[:, levels >= wanted].sum(axis=1), 0, 1))],
                                           ["expected_grade", "tail_probability"])
 
-    return (docs.withColumn("_graded", score(text_col)).withColumn("expected_grade", F.col("_graded.expected_grade"))
-            .withColumn("tail_probability", F.col("_graded.tail_probability")).drop("_graded"))
+    taken = {c.lower() for c in docs.columns} & {n.lower() for n in names}
+    if taken:
+        raise ValueError(f"the table already has columns named {', '.join(sorted(taken))}")
+    scored = spare_name(docs, "graded")
+    return (docs.withColumn(scored, score(text_col)).withColumn(names[0], F.col(f"{scored}.expected_grade"))
+            .withColumn(names[1], F.col(f"{scored}.tail_probability")).drop(scored))

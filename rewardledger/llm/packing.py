@@ -9,23 +9,24 @@ The k-th piece of a length then takes the k-th place that the patterns hold for
 
 from __future__ import annotations
 
-import os
-from array import array
+import base64
 from collections import defaultdict
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.llm.positions import number_within
-from rewardledger.llm.units import UnitCache
 from rewardledger.session import materialize, ship_package
 
 SEQUENCE_LENGTH = 2048
 END_OF_TEXT = 1
+#: Splits a text as the vocabulary expects; without backtracking, so that long words take linear time.
+SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 class Places(NamedTuple):
@@ -75,41 +76,36 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> list[Places]:
     return places
 
 
-@lru_cache(maxsize=2)
-def _unit_encoder(tokenizer_json: str) -> UnitCache:
-    # Spark already keeps every core busy; the library's own threads would only compete for them.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def _encoding(rank_file: bytes) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return UnitCache(lambda units: [array("I", e.ids).tobytes() for e in
-                                    tokenizer.encode_batch_fast(units, add_special_tokens=False)])
 
-
-def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_LENGTH,
+def tokenize_pieces(docs: DataFrame, rank_path: str, capacity: int = SEQUENCE_LENGTH,
                     id_col: str = "doc_id", text_col: str = "text", end_id: int = END_OF_TEXT) -> DataFrame:
     """Tokenise whole texts and cut them: ``(id, start, length, doc_tokens, ids)``.
 
     ``ids`` holds little-endian unsigned 32-bit ids. Every document ends with ``end_id``, so a NULL
-    or empty text is one piece of length 1. The tokenizer must be byte-level BPE without a
-    normaliser, which encodes blank-separated units independently.
+    or empty text is one piece of length 1. ``rank_path`` names a file of byte-level BPE ranks; special
+    tokens that a text spells out are ordinary text.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    with open(tokenizer_path, encoding="utf-8") as f:
+    with open(rank_path, "rb") as f:
         shared = spark.sparkContext.broadcast(f.read())
     step = 4 * capacity
     end = int(end_id).to_bytes(4, "little")
 
     @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoder = _unit_encoder(shared.value)
-        rows = []
-        for text in texts.to_pylist():
-            ids = encoder.encode(text or "") + end
-            rows.append([ids[i:i + step] for i in range(0, len(ids), step)])
-        return pa.array(rows, pa.list_(pa.binary()))
+        encoding = _encoding(shared.value)
+        pieces, counts = [], [0]
+        for text in texts:    # one text at a time, so that memory follows the longest text and not the batch
+            ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
+            pieces += [ids[i:i + step] for i in range(0, len(ids), step)]
+            counts.append(len(pieces))
+        return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(pieces, pa.binary()))
 
     cut_docs = docs.select(F.col(id_col), cut(text_col).alias("_pieces"))
     total = ((F.size("_pieces") - 1) * capacity + F.octet_length(F.element_at("_pieces", -1)) / 4).cast("long")

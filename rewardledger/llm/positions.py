@@ -17,11 +17,11 @@ BUCKET_ROWS = 100_000
 def number_within(rows: DataFrame, group: str, order: list[str], name: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``name``: 0, 1, 2 ... within each value of ``group``, which must not be NULL.
 
-    The first column of ``order`` decides the bucket, all of them the order inside it. Rows equal in
-    all of them still get different numbers.
+    The columns of ``order`` decide the bucket and the order inside it. Rows equal in all of them still
+    get different numbers.
     """
     buckets = max(8, ceil(rows.count() / bucket_rows))
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(order[0]), F.lit(buckets)).cast("int"))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*order), F.lit(buckets)).cast("int"))
     before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (bucketed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
               .select(group, "_bucket", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))

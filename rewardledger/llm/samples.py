@@ -10,7 +10,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, size: int, id_col: str =
     """``(id, label columns, text)`` of at most ``size`` labelled documents, the same ones every time.
 
     The labels with the smallest hashed ids are taken, which is a random choice that doesn't depend on
-    how the rows are stored; at most ``size`` of them are broadcast to the scan of the texts.
+    how the rows are stored; at most ``size`` of them are broadcast to the scan of the texts. An id counts
+    once: of repeated rows, the smallest label and the smallest text are taken.
     """
-    chosen = labels.where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(size)
-    return docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+    names = [c for c in labels.columns if c != id_col]
+    once = (labels.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(F.min(F.struct(*names)).alias("_label"))
+            .select(id_col, "_label.*"))
+    chosen = once.orderBy(F.xxhash64(id_col), id_col).limit(size)
+    found = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col)
+    return found.groupBy(id_col, *names).agg(F.min("text").alias("text"))

@@ -21,13 +21,12 @@ from rewardledger.llm.samples import labelled_sample
 from rewardledger.llm.text_hash import Words, slices
 from rewardledger.session import materialize, ship_package
 
-#: Labelled documents that lexicon and model are learned from, and the most terms of the lexicon.
+#: Labelled documents that lexicon and model are learned from.
 SAMPLE = 20_000
-MAX_TERMS = 5_000
 #: A term needs this many different toxic texts, this share of toxic ones, and this likelihood ratio.
 MIN_TEXTS, MIN_SHARE, MIN_RATIO = 3, 0.6, 15.0
-#: Shorter words have too many neighbours to be taken for misspelled terms.
-MIN_FUZZY_LENGTH = 5
+#: Shorter terms have too many neighbours among ordinary words to be looked for in other spellings.
+MIN_FUZZY_TERM = 4
 CONTEXT = 40
 MAX_CACHED_WORDS = 500_000
 
@@ -40,53 +39,61 @@ ADDRESS = re.compile(r"\b(you|your|you're|u|du|dich|dein|ihr|tu|toi|vous|tú|ere
 class Lexicon:
     """Terms in a forward and a backward trie, intersected with the automaton of one word at a time.
 
-    A single edit leaves the first or the second half of a word intact. The intact half is looked up
-    letter by letter, and the automaton only runs below the node it leads to.
+    A single edit, a swap of neighbours included, leaves the letters before or behind it intact. The
+    intact half is looked up letter by letter, and the automaton only runs below the node it leads to.
     """
 
     def __init__(self, terms: list[str], harmless: list[str] = ()):
         self.terms = frozenset(terms)
         self.harmless = frozenset(harmless)    # known words that happen to be near a term
-        self.forward, self.backward = self._trie(terms), self._trie([t[::-1] for t in terms])
+        long = [t for t in terms if len(t) >= MIN_FUZZY_TERM]
+        self.forward, self.backward = self._trie(long), self._trie([t[::-1] for t in long])
 
     @staticmethod
-    def _trie(terms: list[str]) -> dict:
-        root: dict = {}
+    def _trie(terms: list[str]) -> list[dict[str, int]]:
+        """Nodes as a list, each with the places of its children by letter; "" marks the end of a term."""
+        nodes: list[dict[str, int]] = [{}]
         for term in terms:
-            node = root
+            at = 0
             for letter in term:
-                node = node.setdefault(letter, {})
-            node[""] = {}
-        return root
+                following = nodes[at].setdefault(letter, len(nodes))
+                if following == len(nodes):
+                    nodes.append({})
+                at = following
+            nodes[at][""] = at
+        return nodes
 
     def near(self, word: str) -> bool:
-        """Whether one edit turns ``word`` into a term."""
+        """Whether one edit turns ``word`` into a term: a letter more, less or another, or two swapped."""
         half = len(word) // 2
-        return self._reach(self.forward, word, half) or self._reach(self.backward, word[::-1], len(word) - half)
+        return self._reach(self.forward, word, max(0, half - 1)) or self._reach(self.backward, word[::-1], len(word) - half)
 
     @staticmethod
-    def _reach(node: dict, word: str, intact: int) -> bool:
+    def _reach(nodes: list[dict[str, int]], word: str, intact: int) -> bool:
+        node = nodes[0]
         for letter in word[:intact]:
-            node = node.get(letter)
-            if node is None:
+            if letter not in node:
                 return False
+            node = nodes[node[letter]]
         places: dict[str, int] = {}
         for i, letter in enumerate(word[intact:], intact):
             places[letter] = places.get(letter, 0) | 1 << i
         final = 1 << len(word)
-        # Bit i of a state: the first i letters are read, without an edit and with one.
-        stack = [(node, 1 << intact, 2 << intact)]
+        # Bit i of a state: the first i letters are read, without an edit, with one, and with letter i still
+        # to come after the one behind it.
+        stack = [(node, 1 << intact, 2 << intact, 0)]
         while stack:
-            node, exact, edited = stack.pop()
+            node, exact, edited, swapped = stack.pop()
             if edited & final and "" in node:
                 return True
             for letter, child in node.items():
                 if letter:
                     at = places.get(letter, 0)
                     on = (exact & at) << 1
-                    off = (edited & at) << 1 | exact << 1 | exact | on << 1
+                    off = (edited & at) << 1 | exact << 1 | exact | on << 1 | (swapped & at) << 2
+                    crossed = exact & at >> 1
                     if off & (2 * final - 1):
-                        stack.append((child, on, off))
+                        stack.append((nodes[child], on, off, crossed))
         return False
 
 
@@ -101,7 +108,7 @@ class HitFinder:
         """0 for no hit, 1 for a term, 2 for a misspelled term."""
         if word in self.lexicon.terms:
             return 1
-        if len(word) < MIN_FUZZY_LENGTH or word in self.lexicon.harmless:
+        if word in self.lexicon.harmless:
             return 0
         return 2 * self.lexicon.near(word)
 
@@ -176,7 +183,7 @@ def word_counts(rows: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
-          sample: int = SAMPLE, max_terms: int = MAX_TERMS) -> ToxicityModel:
+          sample: int = SAMPLE) -> ToxicityModel:
     """Learn lexicon and weights from at most ``sample`` labelled documents.
 
     Two thirds give the lexicon, the rest the weights, which would otherwise trust the terms too much.
@@ -196,14 +203,14 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     ratio = 2 * (F.col("toxic") * F.log(F.col("toxic") / (n * base))
                  + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - base)))).otherwise(0.0))
     terms = [r["word"] for r in counts.where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") >= MIN_SHARE * n))
-             .where((ratio >= MIN_RATIO) & (F.length("word") <= 64)).orderBy(ratio.desc(), "word").limit(max_terms).collect()]
+             .where(ratio >= MIN_RATIO).orderBy("word").collect()]
     bare = spark.sparkContext.broadcast(Lexicon(terms))
 
     @F.arrow_udf("boolean")
     def near_a_term(words: pa.Array) -> pa.Array:
         return pa.array([bare.value.near(w) for w in words.to_pylist()], pa.bool_())
 
-    usual = counts.where((F.col("clean") > 0) & F.length("word").between(MIN_FUZZY_LENGTH, 65)) if terms else counts.limit(0)
+    usual = counts.where("clean > 0") if terms else counts.limit(0)
     lexicon = Lexicon(terms, [r["word"] for r in usual.where(near_a_term("word")).select("word").collect()])
     shared = spark.sparkContext.broadcast(lexicon)
 

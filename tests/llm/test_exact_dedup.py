@@ -38,6 +38,14 @@ def test_rows_without_an_id(spark):
     assert sorted(r.text for r in exact_dedup.drop_copies(docs).collect()) == ["a", "b"]
 
 
+def test_unnamed_copies_of_each_other_and_of_named_rows(spark):
+    docs = spark.createDataFrame([(None, "a  b", 1), (None, "a b", 2), (None, "named", 3), (5, "named", 4), (5, "named", 4), (6, None, 5)],
+                                 "doc_id long, text string, dropped int")
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(re.sub(" +", " ", r.text or "") for r in kept.collect()) == ["", "a b", "named"]
+
+
 def test_directory_splits_only_overfull_buckets():
     cells = {0b0000: 5, 0b0001: 5, 0b1000: 3, 0b1111: 3}
     buckets = exact_dedup.build_directory(cells, 6, 4)
@@ -48,10 +56,13 @@ def test_directory_splits_only_overfull_buckets():
 
 def test_small_buckets_give_the_same_groups(spark):
     docs = documents(spark, [f"text {i % 70}" for i in range(200)])
-    index = exact_dedup.duplicate_index(docs, bucket_texts=4).collect()
+    owners = exact_dedup.bucket_owners(exact_dedup.fingerprints(docs), bucket_texts=4)
+    index = exact_dedup.duplicate_index(docs, owners).collect()
     assert len({r.bucket for r in index}) > 8
     assert sorted(r.keep_id for r in index) == list(range(70))
     assert {r.chain for r in index} == {0}
+    found = exact_dedup.find_copies(docs, bucket_texts=4).collect()
+    assert {r.doc_id: r.keep_id for r in found} == {i: i % 70 for i in range(200)}
 
 
 def test_empty_table(spark):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rewardledger.llm import jobs, langid, ordinal, toxicity
+from rewardledger.llm import jobs, langid, ordinal, samples, toxicity
 from tests.llm.rows import ODD_TEXTS, documents, empty_documents
 
 # All sentences here are made up for the tests.
@@ -28,6 +28,33 @@ def test_languages(spark):
     assert langid.predict(documents(spark, ODD_TEXTS), model).count() == len(ODD_TEXTS)
 
 
+def test_languages_equal_plain_naive_bayes():
+    """Scores against sums over every n-gram by itself, and long texts against the same text in one piece."""
+    rng = random.Random(9)
+    own = {lang: sentences(rng, lang, 20) for lang in WORDS}
+    counts = {lang: sum(np.bincount(langid.ngram_buckets([t])[0].ravel(), minlength=1 << langid.BITS) for t in texts) for lang, texts in own.items()}
+    model = langid.LanguageModel(counts, {"en": 20, "de": 60})
+    for text in ["das haus the", "", "with", *own["en"][:3]]:
+        logs = []
+        for lang, prior in (("de", 0.75), ("en", 0.25)):
+            total = counts[lang].sum() + 0.5 * (1 << langid.BITS)
+            grams = langid.ngram_buckets([text])[0].ravel()
+            logs.append(np.log(prior) + sum(np.log((counts[lang][g] + 0.5) / total) for g in grams) / len(langid.ORDERS))
+        want = np.exp(logs - np.max(logs))
+        assert model.probabilities([text])[0] == pytest.approx(want / want.sum(), rel=1e-3)
+    texts = ["haus " * 50, "the house " * 40, "", "x" * 300]
+    whole = [sum(len(t) for t in run) for _, run in langid._parts(texts, 10_000)]
+    parts = list(langid._parts(texts, 64))
+    assert whole == [sum(map(len, texts))] and max(len(t) for _, run in parts for t in run) <= 64
+    for i, text in enumerate(texts):
+        assert "".join(t for owners, run in parts for o, t in zip(owners, run) if o == i) == text
+
+
+def test_repeated_ids_fill_no_sample(spark):
+    docs = documents(spark, ["a b"] * 300).withColumn("doc_id", F.lit(1).cast("long"))
+    assert samples.labelled_sample(docs, docs.select("doc_id", F.lit(1).alias("kind")), 200).count() == 1
+
+
 def test_nothing_to_learn_from(spark):
     none = empty_documents(spark)
     assert {r.lang_pred for r in langid.predict(documents(spark, ["abc", None]), langid.train(none)).collect()} == {"und"}
@@ -86,7 +113,8 @@ def edits(word, letters):
     """All texts one edit away."""
     cuts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
     return ({a + b[1:] for a, b in cuts if b} | {a + c + b for a, b in cuts for c in letters}
-            | {a + c + b[1:] for a, b in cuts if b for c in letters})
+            | {a + c + b[1:] for a, b in cuts if b for c in letters}
+            | {a + b[1] + b[0] + b[2:] for a, b in cuts if len(b) > 1})
 
 
 def test_automaton_finds_exactly_the_words_one_edit_away():
@@ -106,6 +134,7 @@ def test_quotation_is_told_from_abuse():
     assert finder.features("a grumblorr walks")[misspelled] > 0
     assert finder.features('he wrote "grumblor" on it')[quoted] > 0
     assert finder.features('you "grumblor" there')[plain] > 0
+    assert finder.features("a gurmblor walks")[misspelled] > 0
     assert finder.features(None) == finder.features("nothing") == [0.0] * 5
 
 

@@ -9,7 +9,10 @@ from tokenizers import Tokenizer
 from rewardledger.llm import packing
 from tests.llm.rows import ODD_TEXTS, documents, empty_documents
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+FOLDER = os.environ["TOKENIZER_DIR"]
+RANKS = os.path.join(FOLDER, "byte_bpe_50k.tiktoken")
+TOKENIZER = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+TOKENIZER.encode_special_tokens = True    # their strings are ordinary text
 
 
 def check_places(counts, capacity):
@@ -52,8 +55,7 @@ def test_large_counts_need_few_patterns():
 
 def test_pieces_rebuild_the_documents(spark):
     texts = [*ODD_TEXTS, "some longer text, " * 700]
-    tokenizer = Tokenizer.from_file(PATH)
-    pieces = packing.tokenize_pieces(documents(spark, texts), PATH, capacity=512)
+    pieces = packing.tokenize_pieces(documents(spark, texts), RANKS, capacity=512)
     rows = packing.pack(pieces, capacity=512).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -63,7 +65,7 @@ def test_pieces_rebuild_the_documents(spark):
     for i, text in enumerate(texts):
         own = sorted(by_doc[i], key=lambda r: r.start)
         ids = np.frombuffer(b"".join(bytes(r.ids) for r in own), "<u4").tolist()
-        assert ids == tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+        assert ids == TOKENIZER.encode(text or "", add_special_tokens=False).ids + [1]
         assert {r.doc_tokens for r in own} == {len(ids)}
         assert [r.start for r in own] == [512 * k for k in range(len(own))]
     for own in by_sequence.values():
@@ -74,12 +76,22 @@ def test_pieces_rebuild_the_documents(spark):
         assert at <= 512
 
 
+def test_ids_are_those_of_the_tokenizer_library(spark):
+    rng = random.Random(8)
+    parts = ["'s", "'S", "'ll", "'", " ", "  ", "\t", "\n", "\r\n", "\xa0", "\u2003", "\x85", "\x1c", "\x00", "a", "Zz", "é", "e\u0301", "ß", "日本", "१२", "²", "5", "42",
+             "_", "-", "...", "👩‍👧", "\u200b", "\ufeff", "<|endoftext|>", "don't", "I'VE"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 25))) for _ in range(3000)]
+    rows = packing.tokenize_pieces(documents(spark, texts), RANKS).collect()
+    want = [e.ids + [1] for e in TOKENIZER.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in sorted(rows, key=lambda r: r.doc_id)] == want
+
+
 def test_checksums_may_ride_along_in_place_of_ids(spark):
-    pieces = packing.tokenize_pieces(documents(spark, ["a b c"]), PATH)
+    pieces = packing.tokenize_pieces(documents(spark, ["a b c"]), RANKS)
     row = packing.pack(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS crc")).first()
-    ids = Tokenizer.from_file(PATH).encode("a b c").ids + [1]
+    ids = TOKENIZER.encode("a b c").ids + [1]
     assert row.crc == zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
 def test_empty_table(spark):
-    assert packing.pack(packing.tokenize_pieces(empty_documents(spark), PATH)).count() == 0
+    assert packing.pack(packing.tokenize_pieces(empty_documents(spark), RANKS)).count() == 0
