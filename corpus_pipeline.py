@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardledger.llm import exact_dedup, jaccard, jobs, ordinal, packing, toxicity
+from rewardledger.llm.names import spare_name
 from rewardledger.session import materialize
 
 
@@ -18,15 +19,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     model = toxicity.train(docs, labels)
-    return toxicity.score(docs, model, name="_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    chance = spare_name(docs, "toxicity")
+    return toxicity.score(docs, model, name=chance).where(F.col(chance) < 0.5).drop(chance)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that would probably be rated poor."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
     model = ordinal.train(docs, jobs.usefulness_ratings(labels), "rating")
-    graded = ordinal.grade(docs, model, wanted=1)
-    return graded.where("tail_probability >= 0.5").select(*docs.columns)
+    grade, chance = spare_name(docs, "grade"), spare_name(docs, "chance")
+    return ordinal.grade(docs, model, wanted=1, names=(grade, chance)).where(F.col(chance) >= 0.5).drop(grade, chance)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -41,7 +43,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, in pieces, with their places in sequences of 2048 tokens."""
-    return packing.pack(packing.tokenize_pieces(docs, jobs.tokenizer_file("byte_bpe_50k.json")))
+    return packing.pack(packing.tokenize_pieces(docs, jobs.tokenizer_file("byte_bpe_50k.tiktoken")))
 
 
 STAGES = [
