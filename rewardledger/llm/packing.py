@@ -10,23 +10,29 @@ The k-th piece of a length then takes the k-th place that the patterns hold for
 from __future__ import annotations
 
 import base64
+from array import array
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.llm.positions import number_within
+from rewardledger.llm.units import BLANKS
 from rewardledger.session import materialize, ship_package
 
 SEQUENCE_LENGTH = 2048
 END_OF_TEXT = 1
 #: Splits a text as the vocabulary expects; without backtracking, so that long words take linear time.
 SPLIT_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: Does the same where no blank follows another. Without looking ahead it takes about half the time.
+QUICK_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 
 
 class Places(NamedTuple):
@@ -76,10 +82,24 @@ def pack_histogram(counts: dict[int, int], capacity: int) -> list[Places]:
     return places
 
 
+class Encoder:
+    """Little-endian 32-bit ids of texts by byte-level BPE ranks."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
+        self._quick, self._full = (tiktoken.Encoding("packing", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+                                   for pattern in (QUICK_PATTERN, SPLIT_PATTERN))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """One text at a time, so that memory follows the longest text and not the batch. NULL is empty."""
+        for text, runs in zip(texts, pc.match_substring_regex(texts, f"[{BLANKS}][{BLANKS}]")):
+            library = self._full if runs.as_py() else self._quick
+            yield array("I", library.encode_ordinary(text.as_py() or "")).tobytes()
+
+
 @lru_cache(maxsize=1)
-def _encoding(rank_file: bytes) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def _encoder(rank_file: bytes) -> Encoder:
+    return Encoder(rank_file)
 
 
 def tokenize_pieces(docs: DataFrame, rank_path: str, capacity: int = SEQUENCE_LENGTH,
@@ -99,10 +119,10 @@ def tokenize_pieces(docs: DataFrame, rank_path: str, capacity: int = SEQUENCE_LE
 
     @F.arrow_udf("array<binary>")
     def cut(texts: pa.Array) -> pa.Array:
-        encoding = _encoding(shared.value)
+        encoder = _encoder(shared.value)
         pieces, counts = [], [0]
-        for text in texts:    # one text at a time, so that memory follows the longest text and not the batch
-            ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype("<u4").tobytes() + end
+        for ids in encoder.encode(texts):
+            ids += end
             pieces += [ids[i:i + step] for i in range(0, len(ids), step)]
             counts.append(len(pieces))
         return pa.ListArray.from_arrays(pa.array(counts, pa.int32()), pa.array(pieces, pa.binary()))
