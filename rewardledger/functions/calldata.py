@@ -51,12 +51,12 @@ def _validity(data: Column) -> dict[str, Column]:
     w_index, w_account, w_amount, w_offset, w_length = words
     amount = F.try_add(F.try_multiply(_u64(F.substring(w_amount, 33, 16)), dec_lit(TWO_64)),
                        _u64(F.substring(w_amount, 49, 16)))
-    shape_ok = (data.rlike("^[0-9a-f]*$") & data.startswith(CLAIM_SELECTOR)
+    shape_ok = (data.rlike(r"^[0-9a-f]*\z") & data.startswith(CLAIM_SELECTOR)
                 & (F.length(data) >= 8 + WORD * HEAD_WORDS) & (((F.length(data) - 8) % WORD) == 0))
     ok = (shape_ok
-          & F.substring(w_index, 1, 48).rlike("^0*$") & F.substring(w_index, 49, 1).rlike("^[0-7]$")
-          & F.substring(w_account, 1, 24).rlike("^0*$")
-          & F.substring(w_amount, 1, 32).rlike("^0*$") & amount.isNotNull()
+          & F.substring(w_index, 1, 48).rlike(r"^0*\z") & F.substring(w_index, 49, 1).rlike(r"^[0-7]\z")
+          & F.substring(w_account, 1, 24).rlike(r"^0*\z")
+          & F.substring(w_amount, 1, 32).rlike(r"^0*\z") & amount.isNotNull()
           & (amount <= dec_lit(AMOUNT_LIMIT - 1))
           & (w_offset == F.lit(OFFSET_WORD))
           & (w_length == F.lpad(F.lower(F.hex(n_proof)), WORD, "0")))

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardledger.functions.calldata import decode_calls
 from rewardledger.operators import merkle
 from rewardledger.operators.joins import bounded_broadcast, broadcast_if
 from rewardledger.session import materialize, ship_package, shuffle_partitions
@@ -133,11 +132,23 @@ def settle(calls: DataFrame, small: bool = True, strict_funding: bool = True) ->
                .unionByName(other_rows.select(*cols)))
     if not strict_funding:
         return settled
-    # No rows unless a campaign paid out more than it had; then reading one is an error. The condition
-    # stands in one expression with the error, which could be moved before the sums on its own.
-    error = F.raise_error(F.concat(F.lit("accepted claims exceed the funding of campaign "), F.col("p_campaign").cast("string")))
-    overpaid = paid.filter(F.when(F.col("paid") > F.col("p_funding"), error).isNotNull())
-    return settled.unionByName(overpaid.select(*[F.lit(None).cast(kind).alias(name) for name, kind in settled.dtypes]))
+    return settled.unionByName(_overpaid(paid.toDF("campaign_id", "paid", "funded"), settled))
+
+
+def require_funding(audit_rows: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The same rows, but reading them fails if a campaign's accepted claims exceed its funding."""
+    paid = (audit_rows.filter(F.col("outcome") == "accepted").groupBy("campaign_id").agg(F.sum("moved").alias("paid"))
+            .join(campaigns.select("campaign_id", F.col("funding").alias("funded")), "campaign_id"))
+    return audit_rows.unionByName(_overpaid(paid, audit_rows))
+
+
+def _overpaid(paid: DataFrame, like: DataFrame) -> DataFrame:
+    """No rows, with the columns of ``like``, unless a campaign paid out more than it had; then reading one
+    is an error. The condition stands in one expression with the error, which could be moved before the sums
+    on its own."""
+    error = F.raise_error(F.concat(F.lit("accepted claims exceed the funding of campaign "), F.col("campaign_id").cast("string")))
+    overpaid = paid.filter(F.when(F.col("paid") > F.col("funded"), error).isNotNull())
+    return overpaid.select(*[F.lit(None).cast(kind).alias(name) for name, kind in like.dtypes])
 
 
 def audit(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256",
@@ -306,10 +317,6 @@ def entitlement_validation(entitlements: DataFrame, campaigns: DataFrame) -> Dat
     return out.withColumn("valid", valid)
 
 
-def decode(claim_txs: DataFrame) -> DataFrame:
-    return decode_calls(claim_txs)
-
-
 def claim_timeline(audit_rows: DataFrame, entitlements: DataFrame, window_blocks: int = 10_000) -> DataFrame:
     """Payout progress per campaign and block window: accepted claims and amount paid in the
     window, the running totals, and the share of the entitled total paid so far.

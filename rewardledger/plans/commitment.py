@@ -73,15 +73,27 @@ def _claim_requests(spark: SparkSession, root: str) -> DataFrame:
     return calldata.decode_calls(read_table(spark, root, "claim_txs")).filter(F.col("kind") == "claim")
 
 
+def lookup_proofs(requests: DataFrame, entitlements: DataFrame, hash_name: str = "keccak256", strict: bool = False) -> DataFrame:
+    """``requests``, which have a campaign, claim index, account and amount, with ``found`` and ``proof``.
+
+    A request is found if exactly that entry is in its campaign's list; account case doesn't matter. With
+    ``strict``, reading a request that isn't found fails.
+    """
+    _, tree = merkle.entitlement_tree(entitlements, hash_name, require_nonempty=False)
+    published = (tree.leaves.select("campaign_id", "leaf", "pos").join(tree.proofs, ["campaign_id", "pos"])
+                 .select("campaign_id", "leaf", HEX_PROOF(F.col("proof")).alias("proof")))
+    looked_up = merkle.with_leaf(requests, hash_name, strict=False).join(published, ["campaign_id", "leaf"], "left")
+    found = F.col("proof").isNotNull()
+    if strict:
+        entry = F.concat_ws(", ", *(F.col(c).cast("string") for c in ("campaign_id", "claim_index", "account", "amount")))
+        found = F.when(found, True).otherwise(F.raise_error(F.concat(F.lit("no such entry in the list: "), entry)).cast("boolean"))
+    return looked_up.select(*requests.columns, found.alias("found"), "proof")
+
+
 def merkle_proof_lookup(spark: SparkSession, root: str, hash_name: str = "keccak256") -> DataFrame:
     """Look up the published proof of each claim's (index, account, amount)."""
-    rows, tree = merkle.entitlement_tree(_entitlements(spark, root), hash_name, require_nonempty=False)
-    req = merkle.with_leaf(_claim_requests(spark, root).drop("proof"), hash_name, strict=False)
-    published = (tree.leaves.select("campaign_id", "leaf", "pos").join(tree.proofs, ["campaign_id", "pos"])
-                 .select("campaign_id", "leaf", HEX_PROOF(F.col("proof")).alias("found_proof")))
-    j = req.join(published, ["campaign_id", "leaf"], "left")
-    return j.select("tx_hash", "campaign_id", "claim_index", "account", "amount",
-                    F.col("found_proof").isNotNull().alias("found"), F.col("found_proof").alias("proof"))
+    requests = _claim_requests(spark, root).select("tx_hash", "campaign_id", "claim_index", "account", "amount")
+    return lookup_proofs(requests, _entitlements(spark, root), hash_name)
 
 
 def merkle_verify(spark: SparkSession, root: str, hash_name: str = "keccak256") -> DataFrame:

@@ -36,10 +36,13 @@ ENTITLEMENTS = _struct(("campaign_id", L), ("claim_index", L), ("account", S), (
 CLAIM_TXS = _struct(("tx_hash", S), ("campaign_id", L), ("block_number", L), ("tx_index", I), ("sender", S),
                     ("to_address", S), ("input", S))
 
+RECEIPTS = _struct(("receipt_id", L), ("tx_hash", S), ("block_number", L),
+                   ("logs", T.ArrayType(_struct(("event", S), ("args", T.ArrayType(_struct(("name", S), ("value", S))))))))
+
 TABLES: dict[str, T.StructType] = {
     "users": USERS, "tracks": TRACKS, "playlists": PLAYLISTS, "follows": FOLLOWS, "saves": SAVES,
     "reposts": REPOSTS, "plays": PLAYS, "campaigns": CAMPAIGNS, "entitlements": ENTITLEMENTS,
-    "claim_txs": CLAIM_TXS,
+    "claim_txs": CLAIM_TXS, "receipts": RECEIPTS,
 }
 
 # The columns the allocation actually reads; a source missing any of them is rejected.
@@ -55,6 +58,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "campaigns": ("campaign_id", "distributor", "withdraw_block", "withdraw_address", "funding"),
     "entitlements": ("campaign_id", "claim_index", "account", "amount"),
     "claim_txs": ("tx_hash", "campaign_id", "block_number", "tx_index", "sender", "input"),
+    "receipts": ("receipt_id", "tx_hash", "block_number", "logs"),
 }
 
 ACTIVITY_TABLES = ("users", "follows", "playlists", "saves", "tracks", "plays", "reposts")

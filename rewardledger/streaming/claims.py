@@ -2,94 +2,81 @@
 
 Transactions arrive in file order, not block order, and with repeats. Every micro-batch:
 
-1. decodes its calls, verifies each claim's proof once, and appends them to a *calls* ledger;
-   malformed call data goes to a quarantine ledger with its raw input;
-2. re-settles only the campaigns the batch touched, from all their calls so far (a late-arriving
-   earlier claim can replace a later winner, and a late sweep changes what came after it);
-3. upserts those campaigns' outcome rows (keyed by tx_hash) and their balance rows.
-
-All three tables are batch-committed (see ``ledger``), so a replayed batch changes nothing and a
-restart resumes from the stream checkpoint without loss or double payment.
+1. decodes its calls, verifies each claim's proof once, and stores them; malformed call data goes to a
+   quarantine table with its raw input;
+2. settles the campaigns that the batch touched, from all their calls so far (a late-arriving earlier
+   claim can replace a later winner, and a late sweep changes what came after it);
+3. stores those campaigns' outcomes and balances, which replace earlier ones.
+
+Each batch has its own folder in every table (see ``batches``), so a batch that runs again changes nothing,
+and a restart resumes from the stream's checkpoint without loss or double payment.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rewardledger.functions.calldata import decode_calls, quarantine
 from rewardledger.operators import claims, merkle
 from rewardledger.schemas import CLAIM_TXS
-from rewardledger.streaming.ledger import BatchTable
-
-
-@dataclass
-class ClaimStreamState:
-    out: str
+from rewardledger.streaming.batches import latest, prepare, read_batches, write_batch
 
-    def tables(self, spark: SparkSession):
-        return (BatchTable(spark, f"{self.out}/calls"), BatchTable(spark, f"{self.out}/outcomes"),
-                BatchTable(spark, f"{self.out}/balances"), BatchTable(spark, f"{self.out}/quarantine"))
+CALL = "tx_hash string, campaign_id bigint, block_number bigint, tx_index int, "
+ENTRY = "kind string, claim_index bigint, account string, amount decimal(38,0), "
+TABLES = {
+    "calls": CALL + ENTRY + "withdraw_block bigint, withdraw_address string, funding decimal(38,0), known boolean, proof_valid boolean",
+    "quarantine": CALL + "sender string, input string",
+    "outcomes": CALL + ENTRY + "outcome string, moved decimal(38,0)",
+    "balances": ("campaign_id bigint, funding decimal(38,0), entitled_total decimal(38,0), accepted_claims bigint, paid_total decimal(38,0), "
+                 "swept_total decimal(38,0), remaining decimal(38,0), unclaimed_total decimal(38,0)"),
+}
 
 
 class ClaimAuditStream:
     """foreachBatch handler holding the static inputs: campaigns, entitlements and their roots."""
 
     def __init__(self, spark: SparkSession, campaigns: DataFrame, entitlements: DataFrame, out: str,
-                 hash_name: str = "keccak256", compact_every: int = 50):
-        self.compact_every = compact_every
-        self.spark = spark
-        self.campaigns = campaigns
-        self.entitlements = entitlements
-        self.hash_name = hash_name
+                 hash_name: str = "keccak256"):
+        self.spark, self.campaigns, self.entitlements, self.out, self.hash_name = spark, campaigns, entitlements, out, hash_name
         self.small = campaigns.count() <= claims.MAX_CAMPAIGN_BROADCAST
         self.roots = merkle._checkpoint(merkle.entitlement_roots(entitlements, hash_name, require_nonempty=False), "stream-roots")
-        self.state = ClaimStreamState(out)
-        self.calls, self.outcomes, self.balances, self.quarantine = self.state.tables(spark)
+        for name, schema in TABLES.items():
+            prepare(spark, f"{out}/{name}", schema)
+
+    def read(self, name: str) -> DataFrame:
+        return read_batches(self.spark, f"{self.out}/{name}", TABLES[name])
+
+    def store(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        columns = self.spark.createDataFrame([], TABLES[name]).columns
+        write_batch(rows.select(*columns), f"{self.out}/{name}", batch_id)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if self.balances.is_committed(batch_id):
-            return
         decoded = decode_calls(batch, keep_input=True).persist()
-        if not self.calls.is_committed(batch_id):
-            verified = claims.verified_calls(decoded.drop("input"), self.campaigns, self.roots, self.hash_name, self.small)
-            self.calls.commit(batch_id, self.calls.write(verified, batch_id))
-        if not self.quarantine.is_committed(batch_id):
-            self.quarantine.commit(batch_id, self.quarantine.write(quarantine(decoded), batch_id))
+        self.store("quarantine", quarantine(decoded), batch_id)
+        self.store("calls", claims.verified_calls(decoded.drop("input"), self.campaigns, self.roots, self.hash_name, self.small), batch_id)
         touched = decoded.select("campaign_id").distinct()
-        calls = (self.calls.committed().drop("_batch").join(touched, "campaign_id", "left_semi")
-                 .dropDuplicates(["tx_hash"]))
-        if not self.outcomes.is_committed(batch_id):
-            settled = claims.settle(calls, self.small)
-            self.outcomes.commit(batch_id, self.outcomes.write(settled, batch_id))
-        current = self.outcomes.latest(["tx_hash"]).join(touched, "campaign_id", "left_semi")
-        touched_campaigns = self.campaigns.join(touched, "campaign_id", "left_semi")
-        balances = claims.campaign_reconciliation(
-            touched_campaigns, self.entitlements, claims.claimed_events(current),
-            claims.withdraw_outcomes(current, self.campaigns))
-        self.balances.commit(batch_id, self.balances.write(balances, batch_id))
+        calls = self.read("calls").drop("batch").join(touched, "campaign_id", "left_semi").dropDuplicates(["tx_hash"])
+        # A sweep may still be missing that turns away claims beyond the funding, so that is tested on reading.
+        self.store("outcomes", claims.settle(calls, self.small, strict_funding=False), batch_id)
+        current = self.read("outcomes").where(F.col("batch") == batch_id)
+        self.store("balances", claims.campaign_reconciliation(
+            self.campaigns.join(touched, "campaign_id", "left_semi"), self.entitlements, claims.claimed_events(current),
+            claims.withdraw_outcomes(current, self.campaigns)), batch_id)
         decoded.unpersist()
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.calls.compact(batch_id, ["tx_hash"])
-            self.outcomes.compact(batch_id, ["tx_hash"])
-            self.balances.compact(batch_id, ["campaign_id"])
 
     def outcome_table(self) -> DataFrame:
-        return self.outcomes.latest(["tx_hash"]).select(*claims.AUDIT_COLUMNS)
+        """The outcome of every call so far. Reading it fails if a campaign paid more than its funding."""
+        rows = latest(self.read("outcomes"), "tx_hash").select(*claims.AUDIT_COLUMNS)
+        return claims.require_funding(rows, self.campaigns)
 
     def balance_table(self) -> DataFrame:
-        """Per-campaign balances: the latest written row, or the untouched state (nothing paid)."""
-        zero_calls = claims.campaign_reconciliation(
-            self.campaigns, self.entitlements,
-            self.spark.createDataFrame([], "campaign_id bigint, claim_index bigint, account string, "
-                                           "amount decimal(38,0), tx_hash string, block_number bigint, tx_index int"),
-            self.spark.createDataFrame([], "tx_hash string, campaign_id bigint, block_number bigint, tx_index int, "
-                                           "outcome string, recipient string, moved decimal(38,0)"))
-        if not self.balances.exists():
-            return zero_calls
-        written = self.balances.latest(["campaign_id"]).select(*zero_calls.columns)
-        return written.unionByName(zero_calls.join(written.select("campaign_id"), "campaign_id", "left_anti"))
+        """Per-campaign balances: the newest ones, or the full funding of a campaign without calls."""
+        written = latest(self.read("balances"), "campaign_id")
+        none = self.read("outcomes").limit(0)
+        untouched = self.campaigns.join(written, "campaign_id", "left_anti")
+        return written.unionByName(claims.campaign_reconciliation(untouched, self.entitlements, claims.claimed_events(none),
+                                                                  claims.withdraw_outcomes(none, self.campaigns)))
 
 
 def claim_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
@@ -103,9 +90,9 @@ def claim_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parqu
 
 def run_claim_audit_stream(spark: SparkSession, source_dir: str, campaigns: DataFrame, entitlements: DataFrame,
                            out: str, checkpoint: str, file_glob: str = "*.parquet",
-                           max_files_per_trigger: int | None = None, compact_every: int = 50) -> ClaimAuditStream:
+                           max_files_per_trigger: int | None = None) -> ClaimAuditStream:
     """Consume everything available now (in one or more micro-batches) and stop."""
-    job = ClaimAuditStream(spark, campaigns, entitlements, out, compact_every=compact_every)
+    job = ClaimAuditStream(spark, campaigns, entitlements, out)
     query = (claim_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream
              .foreachBatch(job.handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

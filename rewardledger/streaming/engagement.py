@@ -3,8 +3,8 @@
 Follows, saves, reposts and plays arrive as streams; users, tracks and playlists are the static
 versioned dimensions. Each micro-batch turns its rows into additive per-user contributions of the
 five metrics (collection saves and plays are first counted per item, then credited to the owners
-of live playlists and tracks) and appends them to a batch-committed ledger. A user's counts are
-the sum of all committed contributions, so the scores equal the batch scoring of all rows seen.
+of live playlists and tracks) and stores them. A user's counts are
+the sum of all contributions, so the scores equal the batch scoring of all rows seen.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rewardledger import schemas
 from rewardledger.operators import activity, scoring
 from rewardledger.policy import DEFAULT_POLICY, ScoringPolicy
-from rewardledger.streaming.ledger import BatchTable
+from rewardledger.streaming.batches import prepare, read_batches, write_batch
 
 # One shape for all activity streams: kind, the acting/receiving ids, the item and the live flags.
 EVENT_SCHEMA = "kind string, a bigint, b bigint, item_type string, is_current boolean, is_delete boolean"
@@ -71,20 +71,15 @@ def contributions(events: DataFrame, tracks: DataFrame, playlists: DataFrame) ->
 
 
 class EngagementStream:
-    def __init__(self, spark: SparkSession, users: DataFrame, tracks: DataFrame, playlists: DataFrame, out: str,
-                 compact_every: int = 50):
-        self.spark, self.users, self.tracks, self.playlists = spark, users, tracks, playlists
-        self.table = BatchTable(spark, out)
-        self.compact_every = compact_every
+    def __init__(self, spark: SparkSession, users: DataFrame, tracks: DataFrame, playlists: DataFrame, out: str):
+        self.spark, self.users, self.tracks, self.playlists, self.out = spark, users, tracks, playlists, out
+        prepare(spark, out, CONTRIB_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.is_committed(batch_id):
-            self.table.commit(batch_id, self.table.write(contributions(batch, self.tracks, self.playlists), batch_id))
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.table.compact(batch_id, ["uid"], ["f", "ps", "r", "s", "st"])
+        write_batch(contributions(batch, self.tracks, self.playlists), self.out, batch_id)
 
     def scores(self, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
-        counts = (self.table.committed(CONTRIB_SCHEMA).groupBy("uid")
+        counts = (read_batches(self.spark, self.out, CONTRIB_SCHEMA).groupBy("uid")
                   .agg(F.sum("f").alias("num_users_following_user"), F.sum("ps").alias("num_saves_of_users_playlists"),
                        F.sum("r").alias("num_reposts_by_user"), F.sum("s").alias("num_saves_by_user"),
                        F.sum("st").alias("num_streams_of_users_tracks")))
@@ -98,8 +93,8 @@ class EngagementStream:
 
 def run_engagement_stream(spark: SparkSession, source_dir: str, users: DataFrame, tracks: DataFrame,
                           playlists: DataFrame, out: str, checkpoint: str,
-                          max_files_per_trigger: int | None = None, compact_every: int = 50) -> EngagementStream:
-    job = EngagementStream(spark, users, tracks, playlists, out, compact_every)
+                          max_files_per_trigger: int | None = None) -> EngagementStream:
+    job = EngagementStream(spark, users, tracks, playlists, out)
     query = (_events(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(job.handle)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

@@ -3,8 +3,8 @@
 Replayed plays (same id, same values) must count once however late they arrive, so the stream
 deduplicates on ``id`` with no watermark: that state holds every id seen, spread over the state
 store's partitions by id hash (RocksDB-backed when configured). Late plays are ordinary rows; the
-count is exact and ``last_played_at`` is a running maximum. Each micro-batch upserts the changed
-items into a batch-committed table keyed by item.
+count is exact and ``last_played_at`` is a running maximum. Each micro-batch stores the items that
+changed, and the newest row of an item counts.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardledger.schemas import PLAYS
-from rewardledger.streaming.ledger import BatchTable
+from rewardledger.streaming.batches import latest, prepare, read_batches, write_batch
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -24,19 +24,17 @@ def play_counts_query(plays: DataFrame) -> DataFrame:
 
 
 class PlayCountStream:
-    def __init__(self, spark: SparkSession, out: str, compact_every: int = 50):
-        self.table = BatchTable(spark, out)
-        self.compact_every = compact_every
+    SCHEMA = "play_item_id bigint, plays bigint, last_played_at timestamp_ntz"
+
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark, self.out = spark, out
+        prepare(spark, out, self.SCHEMA)
 
     def handle(self, updates: DataFrame, batch_id: int) -> None:
-        if not self.table.is_committed(batch_id):
-            self.table.commit(batch_id, self.table.write(updates, batch_id))
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.table.compact(batch_id, ["play_item_id"])
+        write_batch(updates, self.out, batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.latest(["play_item_id"], "play_item_id bigint, plays bigint, last_played_at timestamp_ntz") \
-            .select("play_item_id", "plays", "last_played_at")
+        return latest(read_batches(self.spark, self.out, self.SCHEMA), "play_item_id")
 
 
 def run_play_counts(spark: SparkSession, source_dir: str, out: str, checkpoint: str, file_glob: str = "*.parquet",

@@ -1,4 +1,5 @@
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +11,10 @@ from rewardledger.sources.tables import read_table
 from rewardledger.streaming.claims import ClaimAuditStream, run_claim_audit_stream
 from rewardledger.streaming.engagement import run_engagement_stream
 from rewardledger.streaming.plays import run_play_counts
+from tests import models
 from tests.compare import rows_of_spark
+from tests.tables import table
+from tests.test_claims import A, B, DISTRIBUTOR, SWEEP_TO, WITHDRAW, word
 
 
 def split_into(folder: str, source: str, name: str, parts: int, start: int = 0, stop: int | None = None):
@@ -40,16 +44,15 @@ def test_claim_stream_equals_batch_across_restarts(spark, data_root):
     assert len({(r[1], r[5]) for r in paid}) == len(paid)
 
 
-def test_replayed_batch_is_skipped(spark, data_root):
+def test_a_batch_that_runs_again_changes_nothing(spark, data_root):
     root = f"{data_root}/sf0.01"
-    src = tempfile.mkdtemp(prefix="claim-src-")
     out = tempfile.mkdtemp(prefix="claim-out-")
-    split_into(src, f"{root}/claim_txs.parquet", "claim_txs", 2)
-    campaigns, ents = read_table(spark, root, "campaigns"), read_table(spark, root, "entitlements")
-    job = run_claim_audit_stream(spark, src, campaigns, ents, f"{out}/t", f"{out}/ck")
-    before = rows_of_spark(job.outcome_table())
-    job.handle(spark.read.parquet(f"{src}/claim_txs-000.parquet"), 0)
-    assert rows_of_spark(job.outcome_table()) == before
+    job = ClaimAuditStream(spark, read_table(spark, root, "campaigns"), read_table(spark, root, "entitlements"), out)
+    batch = read_table(spark, root, "claim_txs")
+    job.handle(batch, 0)
+    before = rows_of_spark(job.outcome_table()), rows_of_spark(job.balance_table())
+    job.handle(batch, 0)
+    assert (rows_of_spark(job.outcome_table()), rows_of_spark(job.balance_table())) == before
 
 
 def test_play_counts_stream_dedups_replays(spark, data_root):
@@ -76,22 +79,35 @@ def test_engagement_stream_equals_batch(spark, data_root):
         split_into(src, f"{root}/{name}.parquet", name, 3)
     job = run_engagement_stream(spark, src, read_table(spark, root, "users"), read_table(spark, root, "tracks"),
                                 read_table(spark, root, "playlists"), f"{out}/t", f"{out}/ck",
-                                max_files_per_trigger=1, compact_every=1)
-    assert job.table._snapshot() is not None
+                                max_files_per_trigger=1)
     assert rows_of_spark(job.scores()) == rows_of_spark(allocation.engagement_scores(spark, root))
 
 
-def test_compaction_keeps_results(spark, data_root):
-    root = f"{data_root}/odd"
-    src = tempfile.mkdtemp(prefix="claim-src-")
-    out = tempfile.mkdtemp(prefix="claim-out-")
-    split_into(src, f"{root}/claim_txs.parquet", "claim_txs", 5)
-    campaigns, ents = read_table(spark, root, "campaigns"), read_table(spark, root, "entitlements")
-    job = run_claim_audit_stream(spark, src, campaigns, ents, f"{out}/t", f"{out}/ck", max_files_per_trigger=1,
-                                 compact_every=2)
-    assert job.outcomes._snapshot() is not None
-    assert rows_of_spark(job.outcome_table()) == rows_of_spark(audit.claim_audit(spark, root))
-    assert rows_of_spark(job.balance_table()) == rows_of_spark(audit.campaign_reconciliation(spark, root))
+def test_a_sweep_may_arrive_after_claims_that_it_turns_away(spark):
+    """Funding of 40, claims of 30 and 30 and a sweep between them, which only the second run delivers."""
+    entries = [(0, A, 30), (1, B, 30)]
+    tree = models.layers([models.leaf(*e) for e in entries])
+
+    def claim(i, account, amount):
+        path = models.proof(tree, models.leaf(i, account, amount))
+        return "0x2e7ba6ef" + word(i) + "0" * 24 + account[2:] + word(amount) + word(128) + word(len(path)) + "".join(p.hex() for p in path)
+
+    calls = [(600, claim(*entries[0])), (620, claim(*entries[1])), (610, WITHDRAW)]
+    txs = [(f"0x{i}", 1, block, 0, A, DISTRIBUTOR, data) for i, (block, data) in enumerate(calls)]
+    campaigns = table(spark, [(1, DISTRIBUTOR, "0x" + "70" * 20, 0, 500, SWEEP_TO, Decimal(40))], name="campaigns")
+    ents = table(spark, [(1, i, a, Decimal(m)) for i, a, m in entries], name="entitlements")
+    src, out = tempfile.mkdtemp(prefix="sweep-src-"), tempfile.mkdtemp(prefix="sweep-out-")
+
+    def deliver(rows):
+        spark.createDataFrame(rows, schemas.CLAIM_TXS).coalesce(1).write.mode("append").parquet(src)
+        return run_claim_audit_stream(spark, src, campaigns, ents, f"{out}/t", f"{out}/ck")
+
+    with pytest.raises(Exception, match="exceed the funding"):
+        deliver(txs[:2]).outcome_table().collect()
+    job = deliver(txs[2:])
+    assert {r.tx_hash: (r.outcome, int(r.moved)) for r in job.outcome_table().collect()} == {
+        "0x0": ("accepted", 30), "0x1": ("insufficient_funds", 0), "0x2": ("swept", 10)}
+    assert [int(r.remaining) for r in job.balance_table().collect()] == [0]
 
 
 def test_stream_jobs_read_tables_stored_as_folders_of_parts(spark, data_root):
@@ -107,19 +123,20 @@ def test_stream_jobs_read_tables_stored_as_folders_of_parts(spark, data_root):
         assert got and got == rows_of_spark(batch(spark, root))
 
 
-def test_quarantine_survives_a_failure_after_the_calls_were_stored(spark, data_root, monkeypatch):
+def test_quarantine_survives_a_failure_before_the_calls_were_stored(spark, data_root, monkeypatch):
     root = f"{data_root}/sf0.01"
     out = tempfile.mkdtemp(prefix="claim-out-")
     job = ClaimAuditStream(spark, read_table(spark, root, "campaigns"), read_table(spark, root, "entitlements"), out)
-    batch = read_table(spark, root, "claim_txs")
-    write = job.quarantine.write
+    batch, store = read_table(spark, root, "claim_txs"), job.store
 
-    def fail(*_):
-        raise OSError("made-up failure")
+    def fail(name, rows, batch_id):
+        if name == "calls":
+            raise OSError("made-up failure")
+        store(name, rows, batch_id)
 
-    monkeypatch.setattr(job.quarantine, "write", fail)
+    monkeypatch.setattr(job, "store", fail)
     with pytest.raises(OSError):
         job.handle(batch, 0)
-    monkeypatch.setattr(job.quarantine, "write", write)
+    monkeypatch.setattr(job, "store", store)
     job.handle(batch, 0)
-    assert job.quarantine.committed().count() == quarantine(decode_calls(batch, keep_input=True)).count() > 0
+    assert job.read("quarantine").count() == quarantine(decode_calls(batch, keep_input=True)).count() > 0
