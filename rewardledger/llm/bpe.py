@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.llm.units import UnitCache
-from rewardledger.session import ship_package
+from rewardledger.llm.workers import prepare_workers
 
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -143,7 +143,7 @@ def encode_documents(docs: DataFrame, rank_path: str, id_col: str = "doc_id", te
     The rank file is read on the driver and broadcast: its size is that of the vocabulary.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(rank_path, "rb") as f:
         shared = spark.sparkContext.broadcast(f.read())
 

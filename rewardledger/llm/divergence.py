@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardledger.session import materialize, ship_package
+from rewardledger.llm.workers import prepare_workers
+from rewardledger.session import materialize
 
 UNIT = 1_000_000_000
 SMOOTHING = 2
@@ -64,7 +65,7 @@ def _count_terms(batches):
 def count_terms(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """``(lang, source, term, n, docs)``: occurrences of each term in each source, and texts that have it.
     NULL counts as empty; the empty term counts texts only."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     empty = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
     rows = docs.select(empty(lang_col).alias("lang"), empty(source_col).alias("source"), empty(text_col).cast("binary").alias("text"))
     partial = rows.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")

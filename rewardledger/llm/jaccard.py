@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from rewardledger.llm.names import spare_name
 from rewardledger.llm.text_hash import Words, mix, slices
+from rewardledger.llm.workers import prepare_workers
 from rewardledger.operators.components import connected_components
-from rewardledger.session import materialize, ship_package
+from rewardledger.session import materialize
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -134,7 +135,7 @@ def similarity_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     counted as copies but never stand for a class.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     bands, rows = choose_bands(threshold, recall)
     signed = materialize(docs.select(F.col(id_col).cast("long").alias("id"), _signatures(bands, rows, ngram)(text_col).alias("s"))
                          .select("id", "s.*"), "signatures")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rewardledger.llm.samples import labelled_sample
 from rewardledger.llm.text_hash import SLICE_BYTES, slices
-from rewardledger.session import ship_package
+from rewardledger.llm.workers import prepare_workers
 
 ORDERS = (1, 2, 3)
 BITS = 16
@@ -88,7 +88,7 @@ class LanguageModel:
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           sample: int = SAMPLE) -> LanguageModel:
     """Fit on at most ``sample`` of the rows that have a language and a text."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     usable = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     rows = labelled_sample(usable, usable.select(id_col, F.col(lang_col).alias("_lang")), sample, id_col, text_col)
 
@@ -122,7 +122,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
     A text without letters, NULL or empty gets ``und`` with score 0.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardledger.session import materialize, ship_package
+from rewardledger.llm.workers import prepare_workers
+from rewardledger.session import materialize
 
 LINES = 64
 #: Half a window, in radii. Wide windows tell near from far best, as the lines are independent.
@@ -154,7 +155,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_i
     with the smallest vector counts. The search may miss a neighbour; its recall is above 0.9.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
 
     def clean(table: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<double>")

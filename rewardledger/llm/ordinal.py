@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rewardledger.llm.names import spare_name
 from rewardledger.llm.samples import labelled_sample
 from rewardledger.llm.text_hash import Words, hash_spans, mix, slices
-from rewardledger.session import ship_package
+from rewardledger.llm.workers import prepare_workers
 
 BITS = 16
 #: Rated documents that the model is fitted on.
@@ -107,7 +107,7 @@ def fit(columns: np.ndarray, values: np.ndarray, starts: np.ndarray, grades: np.
 def train(docs: DataFrame, ratings: DataFrame, grade_col: str, id_col: str = "doc_id", text_col: str = "text",
           sample: int = SAMPLE) -> OrdinalModel:
     """Fit on at most ``sample`` rated documents; ratings that are NULL or have no document don't count."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rated = ratings.where(F.col(grade_col).isNotNull()).select(id_col, F.col(grade_col).cast("double").alias("_grade"))
 
     @F.arrow_udf("struct<columns: array<int>, values: array<float>>")
@@ -135,7 +135,7 @@ def grade(docs: DataFrame, model: OrdinalModel, wanted: float, text_col: str = "
     that grade everywhere.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<expected_grade: double, tail_probability: double>")

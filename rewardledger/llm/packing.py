@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from rewardledger.llm.positions import number_within
 from rewardledger.llm.units import BLANKS
-from rewardledger.session import materialize, ship_package
+from rewardledger.llm.workers import prepare_workers
+from rewardledger.session import materialize
 
 SEQUENCE_LENGTH = 2048
 END_OF_TEXT = 1
@@ -111,7 +112,7 @@ def tokenize_pieces(docs: DataFrame, rank_path: str, capacity: int = SEQUENCE_LE
     tokens that a text spells out are ordinary text.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(rank_path, "rb") as f:
         shared = spark.sparkContext.broadcast(f.read())
     step = 4 * capacity

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.llm.text_hash import mix
-from rewardledger.session import ship_package
+from rewardledger.llm.workers import prepare_workers
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)    # odd; sets the older half of a block apart from the newer one
 
@@ -119,7 +119,7 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", m
     """
     if min_exponent < 2:
         raise ValueError("a run has two periods at least")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     kind = pa.struct([("n_words", pa.int64()), ("runs", pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "length", "period")]))),
                       ("collapsed", pa.string())])
 

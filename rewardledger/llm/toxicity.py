@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 
 from rewardledger.llm.samples import labelled_sample
 from rewardledger.llm.text_hash import Words, slices
-from rewardledger.session import materialize, ship_package
+from rewardledger.llm.workers import prepare_workers
+from rewardledger.session import materialize
 
 #: Labelled documents that lexicon and model are learned from.
 SAMPLE = 20_000
@@ -28,7 +29,7 @@ MIN_TEXTS, MIN_SHARE, MIN_RATIO = 3, 0.6, 15.0
 #: Shorter terms have too many neighbours among ordinary words to be looked for in other spellings.
 MIN_FUZZY_TERM = 4
 CONTEXT = 40
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 100_000
 
 WORD = re.compile(r"\w+")
 QUOTES = re.compile("[\"'«»“”„‘’]")
@@ -190,7 +191,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
     Without labels of both kinds every text scores below one half.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("_toxic"))
     rows = materialize(labelled_sample(docs, known, sample, id_col, text_col).where("text IS NOT NULL"), "toxicity-sample")
     part = F.pmod(F.xxhash64(id_col, F.lit(1)), F.lit(3))
@@ -232,7 +233,7 @@ def score(docs: DataFrame, model: ToxicityModel, text_col: str = "text", name: s
     """``docs`` with the probability that a text is toxic. NULL and empty texts score like texts
     without any hit."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")

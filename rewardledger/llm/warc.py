@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardledger.session import ship_package
+from rewardledger.llm.workers import prepare_workers
 
 COLUMNS = ("warc_type string, record_id string, refers_to string, target_uri string, date string, "
            "source_payload_digest string, block_digest string, content string, record binary, error string")
@@ -168,7 +168,7 @@ def build_derivatives(responses: DataFrame, id_col: str, record_col: str = "reco
     record, NULL included, give one row of type ``error`` that says why; so does a payload that can't be
     decoded, after its metadata record. Other columns are left out.
     """
-    ship_package(responses.sparkSession)
+    prepare_workers(responses.sparkSession)
     kind = responses.select(id_col).schema[0].dataType.simpleString()
 
     def run(batches):
