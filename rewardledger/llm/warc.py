@@ -25,10 +25,11 @@ COLUMNS = ("warc_type string, record_id string, refers_to string, target_uri str
            "source_payload_digest string, block_digest string, content string, record binary, error string")
 _SCHEMA = pa.schema([(n, pa.binary() if t == "binary" else pa.string()) for n, t in (c.split() for c in COLUMNS.split(", "))])
 
-_DROPPED = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg|head)\b.*?</\1\s*>", re.S | re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|tr|table|h[1-6]|section|article|header|footer|nav|blockquote|pre|form|title)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
+_MARKUP = re.compile(r"<(?:(!--)|/?([a-z][a-z0-9]*)|[/!?])", re.I)
+_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "svg", "head")}
+_TITLE, _TITLE_END, _BODY = re.compile(r"<title\b", re.I), re.compile("</title", re.I), re.compile(rb"<body\b", re.I)
+_BREAKS = frozenset("p div br li ul ol tr table h1 h2 h3 h4 h5 h6 section article header footer nav blockquote pre form title".split())
+_TEXT_TYPE = re.compile(r"text/|application/([\w.-]+\+)?(xml|json|javascript)\b", re.I)
 _CHUNK = re.compile(rb"([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n", re.I)
 _CHARSET = re.compile(rb"charset=[\"']?([\w.:-]+)", re.I)
 
@@ -83,19 +84,35 @@ def joined_chunks(body: bytes) -> bytes:
     return b"".join(parts)
 
 
-def decoded_body(fields: list[tuple[str, str]], body: bytes) -> str:
-    """The payload as text: chunks joined, content coding undone, then the declared or found character set."""
-    if "chunked" in first(fields, "Transfer-Encoding").lower():
-        body = joined_chunks(body)
-    coding = first(fields, "Content-Encoding").lower()
+def undo_coding(coding: str, body: bytes) -> bytes:
+    """The payload before one content coding was applied; some servers send deflate without its header."""
     try:
         if coding in ("gzip", "x-gzip"):
-            body = gzip.decompress(body)
-        elif coding == "deflate":
-            body = zlib.decompress(body)
+            return gzip.decompress(body)
+        if coding == "deflate":
+            try:
+                return zlib.decompress(body)
+            except zlib.error:
+                return zlib.decompress(body, -zlib.MAX_WBITS)
     except (OSError, EOFError, zlib.error) as e:
         raise MalformedRecord(f"bad {coding} payload") from e
-    named = _CHARSET.search(first(fields, "Content-Type").encode()) or _CHARSET.search(body[:2048])
+    if coding not in ("", "identity"):
+        raise MalformedRecord(f"unknown content coding {coding}")
+    return body
+
+
+def decoded_body(fields: list[tuple[str, str]], body: bytes) -> str:
+    """The payload as text: chunks joined, content coding undone, then the declared or found character set."""
+    if "chunked" in first(fields, "Transfer-Encoding").lower():
+        body = joined_chunks(body)
+    kind = first(fields, "Content-Type")
+    if kind and not _TEXT_TYPE.match(kind):
+        raise MalformedRecord(f"no text in a payload of type {kind.split(';')[0].strip()}")
+    for coding in reversed(first(fields, "Content-Encoding").lower().split(",")):
+        body = undo_coding(coding.strip(), body)
+    # A page names its character set before its body begins.
+    head = _BODY.search(body)
+    named = _CHARSET.search(kind.encode()) or _CHARSET.search(body, 0, head.start() if head else len(body))
     try:
         return body.decode(named[1].decode() if named else "utf-8", "replace")
     except LookupError:
@@ -103,12 +120,44 @@ def decoded_body(fields: list[tuple[str, str]], body: bytes) -> str:
 
 
 def page_text(page: str) -> str:
-    """The visible text of an HTML page, a line for each block, blank lines left out."""
-    plain = html.unescape(_TAG.sub("", _BREAKS.sub("\n", _DROPPED.sub(" ", page))))
-    lines = (" ".join(line.split()) for line in plain.split("\n"))
+    """The visible text of an HTML page, a line for each block, blank lines left out.
+
+    The page is read once from front to back. What isn't closed is looked for once only: an open comment
+    hides the rest, an element that is never closed hides nothing, and a tag without an end is text.
+    """
+    parts, at, unclosed = [], 0, set()
+    while found := _MARKUP.search(page, at):
+        parts.append(page[at:found.start()])
+        name = (found[2] or "").lower()
+        closing = None
+        if found[1]:
+            end = page.find("-->", found.end())
+            at = end + 3 if end >= 0 else len(page)
+            parts.append(" ")
+            continue
+        if name in _ENDS and page[found.start() + 1] != "/" and name not in unclosed:
+            closing = _ENDS[name].search(page, found.end())
+            if not closing:
+                unclosed.add(name)
+        end = closing.end() if closing else page.find(">", found.end()) + 1
+        if not end:
+            at = found.start()
+            break
+        parts.append(" " if closing else "\n" if name in _BREAKS else "")
+        at = end
+    parts.append(page[at:])
+    lines = (" ".join(line.split()) for line in html.unescape("".join(parts)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(page: str) -> str:
+    """The text of the page's first title, empty if it has none or it isn't closed."""
+    opened = _TITLE.search(page)
+    start = page.find(">", opened.end()) + 1 if opened else 0
+    closed = _TITLE_END.search(page, start) if start else None
+    return " ".join(html.unescape(page[start:closed.start()]).split()) if closed else ""
+
+
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
@@ -131,7 +180,7 @@ def write_record(warc_type: str, source_id: str, source: list[tuple[str, str]],
 def derive(record: bytes) -> list[dict]:
     """The metadata and the conversion record of one response record.
 
-    If the payload can't be decoded, an error takes the place of the conversion record.
+    If the payload isn't text or can't be decoded, an error takes the place of the conversion record.
     """
     head, rest = split_block(record)
     source = parse_headers(head)
@@ -148,10 +197,9 @@ def derive(record: bytes) -> list[dict]:
         page, error = decoded_body(sent, body), None
     except MalformedRecord as e:
         page, error = "", str(e)
-    title = _TITLE.search(page)
     facts = [("sourcePayloadDigest", first(source, "WARC-Payload-Digest")), ("sourceBlockDigest", first(source, "WARC-Block-Digest")),
              ("httpStatusLine", status.decode("latin-1").strip()), *((f"httpHeader-{n}", v) for n, v in sent),
-             ("title", " ".join(html.unescape(title[1]).split()) if title else "")]
+             ("title", page_title(page))]
     metadata = "".join(f"{n}: {v}\r\n" for n, v in facts if v).encode()
     described = write_record("metadata", source_id, source, "application/warc-fields", metadata)
     if error:

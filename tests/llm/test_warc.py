@@ -1,4 +1,6 @@
 import gzip
+import time
+import zlib
 
 from rewardledger.llm import warc
 
@@ -76,6 +78,39 @@ def test_odd_records(spark):
     assert warc.build_derivatives(df.limit(0), "page_id").count() == 0
 
 
+def test_payloads_without_text():
+    """Made-up payloads: only text becomes text, and an unknown coding is said to be one."""
+    for body, headers, error in ((b"\x89PNG\r\n", "Content-Type: image/png", "image/png"), (b"\x0b\x02", "Content-Encoding: br", "br")):
+        metadata, row = warc.derive(response(body, headers))
+        assert metadata["warc_type"] == "metadata" and row["warc_type"] == "error" and error in row["error"]
+    raw = zlib.compressobj(wbits=-zlib.MAX_WBITS)
+    sent = raw.compress(b"<p>hi</p>") + raw.flush()
+    assert warc.derive(response(sent, "Content-Encoding: deflate"))[1]["content"] == "hi"
+    assert warc.derive(response(zlib.compress(b"<p>hi</p>"), "Content-Encoding: deflate"))[1]["content"] == "hi"
+    assert warc.derive(response(gzip.compress(zlib.compress(b"hi")), "Content-Encoding: deflate, gzip"))[1]["content"] == "hi"
+
+
+def test_a_character_set_named_late_in_the_head():
+    page = f"<head><style>{'p' * 5000}</style><meta charset='latin-1'></head><body>é charset=utf-8".encode("latin-1")
+    assert warc.derive(response(page, "Content-Type: text/html"))[1]["content"] == "é charset=utf-8"
+
+
+def test_markup_that_is_not_closed():
+    assert warc.page_text("<head><title>t</title><p>a<!-- b <p>c") == "t\na"
+    assert warc.page_text("a <script>b</script >c <b") == "a c <b"
+    assert warc.page_text("1 <2 </ p>x<br/>y") == "1 <2 x\ny"
+    assert warc.page_title("<title>a") == warc.page_title("<title") == warc.page_title("") == ""
+
+
 def test_hostile_markup_takes_linear_time():
-    page = "<script>" * 20_000 + "<!--" * 20_000 + "<" * 100_000
-    assert isinstance(warc.page_text(page), str)
+    def seconds(text, n):
+        times = []
+        for _ in range(3):
+            start = time.process_time()
+            warc.page_text(text * n)
+            warc.page_title(text * n)
+            times.append(time.process_time() - start)
+        return min(times)
+
+    for text in ("<script>", "<!--", "<p ", "<", "<title>", "</script", "<head><p>"):
+        assert seconds(text, 160_000) < 8 * seconds(text, 40_000) + 0.05    # quadratic time would be 16 times as long
