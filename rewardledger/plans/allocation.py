@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardledger.operators import activity, allocation as alloc, scoring
+from rewardledger.operators import activity, allocation as alloc, explanations, influence, scoring
 from rewardledger.policy import DEFAULT_POLICY, ScoringPolicy
 from rewardledger.session import work_dir
 from rewardledger.sources.allocation_csv import write_allocation_csv
@@ -109,6 +109,16 @@ def wallet_case_conflicts(spark: SparkSession, root: str, policy: ScoringPolicy
     return alloc.wallet_case_conflicts(allocation(spark, root, policy))
 
 
+def allocation_explanations(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+    """What the allocation gives each user, or why it gives nothing, to answer questions after a release."""
+    return explanations.allocation_explanations(load_activity(spark, root), policy)
+
+
+def follower_influence(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:
+    """Followers weighed by their own standing, so that followers nobody follows count for little."""
+    return influence.follower_influence(read_table(spark, root, "follows"), damping)
+
+
 def payout_shortfall(spark: SparkSession, root: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     return alloc.payout_shortfall(load_activity(spark, root), policy)
 

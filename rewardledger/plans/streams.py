@@ -13,6 +13,7 @@ from rewardledger.sources.tables import read_table
 from rewardledger.streaming.claims import run_claim_audit_stream
 from rewardledger.streaming.engagement import run_engagement_stream
 from rewardledger.streaming.plays import run_play_counts
+from rewardledger.streaming.sessions import run_listening_sessions
 
 
 def _files(root: str, name: str) -> str:
@@ -45,3 +46,9 @@ def stream_engagement_scores(spark: SparkSession, root: str) -> DataFrame:
     job = run_engagement_stream(spark, root, read_table(spark, root, "users"), read_table(spark, root, "tracks"),
                                 read_table(spark, root, "playlists"), f"{out}/table", f"{out}/checkpoint")
     return job.scores()
+
+
+def listening_sessions(spark: SparkSession, root: str, pause: str = "30 minutes") -> DataFrame:
+    """Each user's plays grouped into sessions, to spot listening that no person would do."""
+    out = work_dir(spark, "session-stream")
+    return run_listening_sessions(spark, _files(root, "plays"), f"{out}/table", f"{out}/checkpoint", pause).sessions()

@@ -18,6 +18,13 @@ from rewardledger.streaming.batches import latest, prepare, read_batches, write_
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def use_rocksdb(spark: SparkSession) -> None:
+    """Keep state on disk, unless the session names a state store of its own."""
+    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
+            "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+
+
 def play_counts_query(plays: DataFrame) -> DataFrame:
     return (plays.dropDuplicates(["id"]).groupBy("play_item_id")
             .agg(F.count(F.lit(1)).alias("plays"), F.max("created_at").alias("last_played_at")))
@@ -39,9 +46,7 @@ class PlayCountStream:
 
 def run_play_counts(spark: SparkSession, source_dir: str, out: str, checkpoint: str, file_glob: str = "*.parquet",
                     max_files_per_trigger: int | None = None) -> PlayCountStream:
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or \
-            "HDFSBackedStateStoreProvider" in spark.conf.get("spark.sql.streaming.stateStore.providerClass"):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    use_rocksdb(spark)
     reader = spark.readStream.schema(PLAYS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
