@@ -13,7 +13,7 @@ For a campaign funded up front, these rules have a set-based form that needs no
    the winner ``accepted`` and any other claim ``insufficient_funds``.
 
 Only the per-index winner needs a shuffle on ``(campaign_id, claim_index)``; the sweep, root and
-settings are one row per campaign and are broadcast behind a size check.
+settings are one row per campaign, which Spark broadcasts while they are small.
 """
 
 from __future__ import annotations
@@ -22,11 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardledger.operators import merkle
-from rewardledger.operators.joins import bounded_broadcast, broadcast_if
 from rewardledger.session import materialize, ship_package, shuffle_partitions
 
 DEFAULT_WITHDRAW_BLOCK = 120
-MAX_CAMPAIGN_BROADCAST = 2_000_000
 CLAIM_OUTCOMES = ("accepted", "already_claimed", "invalid_proof", "insufficient_funds")
 AUDIT_COLUMNS = ("tx_hash", "campaign_id", "block_number", "tx_index", "kind", "claim_index", "account",
                  "amount", "outcome", "moved")
@@ -46,14 +44,13 @@ def campaign_settings(campaigns: DataFrame) -> DataFrame:
 
 def calls_with_campaign(decoded: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Decoded calls of known campaigns with the effective deadline, sweep receiver and funding."""
-    settings = bounded_broadcast(campaign_settings(campaigns))
+    settings = campaign_settings(campaigns)
     return decoded.join(settings, "campaign_id", "inner").select(
         "tx_hash", "campaign_id", "block_number", "tx_index", "kind", "distributor", "withdraw_block",
         "withdraw_address", "funding")
 
 
-def verify_claims(claims: DataFrame, roots: DataFrame, hash_name: str = "keccak256",
-                  roots_small: bool | None = None) -> DataFrame:
+def verify_claims(claims: DataFrame, roots: DataFrame, hash_name: str = "keccak256") -> DataFrame:
     """Add ``proof_valid``: the supplied proof folds from the claim's leaf to its campaign root.
     Claims of campaigns without a root are never valid."""
     ship_package(claims.sparkSession)
@@ -63,39 +60,33 @@ def verify_claims(claims: DataFrame, roots: DataFrame, hash_name: str = "keccak2
     proof_bin = F.transform("proof", lambda p: F.unhex(F.substring(p, 3, 64)))
     folded = with_leaf.withColumn("folded", merkle.fold_column(F.col("leaf"), proof_bin, hash_name))
     r = roots.select(F.col("campaign_id").alias("r_campaign"), "root")
-    r = bounded_broadcast(r) if roots_small is None else broadcast_if(r, roots_small)
     joined = folded.join(r, folded.campaign_id == r.r_campaign, "left")
     return joined.withColumn("proof_valid", F.coalesce(F.col("folded") == F.col("root"), F.lit(False))) \
         .drop("r_campaign", "root", "folded", "leaf")
 
 
-def verified_calls(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256",
-                   small: bool | None = None) -> DataFrame:
+def verified_calls(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256") -> DataFrame:
     """Decoded calls with their campaign's deadline and funding (``known`` false when the campaign
     is unknown) and, for claims of known campaigns, ``proof_valid``. Proof folding is the only
     Python step of the audit and runs once per call."""
-    if small is None:
-        # Every per-campaign table has at most one row per campaigns row, so one count of the
-        # campaigns table bounds them all.
-        small = campaigns.count() <= MAX_CAMPAIGN_BROADCAST
-    settings = broadcast_if(campaign_settings(campaigns).drop("distributor").withColumn("known", F.lit(True)), small)
+    settings = campaign_settings(campaigns).drop("distributor").withColumn("known", F.lit(True))
     calls = decoded.join(settings, "campaign_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
     known_roots = roots.join(settings.select("campaign_id"), "campaign_id", "left_semi")
     is_claim = F.col("known") & (F.col("kind") == "claim")
-    claims = verify_claims(calls.filter(is_claim), known_roots, hash_name, small)
+    claims = verify_claims(calls.filter(is_claim), known_roots, hash_name)
     rest = calls.filter(~is_claim).withColumn("proof_valid", F.lit(None).cast("boolean"))
     return claims.unionByName(rest.select(*claims.columns))
 
 
-def settle(calls: DataFrame, small: bool = True, strict_funding: bool = True) -> DataFrame:
+def settle(calls: DataFrame, strict_funding: bool = True) -> DataFrame:
     """Outcome and amount moved for every verified call (one row per tx_hash), by the set-based
     rule: sweep, payable claims, earliest payable claim per index, then labels."""
     known = F.col("known")
     claims = calls.filter(known & (F.col("kind") == "claim"))
     withdraws = calls.filter(known & (F.col("kind") == "withdraw"))
-    sweeps = broadcast_if(
+    sweeps = (
         withdraws.filter(F.col("block_number") >= F.col("withdraw_block"))
-        .groupBy(F.col("campaign_id").alias("s_campaign")).agg(F.min(seq()).alias("sweep_seq")), small)
+        .groupBy(F.col("campaign_id").alias("s_campaign")).agg(F.min(seq()).alias("sweep_seq")))
 
     claims = claims.join(sweeps, claims.campaign_id == sweeps.s_campaign, "left").drop("s_campaign")
     payable = F.col("proof_valid") & (F.col("sweep_seq").isNull() | (seq() < F.col("sweep_seq")))
@@ -112,10 +103,10 @@ def settle(calls: DataFrame, small: bool = True, strict_funding: bool = True) ->
     claim_rows = labelled.withColumn("outcome", outcome).withColumn(
         "moved", F.when(F.col("outcome") == "accepted", F.col("amount")).otherwise(zero))
 
-    paid = broadcast_if(
+    paid = (
         claim_rows.filter(F.col("outcome") == "accepted")
         .groupBy(F.col("campaign_id").alias("p_campaign"))
-        .agg(F.sum("moved").alias("paid"), F.max("funding").alias("p_funding")), small)
+        .agg(F.sum("moved").alias("paid"), F.max("funding").alias("p_funding")))
     w = (withdraws.join(sweeps, withdraws.campaign_id == sweeps.s_campaign, "left")
          .join(paid, withdraws.campaign_id == paid.p_campaign, "left"))
     remaining = F.col("funding") - F.coalesce(F.col("paid"), zero)
@@ -154,11 +145,10 @@ def _overpaid(paid: DataFrame, like: DataFrame) -> DataFrame:
 def audit(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256",
           strict_funding: bool = True) -> DataFrame:
     """Outcome and amount moved for every decoded call (one row per tx_hash)."""
-    small = campaigns.count() <= MAX_CAMPAIGN_BROADCAST
     # The verified calls feed the winner search, the labels and the paid totals; staging them once
     # keeps the proof fold from running once per consumer and keeps the settlement plan small.
-    calls = materialize(verified_calls(decoded, campaigns, roots, hash_name, small), "verified-calls")
-    return settle(calls, small, strict_funding)
+    calls = materialize(verified_calls(decoded, campaigns, roots, hash_name), "verified-calls")
+    return settle(calls, strict_funding)
 
 
 def claim_outcomes(audit_rows: DataFrame) -> DataFrame:
@@ -172,7 +162,7 @@ def claimed_events(audit_rows: DataFrame) -> DataFrame:
 
 
 def withdraw_outcomes(audit_rows: DataFrame, campaigns: DataFrame) -> DataFrame:
-    settings = bounded_broadcast(campaigns.select("campaign_id", F.col("withdraw_address").alias("recipient")))
+    settings = campaigns.select("campaign_id", F.col("withdraw_address").alias("recipient"))
     return (audit_rows.filter(F.col("outcome").isin("too_early", "swept"))
             .join(settings, "campaign_id")
             .select("tx_hash", "campaign_id", "block_number", "tx_index", "outcome", "recipient", "moved"))

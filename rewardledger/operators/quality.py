@@ -27,14 +27,15 @@ def _flagged(refs: DataFrame, checks: list[tuple[Column, str, DataFrame]]) -> Da
     return out.withColumn("dangling", F.coalesce(dangling, F.lit(False)))
 
 
-def _table_stats(name: str, df: DataFrame, flag_cols: tuple, ref_cols: tuple, checks) -> DataFrame:
+def _table_stats(name: str, df: DataFrame, flag_cols: tuple, ref_cols: tuple, checks, key: tuple = ()) -> DataFrame:
     """rows, repeated_rows, null_flag_rows and dangling_rows of one table, from two aggregates:
     identical rows grouped with their multiplicity (which yields the row count, the repeats and
-    the NULL flags in one pass), and the reference tuples with their row counts."""
+    the NULL flags in one pass), and the reference tuples with their row counts. Where rows with an equal
+    ``key`` are copies, only the key is read to find repeats."""
     null_flag = F.lit(False)
     for c in flag_cols:
         null_flag = null_flag | F.col(c).isNull()
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = df.groupBy(*(key or df.columns)).agg(F.count(F.lit(1)).alias("_n"))
     base = grouped.agg(F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("d"),
                        F.sum(F.when(null_flag, F.col("_n")).otherwise(0)).cast("bigint").alias("null_flag_rows"))
     if ref_cols:
@@ -71,7 +72,7 @@ def activity_quality_report(t: ActivityTables) -> DataFrame:
                                 (F.coalesce(is_track("repost_type"), F.lit(False)), "repost_item_id", tracks),
                                 (~F.coalesce(is_track("repost_type"), F.lit(False)), "repost_item_id", playlists)]),
         _table_stats("plays", t.plays, (), ("play_item_id", "user_id"),
-                     lambda r: [(always, "play_item_id", tracks), (always, "user_id", users)]),
+                     lambda r: [(always, "play_item_id", tracks), (always, "user_id", users)], key=("id",)),
     ]
     out = reports[0]
     for r in reports[1:]:

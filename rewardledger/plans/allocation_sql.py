@@ -7,32 +7,31 @@ from DuckDB's 128-bit integers.
 
 LIVE = "is_current AND NOT is_delete"
 
-_COUNTS = f"""
-fc AS (SELECT followee_user_id AS uid, count(follower_user_id) AS n FROM follows WHERE {LIVE} GROUP BY 1),
-ps AS (SELECT p.playlist_owner_id AS uid, count(s.user_id) AS n
-       FROM playlists p JOIN saves s ON p.playlist_id = s.save_item_id
-       WHERE p.is_current AND NOT p.is_delete AND s.save_type IN ('playlist', 'album')
-         AND s.is_current AND NOT s.is_delete GROUP BY 1),
-tpc AS (SELECT play_item_id AS track_id, count(id) AS n FROM plays
-        WHERE play_item_id IN (SELECT track_id FROM tracks WHERE {LIVE}) GROUP BY 1),
-sc AS (SELECT t.owner_id AS uid, CAST(sum(tpc.n) AS BIGINT) AS n FROM tracks t LEFT JOIN tpc ON tpc.track_id = t.track_id
-       WHERE t.is_current AND NOT t.is_delete GROUP BY 1),
-rc AS (SELECT user_id AS uid, count(repost_item_id) AS n FROM reposts WHERE {LIVE} GROUP BY 1),
-svc AS (SELECT user_id AS uid, count(save_item_id) AS n FROM saves WHERE {LIVE} GROUP BY 1)
-"""
-
-_FEATURES = _COUNTS + """,
+# What counts for whom, one row each; an empty ``what`` doesn't count.
+_CREDITS = f"""
+credits AS (
+  SELECT followee_user_id AS user_id, 'follower' AS kind, follower_user_id AS what FROM follows WHERE {LIVE}
+  UNION ALL SELECT user_id, 'repost', repost_item_id FROM reposts WHERE {LIVE}
+  UNION ALL SELECT user_id, 'save', save_item_id FROM saves WHERE {LIVE}
+  UNION ALL SELECT list.playlist_owner_id, 'saved list', saver.user_id
+  FROM (FROM playlists WHERE {LIVE}) list, (FROM saves WHERE {LIVE}) saver
+  WHERE saver.save_type IN ('album', 'playlist') AND saver.save_item_id = list.playlist_id
+  UNION ALL SELECT track.owner_id, 'stream', plays.id
+  FROM (FROM tracks WHERE {LIVE}) track, plays WHERE plays.play_item_id = track.track_id
+),
+credited AS (PIVOT credits ON kind IN ('follower', 'saved list', 'repost', 'save', 'stream') USING count(what) GROUP BY user_id)
+"""
+
+_FEATURES = _CREDITS + """,
 features AS (
   SELECT u.user_id,
-         CAST(coalesce(fc.n, 0) AS BIGINT) AS num_users_following_user,
-         CAST(coalesce(ps.n, 0) AS BIGINT) AS num_saves_of_users_playlists,
-         CAST(coalesce(rc.n, 0) AS BIGINT) AS num_reposts_by_user,
-         CAST(coalesce(svc.n, 0) AS BIGINT) AS num_saves_by_user,
-         CAST(coalesce(sc.n, 0) AS BIGINT) AS num_streams_of_users_tracks,
+         coalesce(c.follower, 0) AS num_users_following_user,
+         coalesce(c."saved list", 0) AS num_saves_of_users_playlists,
+         coalesce(c.repost, 0) AS num_reposts_by_user,
+         coalesce(c.save, 0) AS num_saves_by_user,
+         coalesce(c.stream, 0) AS num_streams_of_users_tracks,
          u.handle, u.is_creator, u.is_verified, u.wallet, u.blocknumber, u.created_at, u.updated_at
-  FROM users u
-  LEFT JOIN fc ON u.user_id = fc.uid LEFT JOIN ps ON u.user_id = ps.uid LEFT JOIN sc ON u.user_id = sc.uid
-  LEFT JOIN rc ON u.user_id = rc.uid LEFT JOIN svc ON u.user_id = svc.uid
+  FROM users u LEFT JOIN credited c ON c.user_id = u.user_id
   WHERE u.is_current
 ),
 scored AS (
@@ -82,12 +81,13 @@ FOLLOWER_COUNTS_SQL = f"""
 SELECT followee_user_id, count(follower_user_id) AS num_followers FROM follows WHERE {LIVE} GROUP BY 1
 """
 
-PLAYLIST_SAVES_RECEIVED_SQL = "WITH " + _COUNTS + """
-SELECT uid AS playlist_owner_id, CAST(n AS BIGINT) AS num_saves FROM ps
+PLAYLIST_SAVES_RECEIVED_SQL = "WITH " + _CREDITS + """
+SELECT user_id AS playlist_owner_id, count(what) AS num_saves FROM credits WHERE kind = 'saved list' GROUP BY 1
 """
 
-TRACK_PLAY_COUNTS_SQL = "WITH " + _COUNTS + """
-SELECT track_id, CAST(n AS BIGINT) AS track_play_count FROM tpc
+TRACK_PLAY_COUNTS_SQL = f"""
+SELECT play_item_id AS track_id, count(id) AS track_play_count
+FROM plays SEMI JOIN (FROM tracks WHERE {LIVE}) track ON track.track_id = plays.play_item_id GROUP BY 1
 """
 
 TRACKS_WITH_PLAYS_SQL = f"""
@@ -96,8 +96,9 @@ SELECT t.track_id, t.owner_id, t.blocknumber, pc.n AS track_play_count
 FROM tracks t LEFT JOIN pc ON pc.play_item_id = t.track_id WHERE t.is_current AND NOT t.is_delete
 """
 
-OWNER_STREAM_COUNTS_SQL = "WITH " + _COUNTS + """
-SELECT uid AS owner_id, n AS user_content_play_count FROM sc
+OWNER_STREAM_COUNTS_SQL = f"""
+SELECT owner_id, nullif(count(plays.id), 0) AS user_content_play_count
+FROM (FROM tracks WHERE {LIVE}) track LEFT JOIN plays ON plays.play_item_id = track.track_id GROUP BY 1
 """
 
 REPOST_COUNTS_SQL = f"""

@@ -39,7 +39,6 @@ class ClaimAuditStream:
     def __init__(self, spark: SparkSession, campaigns: DataFrame, entitlements: DataFrame, out: str,
                  hash_name: str = "keccak256"):
         self.spark, self.campaigns, self.entitlements, self.out, self.hash_name = spark, campaigns, entitlements, out, hash_name
-        self.small = campaigns.count() <= claims.MAX_CAMPAIGN_BROADCAST
         self.roots = merkle._checkpoint(merkle.entitlement_roots(entitlements, hash_name, require_nonempty=False), "stream-roots")
         for name, schema in TABLES.items():
             prepare(spark, f"{out}/{name}", schema)
@@ -54,11 +53,11 @@ class ClaimAuditStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_calls(batch, keep_input=True).persist()
         self.store("quarantine", quarantine(decoded), batch_id)
-        self.store("calls", claims.verified_calls(decoded.drop("input"), self.campaigns, self.roots, self.hash_name, self.small), batch_id)
+        self.store("calls", claims.verified_calls(decoded.drop("input"), self.campaigns, self.roots, self.hash_name), batch_id)
         touched = decoded.select("campaign_id").distinct()
         calls = self.read("calls").drop("batch").join(touched, "campaign_id", "left_semi").dropDuplicates(["tx_hash"])
         # A sweep may still be missing that turns away claims beyond the funding, so that is tested on reading.
-        self.store("outcomes", claims.settle(calls, self.small, strict_funding=False), batch_id)
+        self.store("outcomes", claims.settle(calls, strict_funding=False), batch_id)
         current = self.read("outcomes").where(F.col("batch") == batch_id)
         self.store("balances", claims.campaign_reconciliation(
             self.campaigns.join(touched, "campaign_id", "left_semi"), self.entitlements, claims.claimed_events(current),

@@ -1,15 +1,15 @@
 """Engagement scores kept current as activity rows stream in.
 
-Follows, saves, reposts and plays arrive as streams; users, tracks and playlists are the static
-versioned dimensions. Each micro-batch turns its rows into additive per-user contributions of the
-five metrics (collection saves and plays are first counted per item, then credited to the owners
-of live playlists and tracks) and stores them. A user's counts are
-the sum of all contributions, so the scores equal the batch scoring of all rows seen.
+Follows, saves, reposts and plays arrive as streams; users, tracks and playlists are the static versioned
+dimensions. Each micro-batch stores how many live rows it brought for every edge (a follow, save or repost) and
+block height, whether the edge was deleted there, and how often each item was played. A deletion ends the edge's
+rows from lower blocks, in whatever order they arrive, so an unfollow takes its point away. Apart from such rows,
+which a table marks as no longer current, the scores equal those of all rows seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rewardledger import schemas
@@ -17,9 +17,8 @@ from rewardledger.operators import activity, scoring
 from rewardledger.policy import DEFAULT_POLICY, ScoringPolicy
 from rewardledger.streaming.batches import prepare, read_batches, write_batch
 
-# One shape for all activity streams: kind, the acting/receiving ids, the item and the live flags.
-EVENT_SCHEMA = "kind string, a bigint, b bigint, item_type string, is_current boolean, is_delete boolean"
-CONTRIB_SCHEMA = "uid bigint, f bigint, ps bigint, r bigint, s bigint, st bigint"
+SEEN_SCHEMA = "kind string, a bigint, b bigint, item_type string, blocknumber bigint, live bigint, deleted boolean"
+EDGE = ("kind", "a", "b", "item_type")
 
 
 def _events(spark: SparkSession, source_dir: str, max_files: int | None) -> DataFrame:
@@ -28,61 +27,63 @@ def _events(spark: SparkSession, source_dir: str, max_files: int | None) -> Data
         if max_files:
             r = r.option("maxFilesPerTrigger", max_files)
         return r.parquet(f"{source_dir.rstrip('/')}/{name}*.parquet")    # a file, a folder of parts, or several
-    t = lambda v: F.lit(v).cast("boolean")
-    follows = stream("follows").select(F.lit("follow").alias("kind"), F.col("followee_user_id").alias("a"),
-                                       F.col("follower_user_id").alias("b"), F.lit(None).cast("string").alias("item_type"),
-                                       "is_current", "is_delete")
-    saves = stream("saves").select(F.lit("save").alias("kind"), F.col("user_id").alias("a"),
-                                   F.col("save_item_id").alias("b"), F.col("save_type").alias("item_type"),
-                                   "is_current", "is_delete")
-    reposts = stream("reposts").select(F.lit("repost").alias("kind"), F.col("user_id").alias("a"),
-                                       F.col("repost_item_id").alias("b"), F.col("repost_type").alias("item_type"),
-                                       "is_current", "is_delete")
-    plays = stream("plays").select(F.lit("play").alias("kind"), F.col("id").alias("a"),
-                                   F.col("play_item_id").alias("b"), F.lit(None).cast("string").alias("item_type"),
-                                   t(True).alias("is_current"), t(False).alias("is_delete"))
-    return follows.unionByName(saves).unionByName(reposts).unionByName(plays)
-
-
-def contributions(events: DataFrame, tracks: DataFrame, playlists: DataFrame) -> DataFrame:
-    """Additive per-user metric contributions of a set of activity rows."""
-    zero = F.lit(0).cast("bigint")
-    live = events.filter(activity.is_live() | (F.col("kind") == "play"))
-    one_if = lambda c: F.when(c.isNotNull(), 1).otherwise(0).cast("bigint")
-    direct = live.filter(F.col("kind") != "play").select(
-        F.col("a").alias("uid"),
-        F.when(F.col("kind") == "follow", one_if(F.col("b"))).otherwise(zero).alias("f"), zero.alias("ps"),
-        F.when(F.col("kind") == "repost", one_if(F.col("b"))).otherwise(zero).alias("r"),
-        F.when(F.col("kind") == "save", one_if(F.col("b"))).otherwise(zero).alias("s"), zero.alias("st"))
-    collection = (live.filter((F.col("kind") == "save") & F.col("item_type").isin(*activity.COLLECTION_TYPES))
-                  .groupBy(F.col("b").alias("item")).agg(F.count(F.lit(1)).alias("n")))
-    received = (activity.live_rows(playlists).select("playlist_id", "playlist_owner_id")
-                .join(collection, F.col("playlist_id") == F.col("item"))
-                .select(F.col("playlist_owner_id").alias("uid"), zero.alias("f"), F.col("n").alias("ps"),
-                        zero.alias("r"), zero.alias("s"), zero.alias("st")))
-    plays = (live.filter(F.col("kind") == "play").groupBy(F.col("b").alias("item"))
-             .agg(F.count(F.col("a")).alias("n")))
-    streams = (activity.live_rows(tracks).select("track_id", "owner_id")
-               .join(plays, F.col("track_id") == F.col("item"))
-               .select(F.col("owner_id").alias("uid"), zero.alias("f"), zero.alias("ps"), zero.alias("r"),
-                       zero.alias("s"), F.col("n").alias("st")))
-    return (direct.unionByName(received).unionByName(streams).groupBy("uid")
-            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("f", "ps", "r", "s", "st")]))
+
+    def edges(name: str, kind: str, a: str, b: str, item_type=F.lit(None).cast("string")):
+        return stream(name).select(F.lit(kind).alias("kind"), F.col(a).alias("a"), F.col(b).alias("b"),
+                                   item_type.alias("item_type"), "blocknumber", "is_current", "is_delete")
+
+    none = F.lit(None).cast("bigint")
+    plays = stream("plays").where("id IS NOT NULL").select(
+        F.lit("play").alias("kind"), none.alias("a"), F.col("play_item_id").alias("b"), F.lit(None).cast("string").alias("item_type"),
+        none.alias("blocknumber"), F.lit(True).alias("is_current"), F.lit(False).alias("is_delete"))
+    return (edges("follows", "follow", "followee_user_id", "follower_user_id")
+            .unionByName(edges("saves", "save", "user_id", "save_item_id", F.col("save_type")))
+            .unionByName(edges("reposts", "repost", "user_id", "repost_item_id", F.col("repost_type")))
+            .unionByName(plays))
+
+
+def seen(events: DataFrame) -> DataFrame:
+    """Live rows and deletions of each edge and block, and the plays of each item."""
+    deleted = F.coalesce("is_delete", F.lit(False))
+    return (events.where("is_current AND b IS NOT NULL").groupBy(*EDGE, "blocknumber")
+            .agg(F.count(F.when(F.col("is_delete") == F.lit(False), 1)).alias("live"), F.max(deleted).alias("deleted")))
+
+
+def still_live(rows: DataFrame) -> DataFrame:
+    """Rows of edges without those that a deletion at a higher block ended."""
+    deleted_at = F.max(F.when(F.col("deleted"), F.col("blocknumber"))).over(Window.partitionBy(*EDGE))
+    return (rows.withColumn("deleted_at", deleted_at).where("live > 0 AND (deleted_at IS NULL OR blocknumber >= deleted_at)")
+            .drop("deleted_at"))
+
+
+def activity_totals(rows: DataFrame, tracks: DataFrame, playlists: DataFrame) -> DataFrame:
+    """The five activity counts of each user, ``uid``."""
+    edges, plays = still_live(rows.where("kind <> 'play'")), rows.where("kind = 'play'")
+
+    def per_item(found: DataFrame) -> DataFrame:
+        return found.groupBy(F.col("b").alias("item")).agg(F.sum("live").alias("live"))
+
+    saved = per_item(edges.where((F.col("kind") == "save") & F.col("item_type").isin(*activity.COLLECTION_TYPES)))
+    received = (activity.live_rows(playlists).join(saved, F.col("playlist_id") == F.col("item"))
+                .select(F.lit("saved").alias("kind"), F.col("playlist_owner_id").alias("uid"), "live"))
+    streams = (activity.live_rows(tracks).join(per_item(plays), F.col("track_id") == F.col("item"))
+               .select(F.lit("stream").alias("kind"), F.col("owner_id").alias("uid"), "live"))
+    kinds = ("follow", "saved", "repost", "save", "stream")    # in the order of the feature columns
+    return (edges.select("kind", F.col("a").alias("uid"), "live").unionByName(received).unionByName(streams).groupBy("uid")
+            .agg(*[F.sum(F.when(F.col("kind") == kind, F.col("live"))).alias(metric)
+                   for kind, metric in zip(kinds, activity.FEATURE_COLUMNS[1:6])]))
 
 
 class EngagementStream:
     def __init__(self, spark: SparkSession, users: DataFrame, tracks: DataFrame, playlists: DataFrame, out: str):
         self.spark, self.users, self.tracks, self.playlists, self.out = spark, users, tracks, playlists, out
-        prepare(spark, out, CONTRIB_SCHEMA)
+        prepare(spark, out, SEEN_SCHEMA)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        write_batch(contributions(batch, self.tracks, self.playlists), self.out, batch_id)
+        write_batch(seen(batch), self.out, batch_id)
 
     def scores(self, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
-        counts = (read_batches(self.spark, self.out, CONTRIB_SCHEMA).groupBy("uid")
-                  .agg(F.sum("f").alias("num_users_following_user"), F.sum("ps").alias("num_saves_of_users_playlists"),
-                       F.sum("r").alias("num_reposts_by_user"), F.sum("s").alias("num_saves_by_user"),
-                       F.sum("st").alias("num_streams_of_users_tracks")))
+        counts = activity_totals(read_batches(self.spark, self.out, SEEN_SCHEMA), self.tracks, self.playlists)
         users = activity.current_users(self.users)
         metrics = activity.FEATURE_COLUMNS[1:6]
         features = users.join(counts, users.user_id == counts.uid, "left").select(

@@ -1,4 +1,5 @@
 import tempfile
+from datetime import datetime
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from rewardledger.streaming.claims import ClaimAuditStream, run_claim_audit_stre
 from rewardledger.streaming.engagement import run_engagement_stream
 from rewardledger.streaming.plays import run_play_counts
 from tests import models
-from tests.compare import rows_of_spark
+from tests.compare import duck_connect, rows_of_spark
 from tests.tables import table
 from tests.test_claims import A, B, DISTRIBUTOR, SWEEP_TO, WITHDRAW, word
 
@@ -71,6 +72,39 @@ def test_play_counts_stream_dedups_replays(spark, data_root):
     assert got == want
 
 
+def without_ended_rows(root: str) -> str:
+    """A copy of the activity tables in which rows of an edge from before its deletion are no longer current."""
+    folder = tempfile.mkdtemp(prefix="ended-")
+    edges = {"follows": "follower_user_id, followee_user_id", "saves": "user_id, save_item_id, save_type",
+             "reposts": "user_id, repost_item_id, repost_type"}
+    con = duck_connect(root)
+    for name in schemas.ACTIVITY_TABLES:
+        query = f"FROM {name}"
+        if name in edges:
+            query = f"""SELECT * REPLACE (is_current AND blocknumber >= coalesce(max(blocknumber) FILTER (is_current AND is_delete)
+                        OVER (PARTITION BY {edges[name]}), 0) AS is_current) FROM {name}"""
+        con.execute(f"COPY ({query}) TO '{folder}/{name}.parquet'")
+    return folder
+
+
+def test_a_later_unfollow_lowers_the_score(spark):
+    day = datetime(2020, 1, 1)
+    users = table(spark, [(1, "a", False, False, None, 1, day, day, True)], name="users")
+    tracks, playlists = table(spark, [], name="tracks"), table(spark, [], name="playlists")
+    src, out = tempfile.mkdtemp(prefix="unfollow-src-"), tempfile.mkdtemp(prefix="unfollow-out-")
+    for name in ("follows", "saves", "reposts", "plays"):
+        spark.createDataFrame([], schemas.TABLES[name]).coalesce(1).write.parquet(f"{src}/{name}-0.parquet")
+
+    def points(batch, *rows):
+        follows = [(follower, 1, True, deleted, block, day) for follower, deleted, block in rows]
+        spark.createDataFrame(follows, schemas.TABLES["follows"]).coalesce(1).write.parquet(f"{src}/follows-{batch}.parquet")
+        return run_engagement_stream(spark, src, users, tracks, playlists, f"{out}/t", f"{out}/ck").scores().first().points
+
+    assert points(1, (2, False, 10), (3, False, 10), (3, False, 10)) == 3
+    assert points(2, (2, True, 20), (4, True, 20)) == 2
+    assert points(3, (2, False, 30), (4, False, 10)) == 3    # followed again; a follow that arrives after its end
+
+
 def test_engagement_stream_equals_batch(spark, data_root):
     root = f"{data_root}/odd"
     src = tempfile.mkdtemp(prefix="eng-src-")
@@ -80,7 +114,7 @@ def test_engagement_stream_equals_batch(spark, data_root):
     job = run_engagement_stream(spark, src, read_table(spark, root, "users"), read_table(spark, root, "tracks"),
                                 read_table(spark, root, "playlists"), f"{out}/t", f"{out}/ck",
                                 max_files_per_trigger=1)
-    assert rows_of_spark(job.scores()) == rows_of_spark(allocation.engagement_scores(spark, root))
+    assert rows_of_spark(job.scores()) == rows_of_spark(allocation.engagement_scores(spark, without_ended_rows(root)))
 
 
 def test_a_sweep_may_arrive_after_claims_that_it_turns_away(spark):
@@ -118,7 +152,7 @@ def test_stream_jobs_read_tables_stored_as_folders_of_parts(spark, data_root):
     for job, batch in ((streams.claim_audit_stream, audit.claim_audit),
                        (streams.campaign_balance_stream, audit.campaign_reconciliation),
                        (streams.stream_track_play_counts, streams.stream_track_play_counts),
-                       (streams.stream_engagement_scores, allocation.engagement_scores)):
+                       (streams.stream_engagement_scores, lambda s, r: allocation.engagement_scores(s, without_ended_rows(r)))):
         got = rows_of_spark(job(spark, parts))
         assert got and got == rows_of_spark(batch(spark, root))
 
