@@ -78,16 +78,23 @@ def verified_calls(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, h
     return claims.unionByName(rest.select(*claims.columns))
 
 
-def settle(calls: DataFrame, strict_funding: bool = True) -> DataFrame:
+def first_sweeps(calls: DataFrame) -> DataFrame:
+    """``(s_campaign, sweep_seq)``: the place of the first withdraw at or after each campaign's deadline."""
+    return (calls.filter(F.col("known") & (F.col("kind") == "withdraw") & (F.col("block_number") >= F.col("withdraw_block")))
+            .groupBy(F.col("campaign_id").alias("s_campaign")).agg(F.min(seq()).alias("sweep_seq")))
+
+
+def settle(calls: DataFrame, strict_funding: bool = True, paid_elsewhere: DataFrame | None = None) -> DataFrame:
     """Outcome and amount moved for every verified call (one row per tx_hash), by the set-based
-    rule: sweep, payable claims, earliest payable claim per index, then labels."""
+    rule: sweep, payable claims, earliest payable claim per index, then labels.
+
+    ``calls`` may be a part of the log that holds all calls of some claim indices and all withdraws of
+    their campaigns. ``paid_elsewhere`` then has the ``paid_total`` per ``campaign_id`` of the other indices.
+    """
     known = F.col("known")
     claims = calls.filter(known & (F.col("kind") == "claim"))
     withdraws = calls.filter(known & (F.col("kind") == "withdraw"))
-    sweeps = (
-        withdraws.filter(F.col("block_number") >= F.col("withdraw_block"))
-        .groupBy(F.col("campaign_id").alias("s_campaign")).agg(F.min(seq()).alias("sweep_seq")))
-
+    sweeps = first_sweeps(calls)
     claims = claims.join(sweeps, claims.campaign_id == sweeps.s_campaign, "left").drop("s_campaign")
     payable = F.col("proof_valid") & (F.col("sweep_seq").isNull() | (seq() < F.col("sweep_seq")))
     winners = (claims.filter(payable)
@@ -103,10 +110,11 @@ def settle(calls: DataFrame, strict_funding: bool = True) -> DataFrame:
     claim_rows = labelled.withColumn("outcome", outcome).withColumn(
         "moved", F.when(F.col("outcome") == "accepted", F.col("amount")).otherwise(zero))
 
-    paid = (
-        claim_rows.filter(F.col("outcome") == "accepted")
-        .groupBy(F.col("campaign_id").alias("p_campaign"))
-        .agg(F.sum("moved").alias("paid"), F.max("funding").alias("p_funding")))
+    payments = claim_rows.filter(F.col("outcome") == "accepted").select("campaign_id", "moved", "funding")
+    if paid_elsewhere is not None:
+        payments = payments.union(paid_elsewhere.select("campaign_id", "paid_total", F.lit(None).cast("decimal(38,0)")))
+    paid = (payments.groupBy(F.col("campaign_id").alias("p_campaign"))
+            .agg(F.sum("moved").alias("paid"), F.max("funding").alias("p_funding")))
     w = (withdraws.join(sweeps, withdraws.campaign_id == sweeps.s_campaign, "left")
          .join(paid, withdraws.campaign_id == paid.p_campaign, "left"))
     remaining = F.col("funding") - F.coalesce(F.col("paid"), zero)
@@ -211,14 +219,23 @@ def distinct_entitlements(entitlements: DataFrame) -> DataFrame:
     return merkle.entitlement_rows(entitlements)
 
 
-def campaign_reconciliation(campaigns: DataFrame, entitlements: DataFrame, events: DataFrame,
-                            withdraws: DataFrame) -> DataFrame:
-    """Funded, entitled, paid, swept and remaining per campaign; paid + swept + remaining = funding."""
+def entitled_totals(entitlements: DataFrame) -> DataFrame:
+    return distinct_entitlements(entitlements).groupBy("campaign_id").agg(F.sum("amount").alias("entitled_total"))
+
+
+def paid_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("accepted_claims"), F.sum("amount").alias("paid_total"))
+
+
+def swept_totals(withdraws: DataFrame) -> DataFrame:
+    return withdraws.groupBy("campaign_id").agg(F.sum("moved").alias("swept_total"))
+
+
+def campaign_balances(campaigns: DataFrame, entitled: DataFrame, paid: DataFrame, swept: DataFrame) -> DataFrame:
+    """Funded, entitled, paid, swept and remaining per campaign; paid + swept + remaining = funding.
+    A campaign without a row in one of the totals has 0 there."""
     zero = F.lit(0).cast("decimal(38,0)")
-    ent = distinct_entitlements(entitlements).groupBy("campaign_id").agg(F.sum("amount").alias("entitled_total"))
-    paid = events.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("accepted_claims"), F.sum("amount").alias("paid_total"))
-    swept = withdraws.groupBy("campaign_id").agg(F.sum("moved").alias("swept_total"))
-    j = (campaigns.select("campaign_id", "funding").join(ent, "campaign_id", "left")
+    j = (campaigns.select("campaign_id", "funding").join(entitled, "campaign_id", "left")
          .join(paid, "campaign_id", "left").join(swept, "campaign_id", "left"))
     c = lambda name: F.coalesce(F.col(name), zero).cast("decimal(38,0)")
     return j.select(
@@ -229,6 +246,12 @@ def campaign_reconciliation(campaigns: DataFrame, entitlements: DataFrame, event
         (c("entitled_total") - c("paid_total")).cast("decimal(38,0)").alias("unclaimed_total"))
 
 
+def campaign_reconciliation(campaigns: DataFrame, entitlements: DataFrame, events: DataFrame,
+                            withdraws: DataFrame) -> DataFrame:
+    """The balances of all campaigns after all payments and sweeps."""
+    return campaign_balances(campaigns, entitled_totals(entitlements), paid_totals(events), swept_totals(withdraws))
+
+
 def unclaimed_entitlements(entitlements: DataFrame, events: DataFrame, withdraws: DataFrame) -> DataFrame:
     swept = withdraws.filter(F.col("outcome") == "swept").select("campaign_id").distinct().withColumn("swept", F.lit(True))
     return (distinct_entitlements(entitlements)

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from rewardledger import schemas
 from rewardledger.functions.calldata import decode_calls, quarantine
@@ -56,6 +57,26 @@ def test_a_batch_that_runs_again_changes_nothing(spark, data_root):
     assert (rows_of_spark(job.outcome_table()), rows_of_spark(job.balance_table())) == before
 
 
+def test_only_changed_indices_are_settled_again(spark, data_root):
+    """Later claims arrive first and sweeps last, so that winners are replaced and then turned away."""
+    root = f"{data_root}/sf0.01"
+    out = tempfile.mkdtemp(prefix="claim-out-")
+    job = ClaimAuditStream(spark, read_table(spark, root, "campaigns"), read_table(spark, root, "entitlements"), out)
+    txs = read_table(spark, root, "claim_txs")
+    sweep = F.col("input").rlike("(?i)^(0x)?3ccfd60b")
+    middle = txs.approxQuantile("block_number", [0.5], 0.0)[0]
+    after = F.col("block_number") > middle
+    for i, part in enumerate((~sweep & after, ~sweep & ~after, sweep)):
+        job.handle(txs.where(F.coalesce(part, F.lit(i == 0))), i)
+    assert rows_of_spark(job.outcome_table()) == rows_of_spark(audit.claim_audit(spark, root))
+    assert rows_of_spark(job.balance_table()) == rows_of_spark(audit.campaign_reconciliation(spark, root))
+    one = txs.where(~sweep).limit(1)
+    job.handle(one, 3)
+    written = job.read("outcomes").where("batch = 3 AND kind = 'claim'").select("campaign_id", "claim_index").distinct().count()
+    assert written <= 1
+    assert rows_of_spark(job.balance_table()) == rows_of_spark(audit.campaign_reconciliation(spark, root))
+
+
 def test_play_counts_stream_dedups_replays(spark, data_root):
     root = f"{data_root}/odd"
     src = tempfile.mkdtemp(prefix="plays-src-")
