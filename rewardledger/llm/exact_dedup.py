@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,9 +61,10 @@ def bucket_owners(keys: DataFrame, bucket_texts: int = BUCKET_TEXTS) -> DataFram
     cells = {r["cell"]: r["count"] for r in keys.select("key").distinct().groupBy(_cell().alias("cell")).count().collect()}
     directory = build_directory(cells, bucket_texts, MAX_DEPTH)
     first_cells = [prefix << (MAX_DEPTH - depth) for prefix, depth in directory]
-    starts = keys.sparkSession.createDataFrame(
-        [(i, first, until) for i, (first, until) in enumerate(zip(first_cells, [*first_cells[1:], 1 << MAX_DEPTH]))],
-        "bucket int, first int, until int")
+    # An Arrow table, unlike a list of rows, needs no Python workers of its own.
+    starts = keys.sparkSession.createDataFrame(pa.table({
+        "bucket": pa.array(range(len(first_cells)), pa.int32()), "first": pa.array(first_cells, pa.int32()),
+        "until": pa.array([*first_cells[1:], 1 << MAX_DEPTH], pa.int32())}))
     return starts.select("bucket", F.explode(F.sequence("first", F.col("until") - 1)).alias("cell"))
 
 

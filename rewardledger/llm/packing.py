@@ -130,7 +130,8 @@ def tokenize_pieces(docs: DataFrame, rank_path: str, capacity: int = SEQUENCE_LE
 
     cut_docs = docs.select(F.col(id_col), cut(text_col).alias("_pieces"))
     total = ((F.size("_pieces") - 1) * capacity + F.octet_length(F.element_at("_pieces", -1)) / 4).cast("long")
-    return (cut_docs.select(id_col, total.alias("doc_tokens"), F.posexplode("_pieces").alias("_i", "ids"))
+    # Every text has a piece. The plain posexplode would look for texts without any first, and so encode all of them twice.
+    return (cut_docs.select(id_col, total.alias("doc_tokens"), F.posexplode_outer("_pieces").alias("_i", "ids"))
             .select(id_col, (F.col("_i").cast("long") * capacity).alias("start"),
                     (F.octet_length("ids") / 4).cast("long").alias("length"), "doc_tokens", "ids"))
 

@@ -95,3 +95,8 @@ def test_checksums_may_ride_along_in_place_of_ids(spark):
 
 def test_empty_table(spark):
     assert packing.pack(packing.tokenize_pieces(empty_documents(spark), RANKS)).count() == 0
+
+
+def test_each_text_is_encoded_once(spark):
+    pieces = packing.tokenize_pieces(documents(spark, ODD_TEXTS), RANKS)
+    assert pieces._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
