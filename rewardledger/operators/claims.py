claim_status: decode each distributor call once while checking proofs

Symptom: claim_status took 1,637 CPU seconds per GB of input, two thirds of them in the step that decodes calls and checks their proofs.
Evidence: that step split the calls by kind into two branches. Spark sorted and decoded the log once for each branch, and moved the split below the decoder, where the filter stripped and matched the raw input again for every condition (18 times in the plan).
Fix: all calls take one path through the proof check. Calls other than claims of known campaigns carry no proof, so nothing is folded for them, and the proof is no longer staged with the result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 574 -> 536 s, shuffle 0.57 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1374 -> 875 s, shuffle 3.66 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.73 GB, longest task 23 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 1 GB of input CPU 598 -> 479 s, shuffle 0.57 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.39 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -68,14 +68,18 @@ def verify_claims(claims: DataFrame, roots: DataFrame, hash_name: str = "keccak2
 def verified_calls(decoded: DataFrame, campaigns: DataFrame, roots: DataFrame, hash_name: str = "keccak256") -> DataFrame:
     """Decoded calls with their campaign's deadline and funding (``known`` false when the campaign
     is unknown) and, for claims of known campaigns, ``proof_valid``. Proof folding is the only
-    Python step of the audit and runs once per call."""
+    Python step of the audit and runs once per call.
+
+    All calls take one path. Splitting them by ``kind`` would decode the log once for each part, and Spark would
+    evaluate the split by decoding the raw input again inside the filter.
+    """
     settings = campaign_settings(campaigns).drop("distributor").withColumn("known", F.lit(True))
     calls = decoded.join(settings, "campaign_id", "left").withColumn("known", F.coalesce("known", F.lit(False)))
     known_roots = roots.join(settings.select("campaign_id"), "campaign_id", "left_semi")
     is_claim = F.col("known") & (F.col("kind") == "claim")
-    claims = verify_claims(calls.filter(is_claim), known_roots, hash_name)
-    rest = calls.filter(~is_claim).withColumn("proof_valid", F.lit(None).cast("boolean"))
-    return claims.unionByName(rest.select(*claims.columns))
+    # Without a proof nothing is folded.
+    checked = verify_claims(calls.withColumn("proof", F.when(is_claim, F.col("proof"))), known_roots, hash_name)
+    return checked.withColumn("proof_valid", F.when(is_claim, F.col("proof_valid"))).drop("proof")
 
 
 def first_sweeps(calls: DataFrame) -> DataFrame:

@@ -94,6 +94,22 @@ def test_bitmap_words(spark):
     assert got[0][0] == "8" and got[0][-1] == "1"
 
 
+def test_calls_of_every_kind_are_decoded_once(spark):
+    # Made-up calls: a good and a bad proof, copies of a transaction, an unknown campaign, a sweep and broken inputs.
+    good, bad = claim_data(1, B, 12), claim_data(1, B, 12, proof_of=(2, A, 3))
+    calls = [("0x1", 1, good), ("0x2", 1, bad), ("0x3", 1, good), ("0x3", 1, good), ("0x4", 9, good), ("0x5", 1, WITHDRAW),
+             ("0x6", 1, None), ("0x7", 1, ""), ("0x8", None, good), ("0x9", 9, "0x00")]
+    txs = table(spark, [(h, campaign, 300, 0, A, DISTRIBUTOR, data) for h, campaign, data in calls], name="claim_txs")
+    campaigns = table(spark, [(1, DISTRIBUTOR, "0x" + "70" * 20, 0, 500, SWEEP_TO, Decimal(40))], name="campaigns")
+    roots = merkle.entitlement_roots(table(spark, [(1, i, a, Decimal(m)) for i, a, m in ENTRIES], name="entitlements"))
+    verified = claims.verified_calls(decode_calls(txs), campaigns, roots)
+    assert {r["tx_hash"]: (r["kind"], r["known"], r["proof_valid"]) for r in verified.collect()} == {
+        "0x1": ("claim", True, True), "0x2": ("claim", True, False), "0x3": ("claim", True, True),
+        "0x4": ("claim", False, None), "0x5": ("withdraw", True, None), "0x6": ("malformed", True, None),
+        "0x7": ("malformed", True, None), "0x8": ("claim", False, None), "0x9": ("malformed", False, None)}
+    assert verified._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+
+
 def test_claims_beyond_funding_raise(spark):
     with pytest.raises(Exception, match="exceed the funding"):
         run(spark, [(301, claim_data(0, A, 7)), (302, claim_data(1, B, 12)), (530, WITHDRAW)], funding=18)
