@@ -12,7 +12,7 @@ from rewardledger.plans import allocation, audit, streams
 from rewardledger.sources.tables import read_table
 from rewardledger.streaming.claims import ClaimAuditStream, run_claim_audit_stream
 from rewardledger.streaming.engagement import run_engagement_stream
-from rewardledger.streaming.plays import run_play_counts
+from rewardledger.streaming.plays import COUNT_STATE_ROWS, run_play_counts
 from tests import models
 from tests.compare import duck_connect, rows_of_spark
 from tests.tables import table
@@ -108,6 +108,22 @@ def without_ended_rows(root: str) -> str:
     return folder
 
 
+def test_play_counts_go_on_from_state_whose_rows_were_counted(spark):
+    src, out = tempfile.mkdtemp(prefix="plays-src-"), tempfile.mkdtemp(prefix="plays-out-")
+    # Made-up plays (id, item, hour): the later batch repeats one, has a late one, and one without an id.
+    for counted, batch in (("true", [(1, 7, 9), (2, 7, 8), (3, 8, 9)]), (None, [(2, 7, 8), (4, 7, 5), (5, 8, 11), (None, 9, 1), (None, 9, 1)])):
+        plays = spark.createDataFrame([(i, item, datetime(2024, 1, 1, hour)) for i, item, hour in batch],
+                                      "id bigint, play_item_id bigint, created_at timestamp_ntz")
+        plays.coalesce(1).write.mode("append").parquet(src)
+        spark.conf.unset(COUNT_STATE_ROWS)
+        if counted:
+            spark.conf.set(COUNT_STATE_ROWS, counted)
+        job = run_play_counts(spark, src, f"{out}/t", f"{out}/ck")
+        assert spark.conf.get(COUNT_STATE_ROWS) == (counted or "false")
+    assert {tuple(r) for r in job.result().collect()} == {
+        (7, 3, datetime(2024, 1, 1, 9)), (8, 2, datetime(2024, 1, 1, 11)), (9, 1, datetime(2024, 1, 1, 1))}
+
+
 def test_a_later_unfollow_lowers_the_score(spark):
     day = datetime(2020, 1, 1)
     users = table(spark, [(1, "a", False, False, None, 1, day, day, True)], name="users")
