account_balances: cut the words of a distributor call as bytes

Symptom: account_balances took 1,135 CPU seconds per GB of input, and decoding 20,000 calls was its dearest stage.
Evidence: on their own, reading and decoding these calls took 4.2 CPU seconds in tasks, half of that for cutting out the proof entries. Spark cuts text by counting characters from its start, so every entry of a long proof went over the whole call again.
Fix: the decoder cuts each word from the call's bytes. Valid call data has hex digits only, so positions are the same; anything else is malformed as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 606 -> 502 s, shuffle 0.58 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1415 -> 929 s, shuffle 3.63 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.68 GB, longest task 25 -> 8 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 1 GB of input CPU 576 -> 499 s, shuffle 0.58 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.38 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -26,8 +26,14 @@ TWO_64 = 1 << 64
 AMOUNT_LIMIT = 10 ** 38
 
 
+def _digits(data: Column, start: int | Column, n: int) -> Column:
+    """``n`` hex digits from position ``start``. Cutting text counts its characters from the first one on,
+    each time; hex digits are single bytes, and bytes are cut where they lie."""
+    return F.substring(data.cast("binary"), start, n).cast("string")
+
+
 def _word(data: Column, i: int) -> Column:
-    return F.substring(data, 9 + WORD * i, WORD)
+    return _digits(data, 9 + WORD * i, WORD)
 
 
 def _u64(hex16: Column) -> Column:
@@ -71,7 +77,7 @@ def _fields(data: Column, c: dict[str, Column]) -> dict[str, Column]:
     proof_start = 9 + WORD * HEAD_WORDS
     proof = F.when(n_proof > 0, F.transform(
         F.sequence(F.lit(0).cast("bigint"), n_proof - 1),
-        lambda i: F.concat(F.lit("0x"), F.substring(data, (i * WORD + proof_start).cast("int"), WORD)),
+        lambda i: F.concat(F.lit("0x"), _digits(data, (i * WORD + proof_start).cast("int"), WORD)),
     )).otherwise(F.array().cast("array<string>"))
     as_claim = lambda col: F.when(claim_ok & ~is_withdraw, col)
     return {

@@ -51,3 +51,21 @@ def test_malformed_inputs(spark):
     got = {r["k"]: r["kind"] for r in df.select("k", calldata.decode_columns(F.col("input"))["kind"].alias("kind")).collect()}
     assert got == {"ok": "claim", "upper": "claim", "bare": "claim", "withdraw": "withdraw",
                    **{k: "malformed" for k in samples if k not in ("ok", "upper", "bare", "withdraw")}}
+
+
+def test_words_are_cut_without_counting_characters(spark):
+    # Made-up claims: one with three proof entries, and copies with a letter of two or four bytes at each part.
+    word = lambda v: format(v, "064x")
+    proof = [word(7), "f" * 64, word(2 ** 255)]
+    good = "2e7ba6ef" + word(5) + word(0xab) + word(10 ** 38 - 1) + word(128) + word(3) + "".join(proof)
+    broken = [good[:at] + letter + good[at + wide:] for at in range(0, len(good), 31) for letter in "é😀"
+              for wide in (1, len(letter.encode()))]
+    txs = spark.createDataFrame([(str(i), 1, 1, 0, "0x", "0x", data) for i, data in enumerate([good, *broken])],
+                                "tx_hash string, campaign_id bigint, block_number bigint, tx_index int, sender string, to_address string, input string")
+    decoded = calldata.decode_calls(txs)
+    rows = {r["tx_hash"]: r for r in decoded.collect()}
+    assert (rows["0"]["claim_index"], int(rows["0"]["amount"]), rows["0"]["account"]) == (5, 10 ** 38 - 1, "0x" + format(0xab, "040x"))
+    assert rows["0"]["proof"] == ["0x" + p for p in proof]
+    assert {(r["kind"], r["claim_index"], r["account"], r["amount"], r["proof"]) for k, r in rows.items() if k != "0"} == {
+        ("malformed", None, None, None, None)}
+    assert "substring(_data" not in decoded._jdf.queryExecution().optimizedPlan().toString()
